@@ -162,11 +162,16 @@ def _first_trees(
     spark: SparkSession, model: GBTClassificationModel, count: int
 ) -> GBTClassificationModel:
     """Python has no constructor for a boosted model, so this calls the public Scala one."""
-    jvm, fitted = spark._jvm, model._java_obj
-    trees = jvm.java.util.Arrays.copyOf(fitted.trees(), count)
-    weights = jvm.java.util.Arrays.copyOf(fitted.treeWeights(), count)
-    boosted = jvm.org.apache.spark.ml.classification.GBTClassificationModel
-    return GBTClassificationModel(boosted(fitted.uid(), trees, weights))
+    if count == model.getNumTrees:
+        return model
+    gateway = spark.sparkContext._gateway
+    ml = gateway.jvm.org.apache.spark.ml
+    trees = gateway.new_array(ml.regression.DecisionTreeRegressionModel, count)
+    weights = gateway.new_array(gateway.jvm.double, count)
+    trees[:] = list(model._java_obj.trees())[:count]
+    weights[:] = model.treeWeights[:count]
+    shorter = ml.classification.GBTClassificationModel(model.uid, trees, weights)
+    return GBTClassificationModel(shorter)
 
 
 def _scores(model: Model, held_out: DataFrame) -> DataFrame:
