@@ -11,10 +11,9 @@ from riskloom.models.families import LOGISTIC_REGRESSION
 from riskloom.models.features import FeatureSpace, safe_features
 from riskloom.models.training_data import FOLD, Examples
 from riskloom.models.tuning import cross_validate
-from riskloom.operators.ranking import count_copies
 from riskloom.operators.splits import hashed_fold
 from riskloom.schemas import LABEL
-from riskloom.session import cached, checkpointed, run_together, small_table
+from riskloom.session import cached, small_table
 
 _CONVERGENCE_TOLERANCE = 1e-9
 
@@ -61,11 +60,5 @@ def logistic_grid_report(labelled: DataFrame) -> DataFrame:
 def _standardized_examples(labelled: DataFrame) -> tuple[FeatureSpace, Examples]:
     features = safe_features(labelled)
     with cached(labelled.select(hashed_fold().alias(FOLD), LABEL, *features.columns)) as rows:
-        space, distinct = run_together(
-            rows.sparkSession,
-            [
-                lambda: FeatureSpace.fit(rows, features, standardize=True),
-                lambda: checkpointed(count_copies(rows)),
-            ],
-        )
-    return space, Examples.encode(distinct, space.encoder(distinct))
+        space = FeatureSpace.fit(rows, features, standardize=True)
+        return space, Examples.encode(rows, space.encoder(rows))

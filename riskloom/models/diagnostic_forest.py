@@ -40,7 +40,7 @@ def probe_with_forest(table: DataFrame, trees: int = 100, depth: int = 10) -> Fo
             table.sparkSession,
             [lambda: FeatureSpace.fit(rows, features), lambda: stratified_split(rows, identity)],
         )
-    ordered = in_fixed_order(sided, [*identity, "copy_no"], size)
+    ordered = in_fixed_order(sided, [*identity, "copy_no"], size, rows_worth_a_task=12_500)
     encoded = checkpointed(
         space.encoder(ordered).transform(ordered).select(SPLIT, binary_label(), VECTOR)
     )

@@ -1,37 +1,49 @@
 """The classifier families: their search grids, class weights and Spark ML estimators."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import product
+from math import ceil
+from typing import ClassVar
 
 import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
-    GBTClassificationModel,
     GBTClassifier,
     LogisticRegression,
     RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.numbers import sigmoid
+from riskloom.models.ensembles import export_trees, votes_at_cuts
 from riskloom.models.training_data import ClassCounts, Examples
-from riskloom.schemas import PROBABILITY
-from riskloom.session import SEED, checkpointed
+from riskloom.session import SEED, run_together
 
 Settings = Mapping[str, float | int | None]
 
 ENSEMBLE_SIZE = "n_estimators"
+PROBABILITIES = "probabilities"
 
 _DEEPEST_TREE = 30
 _TREES_PER_GROVE = 50
+_GROVES_AT_ONCE = 2
 
 
-def positive_probability() -> Column:
-    """The probability of label 1 in a classifier's output."""
-    return vector_to_array(F.col("probability"))[1]
+def tree_depth(settings: Settings) -> int:
+    """The depth limit; an unlimited depth is 30, the deepest that Spark grows."""
+    return settings.get("max_depth") or _DEEPEST_TREE
+
+
+def positive_probability(*classifiers: Model) -> Column:
+    """The probability of label 1 in a classifier's output, or its mean over groves of trees."""
+    sizes = [getattr(model, "getNumTrees", 1) for model in classifiers]
+    outputs = [vector_to_array(F.col(model.getProbabilityCol()))[1] for model in classifiers]
+    return sum(size * output for size, output in zip(sizes, outputs, strict=True)) / sum(sizes)
 
 
 @dataclass(frozen=True)
@@ -43,6 +55,8 @@ class Family:
     draws: int | None = None
     seed: int = SEED
 
+    bins_numbers: ClassVar[bool] = True
+
     def candidates(self) -> list[Settings]:
         """The distinct settings to try; of equally good ones the first wins."""
         names = sorted(self.grid)
@@ -69,16 +83,30 @@ class Family:
         estimator.setParams(weightCol="weight", **overrides)
         return estimator.fit(examples.weighted(*self.class_weights(examples.counts)))
 
+    def fit_stages(self, settings: Settings, examples: Examples) -> list[Model]:
+        """The pipeline stages that make up the model to keep."""
+        return [self.fit(settings, examples)]
+
+    def nest_of(self, settings: Settings, counts: ClassCounts) -> Hashable:
+        """Candidates for which this is equal can be judged from the same fit."""
+        return tuple(settings.items())
+
     def try_out(
-        self, nested: Sequence[Settings], examples: Examples, held_out: DataFrame
-    ) -> list[DataFrame]:
-        """Score ``held_out`` under settings that differ at most in their rising ensemble size."""
-        return [_scores(self.fit(settings, examples), held_out) for settings in nested]
+        self, nest: Sequence[Settings], examples: Examples, held_out: DataFrame
+    ) -> DataFrame:
+        """Append ``probabilities`` to ``held_out``, with one entry per candidate of the nest."""
+        (settings,) = nest
+        model = self.fit(settings, examples)
+        return model.transform(held_out).withColumn(
+            PROBABILITIES, F.array(positive_probability(model))
+        )
 
 
 class Logistic(Family):
     """L2-penalized logistic regression; ``C`` weighs the summed loss against the penalty."""
 
+    bins_numbers = False
+
     def estimator(self, settings: Settings, counts: ClassCounts) -> Estimator:
         # Spark averages the loss over the total weight, which equals the number of rows.
         return LogisticRegression(
@@ -86,6 +114,7 @@ class Logistic(Family):
             regParam=1 / (settings["C"] * counts.total),
             standardization=False,
             maxIter=1000,
+            tol=1e-5,
         )
 
 
@@ -94,43 +123,77 @@ class DecisionTree(Family):
 
     def estimator(self, settings: Settings, counts: ClassCounts) -> Estimator:
         return DecisionTreeClassifier(
-            maxDepth=settings["max_depth"],
+            maxDepth=tree_depth(settings),
             minInstancesPerNode=settings["min_samples_leaf"],
             seed=self.seed,
         )
 
 
+@dataclass(frozen=True)
 class RandomForest(Family):
-    """Bagged trees. An unlimited depth is 30, the deepest that Spark grows."""
+    """Bagged trees, grown side by side in groves of fifty.
+
+    Deep trees would grow with the data, while a model has to fit into one process. So once there
+    are more rows than ``max_leaves``, a leaf must hold at least that fraction of the weight.
+    """
+
+    max_leaves: int = 16_384
 
     def estimator(self, settings: Settings, counts: ClassCounts) -> Estimator:
         return RandomForestClassifier(
             numTrees=settings[ENSEMBLE_SIZE],
-            maxDepth=settings["max_depth"] or _DEEPEST_TREE,
-            minInstancesPerNode=settings["min_samples_leaf"],
+            maxDepth=tree_depth(settings),
+            minInstancesPerNode=self._leaf_size(settings, counts),
+            minWeightFractionPerNode=self._leaf_share(counts),
             featureSubsetStrategy="sqrt",
             cacheNodeIds=True,
             seed=self.seed,
         )
 
+    def fit_stages(self, settings: Settings, examples: Examples) -> list[Model]:
+        starts = range(0, settings[ENSEMBLE_SIZE], _TREES_PER_GROVE)
+        groves = [partial(self._grove, [settings], examples, start) for start in starts]
+        return run_together(examples.rows.sparkSession, groves)
+
+    def nest_of(self, settings: Settings, counts: ClassCounts) -> Hashable:
+        return self._leaf_size(settings, counts)
+
     def try_out(
-        self, nested: Sequence[Settings], examples: Examples, held_out: DataFrame
-    ) -> list[DataFrame]:
-        """Grow the largest forest grove by grove, reading off each smaller one on the way.
-
-        Trees are independent, so only their summed votes are kept and one grove is in memory.
-        """
-        voted, grown, scores = held_out.withColumn("votes", F.lit(0.0)), 0, []
-        for settings in nested:
-            while grown < settings[ENSEMBLE_SIZE]:
-                trees = min(_TREES_PER_GROVE, settings[ENSEMBLE_SIZE] - grown)
-                grove = self.fit(settings, examples, numTrees=trees, seed=self.seed + grown)
-                votes = (F.col("votes") + trees * positive_probability()).alias("votes")
-                voted = checkpointed(grove.transform(voted).select(*held_out.columns, votes))
-                grown += trees
-            mean_vote = (F.col("votes") / grown).alias(PROBABILITY)
-            scores.append(voted.select("label", "copies", mean_vote))
-        return scores
+        self, nest: Sequence[Settings], examples: Examples, held_out: DataFrame
+    ) -> DataFrame:
+        """Grow one forest that covers the nest, and read each candidate off its first trees."""
+        spark, sizes = held_out.sparkSession, [settings[ENSEMBLE_SIZE] for settings in nest]
+
+        def grove_votes(start: int) -> Column:
+            cuts = [(settings[ENSEMBLE_SIZE] - start, tree_depth(settings)) for settings in nest]
+            return votes_at_cuts(export_trees(spark, self._grove(nest, examples, start)), cuts)
+
+        starts = range(0, max(sizes), _TREES_PER_GROVE)
+        votes = run_together(spark, [partial(grove_votes, s) for s in starts], _GROVES_AT_ONCE)
+        groves = {f"_grove_{number}": column for number, column in enumerate(votes)}
+        means = [sum(F.get(name, n) for name in groves) / size for n, size in enumerate(sizes)]
+        return held_out.withColumns(groves).withColumn(PROBABILITIES, F.array(*means))
+
+    def _grove(self, nest: Sequence[Settings], examples: Examples, start: int) -> Model:
+        """The trees from number ``start`` on, as many and as deep as any candidate needs them."""
+        users = [settings for settings in nest if settings[ENSEMBLE_SIZE] > start]
+        return self.fit(
+            max(users, key=tree_depth),
+            examples,
+            numTrees=min(_TREES_PER_GROVE, max(user[ENSEMBLE_SIZE] for user in users) - start),
+            seed=self.seed + start,
+            rawPredictionCol=f"_votes_{start}",
+            probabilityCol=f"_probability_{start}",
+            predictionCol=f"_prediction_{start}",
+        )
+
+    def _leaf_share(self, counts: ClassCounts) -> float:
+        return 1 / self.max_leaves if counts.total > self.max_leaves else 0.0
+
+    def _leaf_size(self, settings: Settings, counts: ClassCounts) -> int:
+        """The rows to demand of a leaf; 1 if even the rarer class needs as many for its share."""
+        implied = ceil(2 * min(counts) * self._leaf_share(counts))
+        return settings["min_samples_leaf"] if settings["min_samples_leaf"] > implied else 1
 
 
 class BoostedTrees(Family):
@@ -143,40 +206,25 @@ class BoostedTrees(Family):
     def estimator(self, settings: Settings, counts: ClassCounts) -> Estimator:
         return GBTClassifier(
             maxIter=settings[ENSEMBLE_SIZE],
-            maxDepth=settings["max_depth"],
+            maxDepth=tree_depth(settings),
             stepSize=settings["learning_rate"],
             subsamplingRate=settings["subsample"],
             seed=self.seed,
         )
 
+    def nest_of(self, settings: Settings, counts: ClassCounts) -> Hashable:
+        return tuple(item for item in settings.items() if item[0] != ENSEMBLE_SIZE)
+
     def try_out(
-        self, nested: Sequence[Settings], examples: Examples, held_out: DataFrame
-    ) -> list[DataFrame]:
+        self, nest: Sequence[Settings], examples: Examples, held_out: DataFrame
+    ) -> DataFrame:
         """Fit only the longest ensemble: each shorter one is its first trees."""
-        longest = self.fit(nested[-1], examples)
-        spark = held_out.sparkSession
-        return [_scores(_first_trees(spark, longest, s[ENSEMBLE_SIZE]), held_out) for s in nested]
-
-
-def _first_trees(
-    spark: SparkSession, model: GBTClassificationModel, count: int
-) -> GBTClassificationModel:
-    """Python has no constructor for a boosted model, so this calls the public Scala one."""
-    if count == model.getNumTrees:
-        return model
-    gateway = spark.sparkContext._gateway
-    ml = gateway.jvm.org.apache.spark.ml
-    trees = gateway.new_array(ml.regression.DecisionTreeRegressionModel, count)
-    weights = gateway.new_array(gateway.jvm.double, count)
-    trees[:] = list(model._java_obj.trees())[:count]
-    weights[:] = model.treeWeights[:count]
-    shorter = ml.classification.GBTClassificationModel(model.uid, trees, weights)
-    return GBTClassificationModel(shorter)
-
-
-def _scores(model: Model, held_out: DataFrame) -> DataFrame:
-    probability = positive_probability().alias(PROBABILITY)
-    return checkpointed(model.transform(held_out).select("label", "copies", probability))
+        longest = self.fit(max(nest, key=lambda settings: settings[ENSEMBLE_SIZE]), examples)
+        cuts = [(settings[ENSEMBLE_SIZE], tree_depth(settings)) for settings in nest]
+        log_odds = votes_at_cuts(export_trees(held_out.sparkSession, longest), cuts)
+        return held_out.withColumn("_log_odds", log_odds).withColumn(
+            PROBABILITIES, F.transform("_log_odds", sigmoid)
+        )
 
 
 # The search grids.

@@ -1,17 +1,18 @@
 """Choose the columns that a model may see, and turn them into vectors."""
 
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame
+from pyspark.sql.types import FractionalType
 
 from riskloom.operators.encoding import count_levels
 from riskloom.operators.imputation import fill_numbers
 from riskloom.operators.leakage import ID_COLUMNS
-from riskloom.operators.quantiles import medians
+from riskloom.operators.quantiles import medians, quantile_edges
 from riskloom.operators.rfm import MEASURES
 from riskloom.operators.scaling import Scaling, standard_scalings
 from riskloom.operators.segments import CLUSTER
@@ -37,6 +38,9 @@ LEAKING_PREFIXES = (
 # A model holds a parameter for every indicator, so their number has to be bounded.
 _MAX_INDICATORS = 100_000
 
+# The number of ranges into which Spark ML cuts a number before it grows trees.
+_TREE_BINS = 32
+
 
 class Features(NamedTuple):
     """A model's input columns."""
@@ -66,11 +70,15 @@ def safe_features(table: DataFrame, keep: Collection[str] = ()) -> Features:
 
 @dataclass(frozen=True)
 class FeatureSpace:
-    """Median-filled numbers, then one indicator for every level but each column's first."""
+    """Median-filled numbers, then one indicator for every level but each column's first.
+
+    A number that has ``edges`` is replaced with the number of its bin.
+    """
 
     fills: Mapping[str, float]
     scalings: Mapping[str, Scaling]
     indicators: Mapping[str, Sequence[str]]
+    edges: Mapping[str, Sequence[float]] = field(default_factory=dict)
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Features, standardize: bool = False) -> "FeatureSpace":
@@ -98,19 +106,28 @@ class FeatureSpace:
         """What each vector position means: a column's name, or ``column=level``."""
         return [*self.fills, *[name for names in self.indicators.values() for name in names]]
 
+    def binned(self, rows: DataFrame) -> "FeatureSpace":
+        """The same space with its fractional numbers cut at their quantiles in ``rows``.
+
+        Trees would cut them anyway. Doing it first makes many rows equal, so that the number of
+        examples is bounded by the combinations of bins and levels however many rows there are.
+        """
+        fine = [c for c in self.fills if isinstance(rows.schema[c].dataType, FractionalType)]
+        return replace(self, edges=quantile_edges(fill_numbers(rows, self.fills), fine, _TREE_BINS))
+
     def encoder(self, rows: DataFrame) -> PipelineModel:
         """Stock Spark ML stages that append the vector, so a saved model needs no custom class.
 
-        Only the schema of ``rows`` is used. Nulls, first levels and unseen levels all take the
-        indexer's extra index, which the one-hot encoder drops.
+        The first stage derives plain columns, and the others use nothing but those. Only the
+        schema of ``rows`` matters. Nulls, first levels and unseen levels all take the indexer's
+        extra index, which the one-hot encoder drops.
         """
         numbers = {f"_number_{index}": self._number_sql(c) for index, c in enumerate(self.fills)}
         texts = {
             f"_text_{index}": f"concat('{column}=', `{column}`)"
             for index, column in enumerate(self.indicators)
         }
-        derived = "".join(f", {sql} AS {name}" for name, sql in (numbers | texts).items())
-        stages = [SQLTransformer(statement=f"SELECT *{derived} FROM __THIS__")]
+        stages = [deriving(numbers | texts)]
 
         indexes = [f"{name}_index" for name in texts]
         vectors = [f"{name}_vector" for name in texts]
@@ -124,5 +141,18 @@ class FeatureSpace:
     def _number_sql(self, column: str) -> str:
         number = f"double(`{column}`)"
         filled = f"if(abs({number}) < double('Infinity'), {number}, {self.fills[column]!r}D)"
+        if column in self.edges:
+            return f"double({_bin_sql(filled, self.edges[column])})"
         center, scale = self.scalings.get(column, (None, None))
         return filled if center is None else f"({filled} - ({center!r}D)) / {scale or 1.0!r}D"
+
+
+def deriving(expressions: Mapping[str, str]) -> SQLTransformer:
+    """A pipeline stage that appends a column for each named SQL expression."""
+    derived = "".join(f", {sql} AS {name}" for name, sql in expressions.items())
+    return SQLTransformer(statement=f"SELECT *{derived} FROM __THIS__")
+
+
+def _bin_sql(number: str, edges: Sequence[float]) -> str:
+    ascending = ", ".join(f"{edge!r}D" for edge in edges)
+    return f"size(filter(array({ascending}), _edge -> _edge < {number}))" if edges else "0"

@@ -5,12 +5,13 @@ from math import ceil
 
 from pyspark.sql import DataFrame
 
-_FEWEST_ROWS_PER_PARTITION = 50_000
-_MOST_ROWS_PER_PARTITION = 1_000_000
-_SMALL_PARTITIONS = 64
+_MOST_ROWS_PER_PARTITION = 250_000
+_SMALL_PARTITIONS = 16
 
 
-def in_fixed_order(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+def in_fixed_order(
+    rows: DataFrame, keys: Sequence[str], size: int, rows_worth_a_task: int = 50_000
+) -> DataFrame:
     """Partition and sort ``size`` rows by unique ``keys``.
 
     Spark ML draws its random numbers per partition and row position, so a seed alone does not
@@ -18,8 +19,8 @@ def in_fixed_order(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame
     the cluster, and stays low for small inputs, where scheduling is most of an iteration.
     """
     partitions = max(
-        2,
-        min(ceil(size / _FEWEST_ROWS_PER_PARTITION), _SMALL_PARTITIONS),
+        1,
+        min(ceil(size / rows_worth_a_task), _SMALL_PARTITIONS),
         ceil(size / _MOST_ROWS_PER_PARTITION),
     )
     return rows.repartition(partitions, *keys).sortWithinPartitions(*keys)

@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.models.families import LOGISTIC_REGRESSION
-from riskloom.models.features import VECTOR, Features
+from riskloom.models.features import VECTOR, Features, deriving
 from riskloom.models.training_data import FOLD, Examples
 from riskloom.models.tuning import fit_model, predict
-from riskloom.operators.ranking import count_copies
 from riskloom.operators.woe import fit_bins, with_weights
 from riskloom.schemas import CATEGORY_COLUMNS, LABEL, MONEY_COLUMNS
 from riskloom.session import checkpointed, small_table
@@ -37,10 +36,11 @@ class Scorecard:
         """Learn bins, weights and coefficients. Rows in the same bins are fitted as one."""
         bins = checkpointed(fit_bins(training_rows, *SCORECARD_FEATURES))
         weights = with_weights(training_rows, bins, *SCORECARD_FEATURES)
-        patterns = checkpointed(count_copies(weights.select(LABEL, *WEIGHT_COLUMNS)))
-        encoder = PipelineModel([VectorAssembler(inputCols=WEIGHT_COLUMNS, outputCol=VECTOR)])
-        examples = Examples.encode(patterns.withColumn(FOLD, F.lit(0)), encoder)
-        return cls(bins, fit_model(LOGISTIC_REGRESSION, SCORECARD_SETTINGS, examples, encoder))
+        inputs = {f"_{name}": name for name in WEIGHT_COLUMNS}
+        assembler = VectorAssembler(inputCols=list(inputs), outputCol=VECTOR)
+        encoder = PipelineModel([deriving(inputs), assembler])
+        examples = Examples.encode(weights.withColumn(FOLD, F.lit(0)), encoder)
+        return cls(bins, fit_model(LOGISTIC_REGRESSION, SCORECARD_SETTINGS, examples))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Append ``risk_probability``."""

@@ -1,7 +1,8 @@
 """Labelled rows made ready for learning: split by customer, dealt into folds and encoded."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.models.features import VECTOR, Features, FeatureSpace, safe_features
 from riskloom.models.layout import in_fixed_order
-from riskloom.operators.ranking import count_copies
+from riskloom.operators.ranking import copies_of, count_copies
 from riskloom.operators.splits import (
     SPLIT,
     TEST_SHARE,
@@ -48,21 +49,33 @@ class ClassCounts(NamedTuple):
 
 @dataclass(frozen=True)
 class Examples:
-    """Encoded rows with ``label``, ``copies`` and ``fold``, and their counts per fold and label."""
+    """What a learner sees: distinct vectors with ``label``, ``fold`` and their ``copies``.
+
+    ``tally`` counts the rows behind them per fold and label; ``encoder`` made the vectors.
+    """
 
     rows: DataFrame
     tally: Mapping[tuple[int, int], int]
+    encoder: PipelineModel
 
     @classmethod
-    def encode(cls, distinct_rows: DataFrame, encoder: PipelineModel) -> "Examples":
-        """Encode rows that have ``copies`` and a ``fold``, once for all the fits that follow."""
-        groups = distinct_rows.groupBy(FOLD, LABEL).agg(F.sum("copies"), F.count("*")).collect()
-        size = sum(distinct for *_, distinct in groups)
-        encoded = encoder.transform(in_fixed_order(distinct_rows, distinct_rows.columns, size))
-        return cls(
-            checkpointed(encoded.select(binary_label(), "copies", FOLD, VECTOR)),
-            {(fold, label): copies for fold, label, copies, _ in groups},
-        )
+    def encode(cls, rows: DataFrame, encoder: PipelineModel) -> "Examples":
+        """Encode rows that have a ``fold``, once for all the fits that follow.
+
+        Rows that are equal in what the encoder's first stage derives become one example.
+        """
+        derive, *vectorize = encoder.stages
+        derived = derive.transform(rows)
+        keys = [FOLD, LABEL, *[name for name in derived.columns if name not in rows.columns]]
+        with cached(derived.groupBy(keys).agg(F.sum(copies_of(rows)).alias("copies"))) as distinct:
+            groups = distinct.groupBy(FOLD, LABEL).agg(F.sum("copies"), F.count("*")).collect()
+            ordered = in_fixed_order(distinct, keys, sum(size for *_, size in groups))
+            encoded = PipelineModel(vectorize).transform(ordered)
+            return cls(
+                checkpointed(encoded.select(binary_label(), "copies", FOLD, VECTOR)),
+                {(fold, label): copies for fold, label, copies, _ in groups},
+                encoder,
+            )
 
     @property
     def counts(self) -> ClassCounts:
@@ -82,7 +95,7 @@ class Examples:
 
     def _where(self, keep: Callable[[int | Column], bool | Column]) -> "Examples":
         tally = {key: copies for key, copies in self.tally.items() if keep(key[0])}
-        return Examples(self.rows.where(keep(F.col(FOLD))), tally)
+        return replace(self, rows=self.rows.where(keep(F.col(FOLD))), tally=tally)
 
 
 def split_customers(
@@ -100,12 +113,12 @@ class TrainingSet:
 
     ``rows`` has both sides, identical rows collapsed into one with their ``copies``: however
     often a row repeats, it takes up one row in one task and counts through its weight.
-    ``examples`` is the encoded training side, in class-balanced folds of whole customers.
+    ``training`` is the training side, in class-balanced folds of whole customers.
     """
 
     rows: DataFrame
-    encoder: PipelineModel
-    examples: Examples
+    training: DataFrame
+    space: FeatureSpace
 
     @classmethod
     def prepare(
@@ -136,6 +149,15 @@ class TrainingSet:
                     lambda: checkpointed(count_copies(rows).withColumn(SPLIT, side)),
                 ],
             )
-        encoder = space.encoder(distinct)
-        training = distinct.where(F.col(SPLIT) == TRAIN).withColumn(FOLD, fold)
-        return cls(distinct, encoder, Examples.encode(training, encoder))
+        return cls(distinct, distinct.where(F.col(SPLIT) == TRAIN).withColumn(FOLD, fold), space)
+
+    @cached_property
+    def examples(self) -> Examples:
+        """The training side, encoded with its numbers as they are."""
+        return Examples.encode(self.training, self.space.encoder(self.training))
+
+    @cached_property
+    def binned_examples(self) -> Examples:
+        """The training side, encoded for trees."""
+        space = self.space.binned(self.training)
+        return Examples.encode(self.training, space.encoder(self.training))

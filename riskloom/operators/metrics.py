@@ -13,7 +13,13 @@ from riskloom.functions.bins import probability_band
 from riskloom.functions.numbers import ratio_or_zero, sum_or_zero
 from riskloom.functions.risk import DECISION_THRESHOLD
 from riskloom.operators.joins import join_lookup
-from riskloom.operators.ranking import BLOCK, in_range_blocks, preceding_totals, rows_before
+from riskloom.operators.ranking import (
+    BLOCK,
+    copies_of,
+    in_range_blocks,
+    preceding_totals,
+    rows_before,
+)
 from riskloom.schemas import LABEL, PROBABILITY
 from riskloom.session import checkpointed
 
@@ -134,7 +140,7 @@ def roc_curve(scores: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def calibration(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """Mean probability against the observed rate, and the Brier score, per tenth of the scale."""
-    probability, label, copies = F.col(PROBABILITY), F.col(LABEL), _copies(scores)
+    probability, label, copies = F.col(PROBABILITY), F.col(LABEL), copies_of(scores)
 
     def mean(value: Column) -> Column:
         return F.sum(copies * value) / F.sum(copies)
@@ -163,12 +169,8 @@ def performance_over_time(scores: DataFrame, by: Sequence[str], period: str) ->
     )
 
 
-def _copies(scores: DataFrame) -> Column:
-    return F.col("copies") if "copies" in scores.columns else F.lit(1)
-
-
 def _rows_where(scores: DataFrame, condition: Column) -> Column:
-    return sum_or_zero(F.when(condition, _copies(scores)))
+    return sum_or_zero(F.when(condition, copies_of(scores)))
 
 
 def _class_counts(scores: DataFrame) -> list[Column]:

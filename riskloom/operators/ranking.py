@@ -96,6 +96,11 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
+def copies_of(rows: DataFrame) -> Column:
+    """How many rows each row stands for: its ``copies``, or 1 in a table without that column."""
+    return F.col("copies") if "copies" in rows.columns else F.lit(1)
+
+
 def number_copies(rows: DataFrame, per_task: int = _COPIES_PER_TASK) -> DataFrame:
     """Tell identical rows apart by a ``copy_no`` from 0, whatever order they are stored in.
 
