@@ -42,12 +42,11 @@ def softplus(number: Column) -> Column:
 
 
 def pearson(x: Column, y: Column) -> Column:
-    """Aggregate Pearson's r over the rows that have both values; null where it is undefined.
+    """Aggregate Pearson's r over rows that all have both values; null where it is undefined.
 
     The built-in ``corr`` divides by zero on a constant column. Constants are recognised by their
     extremes, because a variance merged from many partitions need not come out as exactly 0.
     """
-    paired_x, paired_y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
-    both_vary = (F.min(paired_x) < F.max(paired_x)) & (F.min(paired_y) < F.max(paired_y))
-    r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(paired_x) * F.stddev_pop(paired_y))
+    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
     return F.when(both_vary, r / F.greatest(F.abs(r), F.lit(1.0)))

@@ -31,11 +31,15 @@ def risk_category(probability: Column) -> Column:
     )
 
 
+def score_points(log_odds: Column) -> Column:
+    """The unrounded credit score for the log-odds of high risk."""
+    anchor = math.log(ANCHOR_PROBABILITY / (1 - ANCHOR_PROBABILITY))
+    return ANCHOR_SCORE - POINTS_TO_DOUBLE_ODDS * (log_odds - anchor) / math.log(2)
+
+
 def credit_score(probability: Column) -> Column:
     """Scorecard points, rising by a fixed step whenever the odds of low risk double."""
-    anchor_doublings = math.log2((1 - ANCHOR_PROBABILITY) / ANCHOR_PROBABILITY)
-    doublings = F.log2(1.0 - probability) - F.log2(probability) - anchor_doublings
-    points = ANCHOR_SCORE + POINTS_TO_DOUBLE_ODDS * doublings
+    points = score_points(F.ln(probability) - F.ln(1.0 - probability))
     return (
         F.when((probability <= 0) | (points > HIGHEST_SCORE), HIGHEST_SCORE)
         .when((probability >= 1) | (points < LOWEST_SCORE), LOWEST_SCORE)

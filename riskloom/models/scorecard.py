@@ -8,6 +8,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.cases import translate
+from riskloom.functions.numbers import double
+from riskloom.functions.risk import score_points
 from riskloom.models.families import LOGISTIC_REGRESSION
 from riskloom.models.features import VECTOR, Features, deriving
 from riskloom.models.training_data import FOLD, Examples
@@ -49,9 +52,23 @@ class Scorecard:
 
     def coefficients(self) -> DataFrame:
         """The intercept and each feature's coefficient; none if training had only one class."""
-        regression, terms = self.model.stages[-1], []
-        if isinstance(regression, LogisticRegressionModel):
-            names = ["intercept", *SCORECARD_FEATURES.columns]
-            values = [regression.intercept, *regression.coefficients.toArray()]
-            terms = zip(names, values, strict=True)
+        terms = self._terms().items()
         return small_table(self.bins.sparkSession, terms, "term string, coefficient double")
+
+    def points(self) -> DataFrame:
+        """The bins with their ``points``, which add up with ``base_points`` to a credit score."""
+        terms = self._terms()
+        log_odds = translate("feature", terms).cast("double") * F.col("woe")
+        return self.bins.withColumns(
+            {
+                "points": score_points(log_odds) - score_points(F.lit(0.0)),
+                "base_points": score_points(double(terms.get("intercept"))),
+            }
+        )
+
+    def _terms(self) -> dict[str, float]:
+        regression = self.model.stages[-1]
+        if not isinstance(regression, LogisticRegressionModel):
+            return {}
+        values = [regression.intercept, *regression.coefficients.toArray().tolist()]
+        return dict(zip(["intercept", *SCORECARD_FEATURES.columns], values, strict=True))

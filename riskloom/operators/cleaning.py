@@ -1,6 +1,6 @@
 """Row-level clean-up and reshaping that many operators start with."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ def stack_columns(
     columns: Sequence[str] | Mapping[str, Column],
     as_type: str,
     value_name: str,
-    keep: Sequence[str] = (),
+    keep: Collection[str] = (),
 ) -> DataFrame:
     """Unpivot to one row per input row and ``column_name``, so one pass serves all columns."""
     values = columns if isinstance(columns, Mapping) else {name: F.col(name) for name in columns}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import sum_or_zero
 from riskloom.functions.times import time_features
-from riskloom.operators.joins import join_lookup
+from riskloom.operators.joins import estimated_bytes, join_lookup
 from riskloom.schemas import CUSTOMER, MONEY_COLUMNS, TIME
 
 
@@ -102,14 +102,19 @@ def customer_statistics(transactions: DataFrame) -> DataFrame:
     return statistics_from_moments(customer_moments(transactions))
 
 
-def enrich_transactions(transactions: DataFrame) -> DataFrame:
-    """Append the six time features and the ten statistics of the row's customer.
+def enrich_transactions(transactions: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+    """Append the six time features, the customer's ten statistics and any columns of ``labels``.
 
     The statistics are aggregated and joined back rather than taken over a window, which would
-    put all rows of the largest customer into one task.
+    put all rows of the largest customer into one task. Labels meet the statistics first, so that
+    the transactions go through a single join.
     """
-    statistics = customer_statistics(transactions)
-    return join_lookup(with_time_features(transactions), statistics, [CUSTOMER])
+    customers = customer_statistics(transactions)
+    size = None
+    if labels is not None:
+        size = estimated_bytes(customers, labels)
+        customers = customers.join(labels, CUSTOMER, "left")
+    return join_lookup(with_time_features(transactions), customers, [CUSTOMER], lookup_bytes=size)
 
 
 def customer_requests(transactions: DataFrame) -> DataFrame:

@@ -68,11 +68,15 @@ def join_lookup(
     return joined.select(*rows.columns, *[name for name in lookup.columns if name not in keys])
 
 
+def estimated_bytes(*tables: DataFrame) -> int:
+    """The size that the optimizer expects the tables to have together."""
+    plans = [table._jdf.queryExecution().optimizedPlan() for table in tables]
+    return sum(int(str(plan.stats().sizeInBytes())) for plan in plans)
+
+
 def _may_broadcast(lookup: DataFrame, size: int | None) -> bool:
-    if size is None:
-        size = int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    settings = lookup.sparkSession._jsparkSession.sessionState().conf()
-    return size <= settings.autoBroadcastJoinThreshold()
+    limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return (estimated_bytes(lookup) if size is None else size) <= limit
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:

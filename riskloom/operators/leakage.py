@@ -9,11 +9,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.numbers import pearson
 from riskloom.operators.cleaning import aggregate_each
-from riskloom.operators.profiling import distinct_counts
+from riskloom.operators.profiling import distinct_counts, pair_correlations
 from riskloom.operators.sketches import ID_LIKE_SHARE
-from riskloom.schemas import CUSTOMER, LABEL, TIME, TRANSACTION, columns_of_kind, kind_of
+from riskloom.schemas import (
+    CALENDAR_COLUMNS,
+    CATEGORY_COLUMNS,
+    CUSTOMER,
+    CUSTOMER_STATISTICS,
+    LABEL,
+    TIME,
+    TRANSACTION,
+    columns_of_kind,
+    kind_of,
+)
 from riskloom.session import run_together, small_table
 
 # Columns that identify a row rather than describe it.
@@ -39,8 +48,17 @@ WARNING_CORRELATION = 0.8
 SUSPICIOUS_CORRELATION = 0.95
 ALERT_CORRELATION = 0.99
 
+# Groups of columns that take few combinations of values together.
+_RELATED_COLUMNS = (
+    (CUSTOMER, *CUSTOMER_STATISTICS, "review_outcome", "limit_factor"),
+    (*CATEGORY_COLUMNS, "currency_code", "country_code", "pricing_strategy", "fraud_result"),
+    CALENDAR_COLUMNS,
+)
+
 
-def keyword_in(name: str, keywords: Sequence[str] = LABEL_KEYWORDS + OUTCOME_KEYWORDS) -> str | None:
+def keyword_in(
+    name: str, keywords: Sequence[str] = LABEL_KEYWORDS + OUTCOME_KEYWORDS
+) -> str | None:
     """The first keyword that a column name contains, ignoring case."""
     return next((keyword for keyword in keywords if keyword in name.lower()), None)
 
@@ -53,11 +71,8 @@ def label_correlations(
         columns = [name for name in columns_of_kind(table.schema, "number") if name != label]
     if not columns:
         return small_table(table.sparkSession, [], "column_name string, r double")
-    target = F.col(label).cast("double")
-    return aggregate_each(
-        table.where(target.isNotNull()),
-        [{"column_name": c, "r": pearson(F.col(c).cast("double"), target)} for c in columns],
-    )
+    found = pair_correlations(table, [(name, label) for name in columns])
+    return found.select(F.col("column_a").alias("column_name"), "r")
 
 
 def strongest_correlations(table: DataFrame, count: int = 15, label: str = LABEL) -> DataFrame:
@@ -128,7 +143,7 @@ def separation_profile(table: DataFrame, label: str = LABEL) -> DataFrame:
     columns = [name for name in table.columns if name != label]
     rows = table.where(F.col(label).isNotNull())
     spread = (
-        distinct_counts(rows, columns, by=[label])
+        distinct_counts(rows, by=[label])
         .groupBy("column_name")
         .agg(
             F.min("distinct_count").alias("min_distinct"),
@@ -163,7 +178,7 @@ def inspect_columns(table: DataFrame, separators: set[str], label: str = LABEL)
     """One row per column: kind, distinct values, and the signs of an id or of a leak."""
 
     def distinct() -> dict[str, int]:
-        counts = distinct_counts(table, table.columns, decimals=6)
+        counts = distinct_counts(table, related=_RELATED_COLUMNS, decimals=6)
         return dict(counts.select("column_name", "distinct_count").collect())
 
     def correlated() -> dict[str, float]:

@@ -1,6 +1,8 @@
-"""Recommend a loan amount and duration from a customer's spending and risk."""
+"""Recommend loans from a customer's spending and risk, and estimate what they would lose."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,7 +35,21 @@ class LoanPolicy:
     max_amount: float = 5_000_000.0
 
 
+class Scenario(NamedTuple):
+    """A state of the economy: what it does to the odds of default, and what a default costs."""
+
+    scenario: str
+    odds_factor: float
+    loss_given_default: float
+
+
+# Starting points, to be replaced with the lender's own.
 DEFAULT_POLICY = LoanPolicy()
+DEFAULT_SCENARIOS = (
+    Scenario("baseline", 1.0, 0.6),
+    Scenario("adverse", 1.5, 0.7),
+    Scenario("severe", 2.5, 0.85),
+)
 
 
 def recommend_loans(
@@ -72,6 +88,32 @@ def recommend_loans(
     )
 
 
+def expected_losses(
+    offers: DataFrame, scenarios: Sequence[Scenario] = DEFAULT_SCENARIOS
+) -> DataFrame:
+    """Sum probability of default x loss given default x exposure, per scenario and duration.
+
+    The probability of high risk stands in for that of default, and every offer counts as drawn.
+    """
+    states = [
+        F.struct(*[F.lit(value).alias(name) for name, value in state._asdict().items()])
+        for state in scenarios
+    ]
+    risk, exposure = F.col(PROBABILITY), F.col("loan_amount")
+    stressed = risk * F.col("odds_factor") / (1 - risk + risk * F.col("odds_factor"))
+    return (
+        offers.where(F.col("decision") == "offer")
+        .select("*", F.inline(F.array(*states)))
+        .groupBy("scenario", "duration_months")
+        .agg(
+            F.count("*").alias("loans"),
+            F.sum(exposure).alias("exposure"),
+            F.sum(stressed * F.col("loss_given_default") * exposure).alias("expected_loss"),
+        )
+        .withColumn("loss_rate", F.col("expected_loss") / F.col("exposure"))
+    )
+
+
 def _spending(transactions: DataFrame) -> DataFrame:
     today = transactions.agg(F.max(TIME)).scalar()
     is_purchase = (F.col("amount") > 0) & ~F.col("fraud_result").eqNullSafe(1)

@@ -17,6 +17,7 @@ from riskloom.operators.ranking import (
     BLOCK,
     copies_of,
     in_range_blocks,
+    latest_per_key,
     preceding_totals,
     rows_before,
 )
@@ -138,6 +139,16 @@ def roc_curve(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def best_cutoffs(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The point of each ROC curve where the hit rate leads the false alarm rate most.
+
+    That lead is the Kolmogorov-Smirnov statistic ``ks``. The highest threshold wins a tie.
+    """
+    curve = roc_curve(scores, by).withColumn("ks", F.col("tpr") - F.col("fpr"))
+    comparable = curve.withColumn("lead", F.rint(F.col("ks") * 1e12))
+    return latest_per_key(comparable, by, ["lead", "threshold"]).drop("lead")
+
+
 def calibration(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """Mean probability against the observed rate, and the Brier score, per tenth of the scale."""
     probability, label, copies = F.col(PROBABILITY), F.col(LABEL), copies_of(scores)

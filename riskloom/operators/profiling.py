@@ -4,7 +4,8 @@ All functions expect finite numbers, as ``null_non_finite`` leaves them. Repeate
 """
 
 from collections.abc import Mapping, Sequence
-from itertools import product
+from functools import reduce
+from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from riskloom.operators.cleaning import aggregate_each, stack_columns
 from riskloom.operators.encoding import count_levels, top_levels
 from riskloom.operators.quantiles import Quartiles
 from riskloom.schemas import kind_of
+from riskloom.session import small_table
 
 _NUMBER_STATISTICS = ("mean", "std", "min", "q25", "median", "q75", "max")
 
@@ -154,32 +156,54 @@ def outlier_rows(
     keep: Sequence[str],
 ) -> DataFrame:
     """One row per input row and column whose value lies strictly beyond a fence."""
-    low = per_column({name: box.low_fence for name, box in quartiles.items()}).cast("double")
-    high = per_column({name: box.high_fence for name, box in quartiles.items()}).cast("double")
-    is_low = F.col("observed") < low
-    return (
-        stack_columns(frame, columns, "double", "observed", keep)
-        .where(is_low | (F.col("observed") > high))
-        .withColumn("side", F.when(is_low, "low").otherwise("high"))
-        .withColumn("fence", F.when(is_low, low).otherwise(high))
+
+    def crossing(name: str) -> Column:
+        number, box = F.col(name).cast("double"), quartiles.get(name)
+        low, high = map(double, (box.low_fence, box.high_fence) if box else (None, None))
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            number.alias("observed"),
+            F.when(number < low, "low").when(number > high, "high").alias("side"),
+            F.when(number < low, low).otherwise(high).alias("fence"),
+        )
+
+    crossings = F.inline(F.array(*map(crossing, columns)))
+    return frame.select(*keep, crossings).where(F.col("side").isNotNull())
+
+
+def pair_correlations(frame: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Pearson's ``r`` for each pair of columns, over the ``pair_count`` rows that have both values.
+
+    The pairs are stacked and grouped, so the aggregate stays narrow however many there are.
+    """
+    names = small_table(
+        frame.sparkSession,
+        [(number, *pair) for number, pair in enumerate(pairs)],
+        "pair int, column_a string, column_b string",
     )
+    cells = []
+    for number, pair in enumerate(pairs):
+        cells += [F.lit(number), *[F.col(name).cast("double") for name in pair]]
+    found = (
+        frame.select(F.stack(F.lit(len(pairs)), *cells).alias("pair", "x", "y"))
+        .dropna()
+        .groupBy("pair")
+        .agg(F.count("*").alias("pair_count"), pearson(F.col("x"), F.col("y")).alias("r"))
+    )
+    return names.join(found, "pair", "left").drop("pair").fillna({"pair_count": 0})
 
 
 def correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The Pearson matrix in long form, each pair over the rows that have both values."""
-    entries = []
-    for first, second in product(columns, repeat=2):
-        # Both halves of the matrix use the same expression, which Spark computes once.
-        x, y = (F.col(name).cast("double") for name in sorted((first, second)))
-        entries.append(
-            {
-                "column_a": first,
-                "column_b": second,
-                "pair_count": F.regr_count(x, y),
-                "r": F.when(F.min(x) < F.max(x), 1.0) if first == second else pearson(x, y),
-            }
-        )
-    return aggregate_each(frame, entries)
+    """The Pearson matrix in long form; one half is computed and mirrored."""
+    first, second, r = F.col("column_a"), F.col("column_b"), F.col("r")
+    orders = F.array_distinct(F.array(F.array(first, second), F.array(second, first)))
+    return (
+        pair_correlations(frame, list(combinations_with_replacement(columns, 2)))
+        .withColumn("r", F.when(first == second, F.round(r)).otherwise(r))
+        .withColumn("order", F.explode(orders))
+        .withColumns({"column_a": F.get("order", 0), "column_b": F.get("order", 1)})
+        .drop("order")
+    )
 
 
 def rows_per_date(frame: DataFrame, time: str, date_name: str) -> DataFrame:
@@ -235,14 +259,30 @@ def duplicate_counts(frame: DataFrame, ignoring: Sequence[str] = ()) -> DataFram
 
 
 def distinct_counts(
-    frame: DataFrame, columns: Sequence[str], by: Sequence[str] = (), decimals: int | None = None
+    frame: DataFrame,
+    by: Sequence[str] = (),
+    related: Sequence[Sequence[str]] = (),
+    decimals: int | None = None,
 ) -> DataFrame:
     """Each column's exact ``distinct_count`` and ``least`` value, within each group ``by``.
 
-    Several ``count_distinct`` calls would repeat every row at full width for each column. Here a
-    row carries one slot per data type, so the shuffle stays narrow. With ``decimals``, doubles
-    are compared at that precision, which hides the noise of floating-point sums.
+    ``related`` lists groups of columns that have few combinations. Each is made distinct as a
+    whole first, which saves work and changes no count. With ``decimals``, doubles are compared at
+    that precision, which hides the noise of floating-point sums.
+    """
+    groups = [[name for name in frame.columns if name in group] for group in related]
+    parts = [frame.select(*by, *group).distinct() for group in groups if group]
+    parts.append(frame.drop(*[name for group in groups for name in group]))
+    counts = [_count_distinct(part, by, decimals) for part in parts if len(part.columns) > len(by)]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def _count_distinct(frame: DataFrame, by: Sequence[str], decimals: int | None) -> DataFrame:
+    """Several ``count_distinct`` calls would repeat every row at full width for each column.
+
+    Here a row carries one slot per data type, so the shuffle stays narrow.
     """
+    columns = frame.drop(*by).columns
     types = list(dict.fromkeys(frame.schema[name].dataType for name in columns))
     slots = [f"slot_{index}" for index in range(len(types))]
     cells = []

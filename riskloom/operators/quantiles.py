@@ -5,6 +5,8 @@ counts the values into ordered buckets instead. The counts tell which bucket hol
 and the next scan subdivides only those buckets, until the rank is the least or greatest value of
 its bucket. Only bucket counts are shuffled, their number does not depend on the number of rows,
 and all columns and ranks share the same two or three scans.
+
+A row stands for ``copies`` rows where that column exists.
 """
 
 import os
@@ -23,6 +25,7 @@ from pyspark.sql.types import StringType
 from riskloom.functions.cases import first_match
 from riskloom.functions.numbers import is_finite
 from riskloom.operators.cleaning import stack_columns
+from riskloom.operators.ranking import copies_of
 
 _BUCKETS_PER_DOUBLING = 32
 _LEAST_EXPONENT = -1075
@@ -68,10 +71,10 @@ def select_ranks(
 ) -> dict[Any, Ranked]:
     """Find the values at chosen ranks of each series.
 
-    ``values`` has two columns: the series, and a finite double or a hex digest. ``choose``
+    The first two columns are the series, and a finite double or a hex digest. ``choose``
     receives the size of every non-empty series and returns the zero-based ranks wanted of each.
     """
-    values = values.toDF("series", "value")
+    values = values.toDF("series", "value", *values.columns[2:])
     value = F.col("value")
     is_digest = isinstance(values.schema["value"].dataType, StringType)
     first = F.substring(value, 1, _DIGITS_PER_SCAN) if is_digest else _magnitude(value)
@@ -159,7 +162,11 @@ def _rank_columns(
 ) -> dict[str, Ranked]:
     if not columns:
         return {}
-    numbers = stack_columns(frame, columns, "double", "number").where(is_finite(F.col("number")))
+    numbers = (
+        stack_columns(frame, columns, "double", "number", {"copies"}.intersection(frame.columns))
+        .where(is_finite(F.col("number")))
+        .select("column_name", "number", copies_of(frame).alias("copies"))
+    )
     found = select_ranks(numbers, lambda sizes: {name: ranks(n) for name, n in sizes.items()})
     return {column: found[column] for column in columns if column in found}
 
@@ -169,7 +176,7 @@ def _count_buckets(values: DataFrame, bucket: Column) -> dict[Any, list[_Bucket]
         values.withColumn("bucket", bucket)
         .where(F.col("bucket").isNotNull())
         .groupBy("series", "bucket")
-        .agg(F.min("value"), F.max("value"), F.count("*"))
+        .agg(F.min("value"), F.max("value"), F.sum(copies_of(values)))
     )
     buckets = defaultdict(list)
     for series, _, *summary in counted.collect():

@@ -77,26 +77,42 @@ class Segmentation:
         return customers.withColumn(CLUSTER, self.nearest()[CLUSTER])
 
 
-def segment_profile(assigned: DataFrame) -> DataFrame:
+def segment_profile(assigned: DataFrame, *also: Column) -> DataFrame:
     """Mean RFM and risk of each non-empty segment, marking the riskiest as high risk.
 
     Risk grows with a long absence, few transactions and little spending, each measured against
-    the segment that has the most. A segment whose risk is undefined is never chosen.
+    the segment that has the most. A segment whose risk is undefined is never chosen. ``also``
+    adds further aggregates.
     """
     segments = Window.partitionBy(F.lit(0))
     recency, frequency, monetary = (
         F.try_divide(f"mean_{name}", F.max(f"mean_{name}").over(segments)) for name in MEASURES
     )
+    means = [F.avg(name).alias(f"mean_{name}") for name in MEASURES]
     place = F.row_number().over(segments.orderBy(F.desc_nulls_last("risk_score"), CLUSTER))
     return (
         assigned.where(F.col(CLUSTER).isNotNull())
         .groupBy(CLUSTER)
-        .agg(F.count("*").alias("customers"), *[F.avg(m).alias(f"mean_{m}") for m in MEASURES])
+        .agg(F.count("*").alias("customers"), *means, *also)
         .withColumn("risk_score", recency + (1 - frequency) + (1 - monetary))
         .withColumn(LABEL, ((place == 1) & F.col("risk_score").isNotNull()).cast("int"))
     )
 
 
+def review_agreement(assigned: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per segment, its proxy label and the share of its ``reviewed`` customers who have it too."""
+    reviews = labels.where(F.col(LABEL).isin(0, 1)).select(CUSTOMER, F.col(LABEL).alias("review"))
+    observed = F.col("observed_rate")
+    return segment_profile(
+        assigned.join(reviews, CUSTOMER, "left"),
+        F.count("review").alias("reviewed"),
+        F.avg("review").alias("observed_rate"),
+    ).select(
+        *(CLUSTER, LABEL, "customers", "reviewed", "observed_rate"),
+        F.when(F.col(LABEL) == 1, observed).otherwise(1 - observed).alias("agreement"),
+    )
+
+
 def proxy_labels(assigned: DataFrame, profile: DataFrame) -> DataFrame:
     """Label each customer 1 in the segment that ``profile`` marks as high risk, else 0."""
     chosen = profile.where(F.col(LABEL) == 1).select(CLUSTER).first()

@@ -20,7 +20,7 @@ from riskloom.operators.encoding import look_up_levels
 from riskloom.operators.quantiles import quantile_edges
 from riskloom.operators.ranking import preceding_totals
 from riskloom.schemas import LABEL
-from riskloom.session import small_table
+from riskloom.session import checkpointed, small_table
 
 NULL_BIN = 0
 
@@ -30,18 +30,21 @@ _EMPTY_CELL = 0.5
 def fit_bins(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> DataFrame:
     """One row per feature and non-empty bin of the labelled ``rows``, with counts and weight.
 
-    After the scans for the deciles, all features are counted in a single pass.
+    The rows are read once, to count both classes per feature and value. Deciles and bins follow
+    from those counts.
     """
-    edges = quantile_edges(rows, numeric)
-    cells = [_numeric_cell(name, edges[name]) for name in numeric]
-    cells += [_categorical_cell(name) for name in categorical]
-    counted = (
+    cells = [_cell(name, number=finite(F.col(name))) for name in numeric]
+    cells += [_cell(name, level=F.col(name)) for name in categorical]
+    values = checkpointed(
         rows.select(F.inline(F.array(*cells)), LABEL)
-        .groupBy("feature", "numeric_bin", "level")
-        .agg(
-            F.count_if(F.col(LABEL) == 1).alias("events"),
-            F.count_if(F.col(LABEL) == 0).alias("non_events"),
-        )
+        .groupBy("feature", "number", "level")
+        .agg(F.count("*").alias("copies"), F.count_if(F.col(LABEL) == 1).alias("events"))
+    )
+    numbers = {name: translate("feature", {name: F.col("number")}) for name in numeric}
+    edges = quantile_edges(values.withColumns(numbers), numeric)
+    numeric_bin = translate("feature", {n: _numeric_bin("number", edges[n]) for n in numeric})
+    counted = values.groupBy("feature", numeric_bin.cast("int").alias("numeric_bin"), "level").agg(
+        F.sum("events").alias("events"), (F.sum("copies") - F.sum("events")).alias("non_events")
     )
     has_level = F.col("level").isNotNull()
     numbered = preceding_totals(
@@ -182,17 +185,9 @@ def _numeric_bin(name: str, edges: Sequence[float]) -> Column:
     return edges_below(finite(F.col(name)), edges) + 1
 
 
-def _numeric_cell(name: str, edges: Sequence[float]) -> Column:
-    return _cell(name, _numeric_bin(name, edges), F.lit(None))
-
-
-def _categorical_cell(name: str) -> Column:
-    return _cell(name, F.lit(None), F.col(name))
-
-
-def _cell(feature: str, numeric_bin: Column, level: Column) -> Column:
+def _cell(feature: str, number: Column | None = None, level: Column | None = None) -> Column:
     return F.struct(
         F.lit(feature).alias("feature"),
-        numeric_bin.cast("int").alias("numeric_bin"),
-        level.cast("string").alias("level"),
+        F.lit(number).cast("double").alias("number"),
+        F.lit(level).cast("string").alias("level"),
     )

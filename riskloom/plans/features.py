@@ -14,6 +14,7 @@ from riskloom.operators.features import (
 from riskloom.operators.history import PRIOR_COLUMNS, with_prior_statistics
 from riskloom.operators.rfm import monthly_rfm, rfm
 from riskloom.schemas import CUSTOMER, TIME, TRANSACTION
+from riskloom.sources.csv_exports import read_csv_table, write_csv_table
 from riskloom.sources.outputs import Output, OutputFolder
 from riskloom.sources.tables import read_transactions
 
@@ -26,6 +27,16 @@ def process_transactions(
     return OutputFolder(spark, output_dir)["processed"].write(enrich_transactions(transactions))
 
 
+def export_processed_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the processed table as ``processed_csv`` for tools that want CSV, and read it back."""
+    processed = enrich_transactions(read_transactions(spark, data_dir))
+    with OutputFolder(spark, output_dir)["processed_csv"].new_version() as path:
+        write_csv_table(processed, path)
+    return read_csv_table(spark, path, processed.schema)
+
+
 def customer_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the customer table of amount and value statistics."""
     return customer_statistics(read_transactions(spark, data_dir))

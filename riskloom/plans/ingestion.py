@@ -39,7 +39,7 @@ def merge_csv_into_transactions(
     The result is a new version of ``transactions`` in the output folder. The inputs stay as they
     are, and so does the earlier version if the job stops midway.
     """
-    target = read_transactions(spark, data_dir).distinct()
+    target = read_transactions(spark, data_dir).dropDuplicates([TRANSACTION])
     out = OutputFolder(spark, output_dir)
     parsed = load_lines(read_table(spark, data_dir, "csv_lines"), out)
     changes = latest_records(accepted_records(parsed))

@@ -1,10 +1,13 @@
-"""The joined inputs that several jobs start from."""
+"""The joined tables and saved models that several jobs start from."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.models.forest import Forest
+from riskloom.models.linear import LinearModel
 from riskloom.operators.features import enrich_transactions, with_time_features
-from riskloom.operators.labels import labelled_rows, with_labels
-from riskloom.sources.tables import read_labels, read_transactions
+from riskloom.operators.labels import labelled_rows
+from riskloom.operators.segments import Segmentation
+from riskloom.sources.tables import read_labels, read_table, read_transactions
 
 
 def labelled_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,5 +18,19 @@ def labelled_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def processed_with_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every processed transaction with all columns of its customer's label row, if there is one."""
-    processed = enrich_transactions(read_transactions(spark, data_dir))
-    return with_labels(processed, read_labels(spark, data_dir))
+    return enrich_transactions(read_transactions(spark, data_dir), read_labels(spark, data_dir))
+
+
+def load_linear_model(spark: SparkSession, data_dir: str) -> LinearModel:
+    """Load the saved linear model of a data folder."""
+    return LinearModel.from_table(read_table(spark, data_dir, "model_weights"))
+
+
+def load_forest(spark: SparkSession, data_dir: str) -> Forest:
+    """Load the saved forest of a data folder."""
+    return Forest.from_table(read_table(spark, data_dir, "model_trees"))
+
+
+def load_segmentation(spark: SparkSession, data_dir: str) -> Segmentation:
+    """Load the saved customer segments of a data folder."""
+    return Segmentation.from_table(read_table(spark, data_dir, "segment_centers"))

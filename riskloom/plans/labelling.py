@@ -17,13 +17,15 @@ from riskloom.operators.segments import (
     CLUSTER,
     Segmentation,
     proxy_labels,
+    review_agreement,
     segment_moves,
     segment_profile,
 )
+from riskloom.plans.inputs import load_segmentation
 from riskloom.schemas import CUSTOMER, LABEL, TRANSACTION
 from riskloom.session import checkpointed, small_table
 from riskloom.sources.outputs import OutputFolder
-from riskloom.sources.tables import read_table, read_transactions
+from riskloom.sources.tables import read_labels, read_transactions
 
 
 def label_customers(
@@ -69,7 +71,7 @@ def label_with_saved_segments(
 ) -> DataFrame:
     """Label every transaction from the saved clustering, without fitting; writes ``labelled``."""
     transactions = read_transactions(spark, data_dir)
-    segmentation = _saved_segmentation(spark, data_dir)
+    segmentation = load_segmentation(spark, data_dir)
     out = OutputFolder(spark, output_dir)
     labels = label_customers(transactions, out, segmentation)
     labelled = out["labelled"].write(with_labels(transactions, labels))
@@ -103,7 +105,7 @@ def rfm_cluster_count_sweep(spark: SparkSession, data_dir: str, largest: int = 8
 def segment_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign the customers to the saved segments, profile each and pick the high-risk one."""
     customers = rfm(read_transactions(spark, data_dir))
-    return segment_profile(_saved_segmentation(spark, data_dir).assign(customers))
+    return segment_profile(load_segmentation(spark, data_dir).assign(customers))
 
 
 def segment_migration(
@@ -111,8 +113,11 @@ def segment_migration(
 ) -> DataFrame:
     """Show how customers move between the saved segments, which is how the proxy label drifts."""
     transactions = read_transactions(spark, data_dir)
-    return segment_moves(transactions, _saved_segmentation(spark, data_dir), start, end)
+    return segment_moves(transactions, load_segmentation(spark, data_dir), start, end)
 
 
-def _saved_segmentation(spark: SparkSession, data_dir: str) -> Segmentation:
-    return Segmentation.from_table(read_table(spark, data_dir, "segment_centers"))
+def proxy_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check, per saved segment, how often its proxy label matches the reviewed labels."""
+    customers = rfm(read_transactions(spark, data_dir))
+    assigned = load_segmentation(spark, data_dir).assign(customers)
+    return review_agreement(assigned, read_labels(spark, data_dir))

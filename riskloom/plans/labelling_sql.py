@@ -45,6 +45,15 @@ SELECT transaction_id, customer_id, cluster_id, is_high_risk
 FROM txns LEFT JOIN labels USING (customer_id)
 """
 
+PROXY_LABEL_AGREEMENT = f"""
+WITH {_PROFILE},
+reviews AS (SELECT customer_id, is_high_risk AS review FROM risk_labels WHERE review IN (0, 1))
+SELECT cluster_id, is_high_risk, count(*) AS customers, count(review) AS reviewed,
+    avg(review) AS observed_rate, avg((review = is_high_risk)::INT) AS agreement
+FROM assigned JOIN profile USING (cluster_id) LEFT JOIN reviews USING (customer_id)
+GROUP BY cluster_id, is_high_risk
+"""
+
 SEGMENT_MIGRATION = f"""
 WITH {DATED},
 snapshots(midnight) AS (VALUES (TIMESTAMP '2025-01-01'), (TIMESTAMP '2025-04-01')),

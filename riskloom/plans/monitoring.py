@@ -37,6 +37,11 @@ def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.roc_curve(_judged_scores(spark, data_dir), _MODEL)
 
 
+def best_cutoff_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's threshold that parts the classes best, with its Kolmogorov-Smirnov statistic."""
+    return metrics.best_cutoffs(_judged_scores(spark, data_dir), _MODEL)
+
+
 def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each model's probabilities with the observed share of high risk, band by band."""
     return metrics.calibration(_judged_scores(spark, data_dir), _MODEL)

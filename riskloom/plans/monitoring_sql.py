@@ -64,6 +64,11 @@ FROM judged
 WINDOW model AS (PARTITION BY model_name), above AS (PARTITION BY model_name ORDER BY p DESC)
 """
 
+BEST_CUTOFF_BY_MODEL = f"""
+SELECT *, tpr - fpr AS ks FROM ({ROC_CURVE_POINTS})
+QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY round(ks, 12) DESC, threshold DESC) = 1
+"""
+
 PROBABILITY_CALIBRATION = f"""
 WITH {_JUDGED}
 SELECT model_name, band, count(*) AS scores, sum(y)::BIGINT AS positives,

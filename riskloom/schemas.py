@@ -21,6 +21,21 @@ PROBABILITY = "risk_probability"
 
 MONEY_COLUMNS = ("amount", "value")
 CATEGORY_COLUMNS = ("provider_id", "product_id", "product_category", "channel_id")
+CALENDAR_COLUMNS = tuple(
+    f"transaction_{part}" for part in ("hour", "day", "month", "year", "dayofweek", "weekend")
+)
+CUSTOMER_STATISTICS = (
+    "total_transaction_amount",
+    "avg_transaction_amount",
+    "std_transaction_amount",
+    "transaction_count",
+    "amount_min",
+    "amount_max",
+    "value_sum",
+    "value_mean",
+    "value_std",
+    "transaction_frequency",
+)
 
 _TEXT = StringType()
 _INT = IntegerType()

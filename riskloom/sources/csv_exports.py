@@ -7,7 +7,7 @@ refused line keeps its text and a reason.
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StructField, TimestampNTZType
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType, TimestampNTZType
 
 from riskloom.functions.cases import any_of
 from riskloom.functions.numbers import finite
@@ -15,7 +15,15 @@ from riskloom.schemas import TIME, TRANSACTION, TRANSACTIONS, columns_of_kind
 
 DISPOSITION = "disposition"
 
-_HEADER_START = "TransactionId,"
+_HEADERS = {name: name.title().replace("_", "") for name in TRANSACTIONS.names}
+_HEADER_START = f"{_HEADERS[TRANSACTION]},"
+_CSV_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 # An RFC 4180 field. Possessive quantifiers keep matching linear on very long fields.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
@@ -42,16 +50,20 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_export_files(table: DataFrame, path: str) -> None:
-    """Write a table as CSV to a new folder, with the exports' header names for raw columns."""
-    headers = {name: name.title().replace("_", "") for name in TRANSACTIONS.names}
-    table.withColumnsRenamed(headers).write.options(
-        header=True,
-        escape='"',
-        timestampNTZFormat="yyyy-MM-dd HH:mm:ss",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    ).csv(path)
+def write_csv_table(table: DataFrame, path: str) -> None:
+    """Write a table as CSV to a new folder, spelling headers and times as the exports do."""
+    times = {name: F.col(name).cast("string") for name in columns_of_kind(table.schema, "time")}
+    spelt = table.withColumns(times).withColumnsRenamed(_HEADERS)
+    spelt.write.options(**_CSV_DIALECT).csv(path)
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read what ``write_csv_table`` wrote, failing on a record that does not fit ``schema``.
+
+    Null gets a marker of its own, or Spark would read quoted empty text as null too.
+    """
+    reader = spark.read.options(**_CSV_DIALECT, multiLine=True, mode="FAILFAST", nullValue="\0")
+    return reader.csv(path, schema)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

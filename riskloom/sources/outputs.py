@@ -13,6 +13,7 @@ Nothing is ever deleted; how long old versions stay is up to the owner of the fo
 at a time is assumed for each output.
 """
 
+import logging
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -25,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.session import fresh_folder, run_together
 
+log = logging.getLogger(__name__)
+
 
 class Version(NamedTuple):
     """A committed write. The tag says what it was made from: an input, delivery or batch."""
@@ -70,7 +73,7 @@ class Output:
 
     def write(self, rows: DataFrame, tag: str = "", partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the table with ``rows`` and return them as read back from storage."""
-        with self._new_version(tag) as path:
+        with self.new_version(tag) as path:
             rows.write.parquet(path, partitionBy=list(partition_by) or None)
         return self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
@@ -80,30 +83,33 @@ class Output:
 
     def read(self) -> DataFrame:
         """Read the current version of the table."""
-        return self.spark.read.parquet(self._current_path())
+        return self.spark.read.parquet(self.current_path())
 
     def save_model(self, model: PipelineModel, tag: str = "") -> None:
         """Replace the saved model."""
-        with self._new_version(tag) as path:
+        with self.new_version(tag) as path:
             model.save(path)
 
     def load_model(self) -> PipelineModel:
         """Load the current version of the model."""
-        return PipelineModel.load(self._current_path())
+        return PipelineModel.load(self.current_path())
 
-    def _current_path(self) -> str:
+    def current_path(self) -> str:
+        """The folder of the current version, for readers outside this library."""
         current = self.current()
         if current is None:
             raise FileNotFoundError(f"Nothing has been committed to {self.path}.")
         return current.path
 
     @contextmanager
-    def _new_version(self, tag: str) -> Iterator[str]:
+    def new_version(self, tag: str = "") -> Iterator[str]:
+        """Yield a new folder to write to, and commit it if the block ends without an error."""
         current = self.current()
         number = current.number + 1 if current else 1
         name = f"{number:08d}_{uuid.uuid4().hex[:8]}_{quote(tag, safe='')}"
         yield f"{self.path}/{name}"
         self._files.create(self._hadoop_path(f"{self.path}/_commits/{name}"), False).close()
+        log.info("Committed %s/%s", self.path, name)
 
 
 class OutputFolder:

@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from riskloom.session import session_settings
 from riskloom.sources.outputs import OutputFolder
 from riskloom.sources.tables import read_table, table_path
 
 BATCH_BYTES_SETTING = "spark.riskloom.stream.maxBytesPerBatch"
 DEFAULT_BATCH_BYTES = 256 * 1024**3
 
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Stream a table's files, and any added later, in micro-batches of bounded size."""
@@ -24,10 +28,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def catch_up(writer: DataStreamWriter, out: OutputFolder, name: str) -> None:
     """Process everything that arrived since the checkpoint ``name``, then stop.
 
-    Run on a schedule, this keeps the output current without holding a cluster in between.
+    Run on a schedule, this keeps the output current without holding a cluster in between. State
+    grows with the data, so it is kept in RocksDB unless the session names another store.
     """
-    checkpoint = f"{out.path}/_checkpoints/{name}"
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    writer = writer.option("checkpointLocation", f"{out.path}/_checkpoints/{name}")
+    state_store = out.spark.conf.get(_STATE_STORE_SETTING, _STATE_ON_DISK)
+    with session_settings(out.spark, {_STATE_STORE_SETTING: state_store}):
+        query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.risk import DECISION_THRESHOLD, is_probability
 from riskloom.operators.scoring import CATEGORY, answer_requests
-from riskloom.plans.serving import load_linear_model
+from riskloom.plans.inputs import load_linear_model
 from riskloom.schemas import CUSTOMER, PROBABILITY
 from riskloom.sources.outputs import OutputFolder
 from riskloom.streaming.counting import total_distinct_rows

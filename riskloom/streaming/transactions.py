@@ -29,17 +29,21 @@ def stream_ingest_csv(
     parsed = parse_lines(stream_table(spark, data_dir, "csv_lines"))
     out = OutputFolder(spark, output_dir)
     table = MergingSink(out["transactions"], accepted_records(parsed).schema, latest_records)
-    quarantine = MergingSink(out["quarantine"], quarantined_lines(parsed).schema, lambda rows: rows)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            quarantine.apply(quarantined_lines(batch), batch_id)
+            out["quarantine"].write_once(f"batch-{batch_id}", lambda: quarantined_lines(batch))
             table.apply(latest_records(accepted_records(batch)), batch_id)
 
     catch_up(parsed.writeStream.foreachBatch(load), out, "transactions")
     return table.read().select(*TRANSACTIONS.names, "line_id")
 
 
+def read_quarantine(out: OutputFolder) -> DataFrame:
+    """All lines that ``stream_ingest_csv`` has rejected; each batch adds one version."""
+    return out.spark.read.parquet(*[version.path for version in out["quarantine"].versions()])
+
+
 def stream_customer_rfm(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

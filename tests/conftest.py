@@ -4,10 +4,10 @@ from pathlib import Path
 import pytest
 
 from riskloom.operators.joins import HOT_KEY_ROWS_SETTING
-from riskloom.session import build_session
+from riskloom.session import build_session, session_settings
 from riskloom.sources.outputs import OutputFolder
 from tests import made_up
-from tests.support import session_settings, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")

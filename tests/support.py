@@ -1,8 +1,8 @@
 """Helpers to write small tables and to compare results."""
 
+import inspect
 import math
 import uuid
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -39,7 +39,18 @@ def run_sql(data_dir, sql):
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
-        return pa.table(connection.execute(sql).arrow())
+        return pa.table(connection.sql(sql))
+
+
+def sql_rows(data_dir, sql):
+    """The result of DuckDB SQL as a list of dicts."""
+    return run_sql(data_dir, sql).to_pylist()
+
+
+def run_job(job, spark, data_dir, out):
+    """Run a job, into ``out`` if it writes anything."""
+    writes = "output_dir" in inspect.signature(job).parameters
+    return job(spark, data_dir, out.path) if writes else job(spark, data_dir)
 
 
 def assert_same_rows(actual, expected):
@@ -64,22 +75,6 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def session_settings(spark, settings):
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def _columns(table):
     def type_name(kind):
         return f"list<{type_name(kind.value_type)}>" if pa.types.is_list(kind) else str(kind)

@@ -27,12 +27,13 @@ from riskloom.plans import (
     tracking_sql,
 )
 from riskloom.streaming import scores, scores_sql, transactions, transactions_sql
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_job, run_sql
 
 STATED_IN_SQL = {
     ingestion.ingest_transaction_csv: ingestion_sql.INGEST_TRANSACTION_CSV,
     ingestion.merge_csv_into_transactions: ingestion_sql.MERGE_CSV_INTO_TRANSACTIONS,
     features.process_transactions: features_sql.PROCESS_TRANSACTIONS,
+    features.export_processed_csv: features_sql.PROCESS_TRANSACTIONS,
     features.customer_aggregates: features_sql.CUSTOMER_AGGREGATES,
     features.customer_rfm: features_sql.CUSTOMER_RFM,
     features.customer_rfm_monthly_snapshots: features_sql.CUSTOMER_RFM_MONTHLY_SNAPSHOTS,
@@ -41,6 +42,7 @@ STATED_IN_SQL = {
     labelling.label_with_saved_segments: labelling_sql.LABEL_WITH_SAVED_SEGMENTS,
     labelling.segment_risk_profile: labelling_sql.SEGMENT_RISK_PROFILE,
     labelling.segment_migration: labelling_sql.SEGMENT_MIGRATION,
+    labelling.proxy_label_agreement: labelling_sql.PROXY_LABEL_AGREEMENT,
     preprocessing.impute_missing_values: preprocessing_sql.IMPUTE_MISSING_VALUES,
     preprocessing.standardize_numeric: preprocessing_sql.STANDARDIZE_NUMERIC,
     preprocessing.robust_and_minmax_scale: preprocessing_sql.ROBUST_AND_MINMAX_SCALE,
@@ -73,6 +75,7 @@ STATED_IN_SQL = {
     monitoring.classification_metrics: monitoring_sql.CLASSIFICATION_METRICS,
     monitoring.roc_auc_by_model: monitoring_sql.ROC_AUC_BY_MODEL,
     monitoring.roc_curve_points: monitoring_sql.ROC_CURVE_POINTS,
+    monitoring.best_cutoff_by_model: monitoring_sql.BEST_CUTOFF_BY_MODEL,
     monitoring.probability_calibration: monitoring_sql.PROBABILITY_CALIBRATION,
     monitoring.monthly_model_performance: monitoring_sql.MONTHLY_MODEL_PERFORMANCE,
     monitoring.score_drift_psi: monitoring_sql.SCORE_DRIFT_PSI,
@@ -100,11 +103,6 @@ def check(job, spark, data_dir, out):
     assert_same_rows(run_job(job, spark, data_dir, out), run_sql(data_dir, STATED_IN_SQL[job]))
 
 
-def run_job(job, spark, data_dir, out):
-    writes = "output_dir" in job.__annotations__
-    return job(spark, data_dir, out.path) if writes else job(spark, data_dir)
-
-
 @every_job
 def test_on_typical_tables(job, spark, small_dir, out):
     check(job, spark, small_dir, out)
