@@ -97,9 +97,9 @@ def cluster_costs(
 
 
 def _fit(points: DataFrame, k: int, seed: int, seeding_passes: int = 2) -> _Fit:
-    model = KMeans(
-        k=k, seed=seed, initSteps=seeding_passes, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE
-    ).fit(points)
+    # The block solver fails when there are fewer distinct points than clusters.
+    learner = KMeans(k=k, seed=seed, solver="row", maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
+    model = learner.setInitSteps(seeding_passes).fit(points)
     centers = sorted(tuple(map(float, center)) for center in model.clusterCenters())
     return _Fit(model.summary.trainingCost, centers)
 

@@ -220,7 +220,7 @@ class BoostedTrees(Family):
     ) -> DataFrame:
         """Fit only the longest ensemble: each shorter one is its first trees."""
         longest = self.fit(max(nest, key=lambda settings: settings[ENSEMBLE_SIZE]), examples)
-        cuts = [(settings[ENSEMBLE_SIZE], tree_depth(settings)) for settings in nest]
+        cuts = [(settings[ENSEMBLE_SIZE], None) for settings in nest]
         log_odds = votes_at_cuts(export_trees(held_out.sparkSession, longest), cuts)
         return held_out.withColumn("_log_odds", log_odds).withColumn(
             PROBABILITIES, F.transform("_log_odds", sigmoid)

@@ -83,3 +83,6 @@ TIME_COLUMNS = """
     transaction_weekend
 """
 CATEGORIES = "provider_id product_id product_category channel_id"
+
+# Parquet statistics leave out NaN, so DuckDB may skip a range check that only NaN would fail.
+IS_PROBABILITY = "(risk_probability BETWEEN 0 AND 1 AND NOT isnan(risk_probability))"

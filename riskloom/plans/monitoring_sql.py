@@ -1,14 +1,14 @@
 """What the monitoring jobs return, stated in DuckDB SQL."""
 
 from riskloom.plans.evidence_sql import DECILE_EDGES
-from riskloom.plans.inputs_sql import CATEGORIES, CLEAN, union_for
+from riskloom.plans.inputs_sql import CATEGORIES, CLEAN, IS_PROBABILITY, union_for
 
-_SERVED = """
+_SERVED = f"""
 served AS (
     SELECT model_name, customer_id, risk_probability AS p,
         date_trunc('month', scored_at)::DATE AS month_start,
         len(list_filter(range(1, 10), lambda k: k / 10 <= risk_probability))::INT AS band
-    FROM (SELECT DISTINCT * FROM score_log) WHERE risk_probability BETWEEN 0 AND 1
+    FROM (SELECT DISTINCT * FROM score_log) WHERE {IS_PROBABILITY}
 )"""
 
 _JUDGED = f"""{_SERVED},

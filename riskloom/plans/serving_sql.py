@@ -1,6 +1,6 @@
 """What the serving jobs return, stated in DuckDB SQL."""
 
-from riskloom.plans.inputs_sql import CLEAN
+from riskloom.plans.inputs_sql import CLEAN, IS_PROBABILITY
 
 _FIELDS = """
     total_transaction_amount avg_transaction_amount transaction_count std_transaction_amount
@@ -123,7 +123,7 @@ WITH scored AS (
         CASE risk_probability WHEN 0 THEN 850 WHEN 1 THEN 300 ELSE greatest(300, least(850,
             720 + 50 * log2((1 - risk_probability) / risk_probability * 0.23 / 0.77)))
         END::INT AS credit_score
-    FROM score_log WHERE risk_probability BETWEEN 0 AND 1
+    FROM score_log WHERE {IS_PROBABILITY}
 )
 {WITH_CATEGORY}
 """

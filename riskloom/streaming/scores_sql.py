@@ -1,5 +1,6 @@
 """What the score streams end up with, stated in DuckDB SQL."""
 
+from riskloom.plans.inputs_sql import IS_PROBABILITY
 from riskloom.plans.serving_sql import IS_VALID, LINEAR_PROBABILITY, WITH_CATEGORY
 
 STREAM_SCORE_REQUESTS = f"""
@@ -11,9 +12,9 @@ WITH scored AS (
 {WITH_CATEGORY}
 """
 
-STREAM_SCORE_MONITOR = """
+STREAM_SCORE_MONITOR = f"""
 WITH logged AS (
-    SELECT DISTINCT *, if(risk_probability BETWEEN 0 AND 1, risk_probability, NULL) AS p
+    SELECT DISTINCT *, if({IS_PROBABILITY}, risk_probability, NULL) AS p
     FROM score_log
 )
 SELECT model_name, scored_at::DATE AS score_date, count(p) AS scores,
