@@ -1,4 +1,9 @@
-"""The classifier families: their search grids, class weights and Spark ML estimators."""
+"""The classifier families: their search grids, class weights and Spark ML estimators.
+
+Single and bagged trees are regression trees on the 0/1 label, whose variance picks the same splits
+as Gini impurity. Spark's classification trees merge leaves that predict the same class, which
+discards the differences in probability that rank customers.
+"""
 
 from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
@@ -9,13 +14,9 @@ from typing import ClassVar
 
 import numpy as np
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import (
-    DecisionTreeClassifier,
-    GBTClassifier,
-    LogisticRegression,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +31,7 @@ ENSEMBLE_SIZE = "n_estimators"
 PROBABILITIES = "probabilities"
 
 _DEEPEST_TREE = 30
+_FLOATING_POINT_NOISE = 1e-12
 _TREES_PER_GROVE = 50
 _GROVES_AT_ONCE = 2
 
@@ -39,11 +41,17 @@ def tree_depth(settings: Settings) -> int:
     return settings.get("max_depth") or _DEEPEST_TREE
 
 
-def positive_probability(*classifiers: Model) -> Column:
-    """The probability of label 1 in a classifier's output, or its mean over groves of trees."""
-    sizes = [getattr(model, "getNumTrees", 1) for model in classifiers]
-    outputs = [vector_to_array(F.col(model.getProbabilityCol()))[1] for model in classifiers]
-    return sum(size * output for size, output in zip(sizes, outputs, strict=True)) / sum(sizes)
+def positive_probability(*models: Model) -> Column:
+    """The probability of label 1 in a model's output, or its mean over groves of trees."""
+
+    def output(model: Model) -> Column:
+        if model.hasParam("probabilityCol"):
+            return vector_to_array(F.col(model.getProbabilityCol()))[1]
+        return F.col(model.getPredictionCol())
+
+    sizes = {model: getattr(model, "getNumTrees", 1) for model in models}
+    mean = sum(size * output(model) for model, size in sizes.items()) / sum(sizes.values())
+    return F.least(F.greatest(mean, F.lit(0.0)), F.lit(1.0))
 
 
 @dataclass(frozen=True)
@@ -122,9 +130,10 @@ class DecisionTree(Family):
     """A single tree, which can be read as a list of rules."""
 
     def estimator(self, settings: Settings, counts: ClassCounts) -> Estimator:
-        return DecisionTreeClassifier(
+        return DecisionTreeRegressor(
             maxDepth=tree_depth(settings),
             minInstancesPerNode=settings["min_samples_leaf"],
+            minInfoGain=_FLOATING_POINT_NOISE,
             seed=self.seed,
         )
 
@@ -140,11 +149,12 @@ class RandomForest(Family):
     max_leaves: int = 16_384
 
     def estimator(self, settings: Settings, counts: ClassCounts) -> Estimator:
-        return RandomForestClassifier(
+        return RandomForestRegressor(
             numTrees=settings[ENSEMBLE_SIZE],
             maxDepth=tree_depth(settings),
             minInstancesPerNode=self._leaf_size(settings, counts),
             minWeightFractionPerNode=self._leaf_share(counts),
+            minInfoGain=_FLOATING_POINT_NOISE,
             featureSubsetStrategy="sqrt",
             cacheNodeIds=True,
             seed=self.seed,
@@ -182,8 +192,6 @@ class RandomForest(Family):
             examples,
             numTrees=min(_TREES_PER_GROVE, max(user[ENSEMBLE_SIZE] for user in users) - start),
             seed=self.seed + start,
-            rawPredictionCol=f"_votes_{start}",
-            probabilityCol=f"_probability_{start}",
             predictionCol=f"_prediction_{start}",
         )
 

@@ -16,7 +16,7 @@ from riskloom.models.features import VECTOR, Features, deriving
 from riskloom.models.training_data import FOLD, Examples
 from riskloom.models.tuning import fit_model, predict
 from riskloom.operators.woe import fit_bins, with_weights
-from riskloom.schemas import CATEGORY_COLUMNS, LABEL, MONEY_COLUMNS
+from riskloom.schemas import CATEGORY_COLUMNS, MONEY_COLUMNS
 from riskloom.session import checkpointed, small_table
 
 SCORECARD_FEATURES = Features(

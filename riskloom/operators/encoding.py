@@ -114,7 +114,7 @@ def with_active_positions(frame: DataFrame, levels: DataFrame, columns: Sequence
 
 
 def with_dummy_positions(frame: DataFrame, dummies: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace ``columns`` with ``dummies``: the 64-bit positions of the row's dummies that are 1."""
+    """Replace ``columns`` with ``dummies``: the 64-bit positions of the dummies that are 1."""
     outputs = {column: f"_position_{index}" for index, column in enumerate(columns)}
     return (
         look_up_levels(frame, dummies, "position", outputs)

@@ -20,8 +20,9 @@ from riskloom.plans.labelling import label_customers, report_labels
 from riskloom.plans.training import train_family
 from riskloom.schemas import CUSTOMER, LABEL, PROBABILITY, TRANSACTION
 from riskloom.sources.csv_exports import accepted_records, read_export_files
+from riskloom.sources.files import fingerprint
 from riskloom.sources.outputs import OutputFolder
-from riskloom.sources.tables import fingerprint, read_table, read_transactions, table_path
+from riskloom.sources.tables import locate_table, read_table, read_transactions
 
 
 def raw_csv_to_labelled_table(
@@ -29,7 +30,7 @@ def raw_csv_to_labelled_table(
 ) -> DataFrame:
     """Take delivered CSV lines through ``records`` and ``processed`` to the ``labelled`` table."""
     lines = read_table(spark, data_dir, "csv_lines")
-    tag = fingerprint(spark, table_path(data_dir, "csv_lines"))
+    tag = fingerprint(spark, locate_table(spark, data_dir, "csv_lines"))
     return _label_lines(lines, OutputFolder(spark, output_dir), tag)
 
 
@@ -49,7 +50,7 @@ def transactions_to_risk_model(
     Returns that model's probability for every transaction with a customer.
     """
     transactions = read_transactions(spark, data_dir)
-    tag = fingerprint(spark, table_path(data_dir, "txns"))
+    tag = fingerprint(spark, locate_table(spark, data_dir, "txns"))
     out = OutputFolder(spark, output_dir)
     labelled = _label_transactions(transactions, out, tag)
 

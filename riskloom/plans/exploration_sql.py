@@ -4,7 +4,8 @@ from riskloom.plans.inputs_sql import CATEGORIES, CLEAN, RAW_COLUMNS, union_for
 
 _MONEY = "amount value"
 _NUMBERS = "country_code amount value pricing_strategy fraud_result"
-_TEXTS = f"transaction_id batch_id account_id subscription_id customer_id currency_code {CATEGORIES}"
+_IDS = "transaction_id batch_id account_id subscription_id customer_id"
+_TEXTS = f"{_IDS} currency_code {CATEGORIES}"
 _ALL_ROWS = "(SELECT nullif(count(*), 0) FROM txns)"
 
 # Pearson's r of ``x`` and ``y`` over rows that have both, as an aggregate.

@@ -58,7 +58,7 @@ def whole_days(start: str, end: str) -> str:
 
 
 def union_for(columns: str, select: str) -> str:
-    """Repeat a SELECT for each of the blank-separated ``columns``, as ``{c}`` at position ``{i}``."""
+    """Repeat a SELECT for each blank-separated column, as ``{c}`` at position ``{i}``."""
     numbered = enumerate(columns.split(), start=1)
     return "\nUNION ALL\n".join(select.format(c=column, i=index) for index, column in numbered)
 

@@ -75,14 +75,6 @@ WITH {CLEAN}, {_filled("filled", "clean", "clean", "", _ALL_CATEGORIES)},
 SELECT transaction_id, {_one_hot(_ALL_CATEGORIES)} FROM filled
 """
 
-# The suffix that makes clashing names unique is not stated, so ``feature_name`` is left out.
-DUMMY_LEVELS = rf"""
-WITH {CLEAN}, {_levels("clean", "account_id " + _ALL_CATEGORIES)}
-SELECT column_name, level, row_number() OVER (ORDER BY i, level) - 1 AS position, ones,
-    regexp_replace(column_name || '_' || level, '[^\pL\pN]', '_', 'g') AS clean_name
-FROM levels WHERE code > 0
-"""
-
 LABEL_ENCODE_CATEGORIES = f"""
 WITH {_levels("txns", "account_id " + CATEGORIES)}
 SELECT transaction_id,

@@ -35,7 +35,8 @@ _FOREST = f"""RECURSIVE {_REQUESTS},
 splits AS (
     SELECT * FROM model_trees t
     WHERE threshold IS NOT NULL AND feature IN {tuple(_FIELDS)} AND 2 = (
-        SELECT count(*) FROM model_trees c WHERE c.tree_id = t.tree_id AND c.node_no // 2 = t.node_no)
+        SELECT count(*) FROM model_trees c
+        WHERE c.tree_id = t.tree_id AND c.node_no // 2 = t.node_no)
 ),
 walk(request_id, tree_id, node_no) AS (
     SELECT request_id, unnest((SELECT list(tree_id) FROM model_trees WHERE node_no = 1)), 1::BIGINT

@@ -25,6 +25,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.session import fresh_folder, run_together
+from riskloom.sources.files import create_marker, list_names
 
 log = logging.getLogger(__name__)
 
@@ -43,17 +44,11 @@ class Output:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._commits = self._hadoop_path(f"{self.path}/_commits")
-        self._files = self._commits.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def versions(self) -> list[Version]:
         """List the committed versions, oldest first."""
-        if not self._files.exists(self._commits):
-            return []
         versions = []
-        for marker in self._files.listStatus(self._commits):
-            name = marker.getPath().getName()
+        for name in list_names(self.spark, f"{self.path}/_commits"):
             number, _, tag = name.split("_", 2)
             versions.append(Version(int(number), unquote(tag), f"{self.path}/{name}"))
         return sorted(versions)
@@ -108,7 +103,7 @@ class Output:
         number = current.number + 1 if current else 1
         name = f"{number:08d}_{uuid.uuid4().hex[:8]}_{quote(tag, safe='')}"
         yield f"{self.path}/{name}"
-        self._files.create(self._hadoop_path(f"{self.path}/_commits/{name}"), False).close()
+        create_marker(self.spark, f"{self.path}/_commits/{name}")
         log.info("Committed %s/%s", self.path, name)
 
 

@@ -1,24 +1,41 @@
 """Read the input tables with their declared schemas.
 
-A data folder holds each table as ``<name>.parquet``, either one file or a folder of files.
+A data folder holds each table as ``<name>.parquet``, either one file or a folder of files, or as
+the output of an earlier job. So one job's output folder can be the next one's data folder.
 Reading a table that is not there raises at once, before a job has written anything.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskloom.operators.cleaning import null_non_finite
 from riskloom.schemas import TABLES
+from riskloom.sources.files import path_exists
+from riskloom.sources.outputs import Output
+
+# The outputs of the labelling jobs that hold an input table under another name.
+_STAND_INS = {"txns": "processed", "risk_labels": "customer_labels"}
 
 
 def table_path(data_dir: str, name: str) -> str:
-    """Locate a table in a data folder."""
+    """Where a data folder keeps the plain files of a table."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def locate_table(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The newest published version of a table, else its plain files, else its stand-in."""
+    published = Output(spark, f"{data_dir}/{name}").current()
+    if published:
+        return published.path
+    plain = table_path(data_dir, name)
+    if name not in _STAND_INS or path_exists(spark, plain):
+        return plain
+    stand_in = Output(spark, f"{data_dir}/{_STAND_INS[name]}").current()
+    return stand_in.path if stand_in else plain
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as it is stored."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(TABLES[name]).parquet(locate_table(spark, data_dir, name))
 
 
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,14 +46,3 @@ def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the customer labels, with NaN and infinite numbers as nulls."""
     return null_non_finite(read_table(spark, data_dir, "risk_labels"))
-
-
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """Identify the state of an input by the names, sizes and times of its files.
-
-    No file content is read. Restartable jobs tag their stages with this, so a stage is reused
-    only for the very input that it was made from.
-    """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    digest = files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))))
-    return f"input-{digest.first()[0] or 'empty'}"

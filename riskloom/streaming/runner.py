@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from riskloom.schemas import TABLES
 from riskloom.session import session_settings
 from riskloom.sources.outputs import OutputFolder
-from riskloom.sources.tables import read_table, table_path
+from riskloom.sources.tables import table_path
 
 BATCH_BYTES_SETTING = "spark.riskloom.stream.maxBytesPerBatch"
 DEFAULT_BATCH_BYTES = 256 * 1024**3
@@ -15,9 +16,9 @@ _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateSto
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Stream a table's files, and any added later, in micro-batches of bounded size."""
+    """Stream a table's plain files, and any added later, in micro-batches of bounded size."""
     # Going through the batch reader makes a missing table fail here instead of staying silent.
-    schema = read_table(spark, data_dir, name).schema
+    schema = spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name)).schema
     batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
     # A file stream wants a folder or a pattern; braces make a pattern that also fits one file.
     pattern = table_path(data_dir, f"{{{name}}}")

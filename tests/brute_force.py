@@ -3,9 +3,9 @@
 import numpy as np
 
 
-def roc_auc(labels, scores, copies=None):
+def roc_auc(labels, scores, copies=1):
     """Compare every positive with every negative."""
-    labels, scores = (np.repeat(values, 1 if copies is None else copies) for values in (labels, scores))
+    labels, scores = (np.asarray(values).repeat(copies) for values in (labels, scores))
     positives, negatives = scores[labels == 1], scores[labels == 0]
     if not (positives.size and negatives.size):
         return 0.0
@@ -15,7 +15,7 @@ def roc_auc(labels, scores, copies=None):
 def standardize(matrix):
     """Mean 0 and population deviation 1 per column; constants become 0."""
     varies = np.ptp(matrix, axis=0) > 0
-    return np.where(varies, matrix - matrix.mean(axis=0), 0) / np.where(varies, matrix.std(axis=0), 1)
+    return (matrix - matrix.mean(axis=0)) / np.where(varies, matrix.std(axis=0), np.inf)
 
 
 def squared_distances(points, centers):

@@ -151,10 +151,16 @@ def awkward_tables():
         return "hot" if draw.random() < 0.35 else gappy("", "C1", *[f"c{n}" for n in range(40)])
 
     def time():
-        return draw.choice([draw.choice(MOMENTS), START + timedelta(minutes=draw.randrange(200_000))])
+        special = draw.choice(MOMENTS)
+        return draw.choice([special, START + timedelta(minutes=draw.randrange(200_000))])
 
     def amount():
-        return gappy(nan, inf, -inf, 0.0, -0.0, 0.1, 50.0, *[draw.gauss(100, 400) for _ in range(9)])
+        ordinary = [draw.gauss(100, 400) for _ in range(9)]
+        return gappy(nan, inf, -inf, 0.0, -0.0, 0.1, 50.0, *ordinary)
+
+    def probability():
+        ordinary = [draw.random() for _ in range(8)]
+        return gappy(nan, -1.0, 1.5, 0.0, 0.3, 0.5, 0.7, 1.0, *ordinary)
 
     def with_copies(rows):
         copied = [*rows, *draw.choices(rows, k=len(rows) // 10), *[rows[0]] * (len(rows) // 4)]
@@ -226,7 +232,7 @@ def awkward_tables():
             + [
                 score(
                     number,
-                    gappy(nan, -1.0, 1.5, 0.0, 0.3, 0.5, 0.7, 1.0, *[draw.random() for _ in range(8)]),
+                    probability(),
                     customer(),
                     draw.choice(["m", "m", "M", "\U0001f381"]),
                     time(),

@@ -28,7 +28,7 @@ def write_tables(folder, files=1, **tables):
 def as_frame(spark, name, rows):
     """Turn dicts into a DataFrame with the schema of the named table."""
     schema = TABLES[name]
-    return small_table(spark, [[row.get(column) for column in schema.names] for row in rows], schema)
+    return small_table(spark, [[row.get(c) for c in schema.names] for row in rows], schema)
 
 
 def run_sql(data_dir, sql):
@@ -83,7 +83,8 @@ def _columns(table):
 
 
 def _sorted_rows(table):
-    floats_last = sorted(range(table.num_columns), key=lambda i: table.field(i).type == pa.float64())
+    types = table.schema.types
+    floats_last = sorted(range(len(types)), key=lambda i: pa.types.is_floating(types[i]))
     rows = zip(*[column.to_pylist() for column in table.columns], strict=True)
     return sorted(rows, key=lambda row: [(row[i] is not None, row[i]) for i in floats_last])
 

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from riskloom.plans import chains, tracking
+from riskloom.plans import chains, splitting, tracking
 from riskloom.plans.features_sql import PROCESS_TRANSACTIONS
 from riskloom.plans.ingestion_sql import INGEST_TRANSACTION_CSV
 from riskloom.plans.training import run_store
@@ -40,13 +40,15 @@ def test_a_stopped_labelling_run_resumes_to_the_same_rows(
     assert_same_rows(resumed.select(*processed.column_names), processed)
 
 
-def test_a_new_export_file_makes_the_chain_start_over(spark, tmp_path, out):
+def test_new_exports_are_labelled_and_feed_the_next_job(spark, tmp_path, out):
     folder = tmp_path / "exports"
     folder.mkdir()
     for day in (1, 2):
         records = [csv_text(f"{day}-{n}", customer_id=f"c{n}", amount=n) for n in range(5)]
         (folder / f"day{day}.csv").write_text("\r\n".join([HEADER, *records, "cut off"]))
         assert chains.csv_files_to_labelled_table(spark, str(folder), out.path).count() == 5 * day
+        customers = splitting.customer_cv_folds(spark, out.path).collect()
+        assert [row.row_count for row in customers] == [day] * 5
 
 
 def test_the_model_chain_learns_its_own_label_and_resumes(spark, medium_dir, out, monkeypatch):

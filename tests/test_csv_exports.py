@@ -64,7 +64,8 @@ def test_rejected_spellings_leave_no_field_behind(spark):
 
 def test_the_first_fault_names_the_reason_and_headers_are_skipped(spark):
     faults = {TIME: "never", "amount": "much"}
-    parsed = parse(spark, [HEADER, "", csv_text(1, **faults), csv_text(2, transaction_id="", **faults)])
+    texts = [HEADER, "", csv_text(1, **faults), csv_text(2, transaction_id="", **faults)]
+    parsed = parse(spark, texts)
     assert {n: row.reject_reason for n, row in parsed.items()} == {2: "bad_number", 3: "missing_id"}
 
 

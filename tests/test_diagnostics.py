@@ -1,10 +1,9 @@
 """The leakage report and the side outputs of the inspection and exploration jobs."""
 
-import pytest
+from pyspark.sql import functions as F
 
-from riskloom.operators.leakage import ID_COLUMNS
 from riskloom.plans import diagnostics, exploration, exploration_sql
-from riskloom.plans.inputs_sql import PROCESSED_WITH_LABELS
+from riskloom.plans.diagnostics_sql import EXACT_LEAKAGE_FINDINGS
 from riskloom.sources.tables import read_transactions
 from tests.support import assert_same_rows, by_key, run_sql
 
@@ -19,22 +18,18 @@ def test_the_forest_exposes_the_back_office_columns(spark, medium_dir):
     assert rows[0].test_accuracy >= 0.97
 
 
-def test_exact_findings_match_pandas(spark, awkward_dir, out, as_if_large):
-    found = by_key(diagnostics.leakage_report(spark, awkward_dir, out.path), "check_name", "subject")
-    table = run_sql(awkward_dir, f"WITH {PROCESSED_WITH_LABELS} FROM inspected").to_pandas()
-    features = table.drop(columns=[*ID_COLUMNS, "is_high_risk"])
+def test_the_report_holds_exact_findings_and_those_of_the_forest(
+    spark, awkward_dir, out, as_if_large
+):
+    report = diagnostics.leakage_report(spark, awkward_dir, out.path)
+    is_exact = F.col("check_name").isin("duplicates", "correlation", "separator", "name")
+    assert_same_rows(report.where(is_exact), run_sql(awkward_dir, EXACT_LEAKAGE_FINDINGS))
 
-    assert found.pop(("duplicates", "table"))[2:] == (table.duplicated().sum(), True)
-    for name in features:
-        assert found.pop(("name", name)).flagged == (name == "fraud_result")
-    for name in features.select_dtypes("number"):
-        pairs = table[[name, "is_high_risk"]].dropna()
-        r = pytest.approx(pairs.corr().iat[0, 1]) if pairs.nunique().min() > 1 else None
-        assert found.pop(("correlation", name))[2:] == (r, name == "limit_factor")
-        separates = (table.groupby("is_high_risk")[name].nunique() == 1).all()
-        assert found.pop(("separator", name)).flagged == separates
-    rest = sorted(check for check, _ in found)
-    assert rest == ["accuracy_gap", *["importance"] * 10, "test_accuracy"]
+    gap, *importances, accuracy = sorted(report.where(~is_exact).collect())
+    assert [row.check_name for row in importances] == ["importance"] * 10
+    assert all(row.flagged == (row.measure > 0.5) for row in importances)
+    assert accuracy.flagged == (accuracy.measure > 0.99)
+    assert gap.flagged == (gap.measure < 0.01 and not accuracy.flagged)
 
     to_remove = {row.subject for row in out["features_to_remove"].read().collect()}
     assert to_remove == {"country_code", "fraud_result", "limit_factor"}

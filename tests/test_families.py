@@ -86,8 +86,9 @@ def test_the_top_of_a_deep_tree_is_the_shallow_tree(spark, data):
     )
     trees = export_trees(spark, deep)
     votes = votes_at_cuts(trees, [(4, 9), (4, 3)])
-    assert_columns_agree(deep.transform(examples.rows), votes[0] / 4, positive_probability(deep))
-    assert_columns_agree(shallow.transform(examples.rows), votes[1] / 4, positive_probability(shallow))
+    for cut, model in enumerate((deep, shallow)):
+        scored = model.transform(examples.rows)
+        assert_columns_agree(scored, votes[cut] / 4, positive_probability(model))
 
 
 def test_the_refitted_forest_is_the_one_that_was_tried(data):

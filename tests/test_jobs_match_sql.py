@@ -116,3 +116,8 @@ def test_on_awkward_tables_taken_as_large(job, spark, awkward_dir, out, as_if_la
 @every_job
 def test_on_empty_columns_and_a_single_class(job, spark, bare_dir, out):
     check(job, spark, bare_dir, out)
+
+
+@every_job
+def test_on_tables_without_rows(job, spark, empty_dir, out):
+    check(job, spark, empty_dir, out)

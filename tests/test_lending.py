@@ -61,6 +61,7 @@ def test_stress_multiplies_the_odds(spark):
 
 
 def test_worse_scenarios_lose_more(spark, medium_dir):
-    losses = by_key(lending.stressed_expected_loss(spark, medium_dir), "scenario", "duration_months")
+    report = lending.stressed_expected_loss(spark, medium_dir)
+    losses = by_key(report, "scenario", "duration_months")
     rates = [losses[scenario, 6].loss_rate for scenario in ("baseline", "adverse", "severe")]
     assert 0 < rates[0] < rates[1] < rates[2] < 1

@@ -16,8 +16,9 @@ from tests.support import run_job, write_tables
 def test_a_failed_write_leaves_the_earlier_table_readable(spark, out):
     table = out["numbers"]
     table.write(spark.range(3))
+    failing = F.assert_true(F.col("id") < 90, "stopped midway")
     with pytest.raises(Exception, match="stopped midway"):
-        table.write(spark.range(100).where(F.assert_true(F.col("id") < 90, "stopped midway").isNull()))
+        table.write(spark.range(100).where(failing.isNull()))
     assert table.read().count() == 3
 
     table.write(spark.range(5))

@@ -6,7 +6,7 @@ import pytest
 
 from riskloom.operators.features import enrich_transactions
 from riskloom.operators.scoring import answer_calls
-from riskloom.plans import exploration, features, monitoring, preprocessing, serving, tracking
+from riskloom.plans import exploration, features, preprocessing, serving, tracking
 from riskloom.plans.inputs import load_linear_model, processed_with_labels
 from riskloom.sources.api_calls import parse_calls
 from riskloom.sources.csv_exports import parse_lines
@@ -62,7 +62,8 @@ def test_transactions_meet_statistics_and_labels_in_one_join(spark, small_dir, a
 
 
 def test_top_values_are_limited_before_their_shuffle(spark, small_dir):
-    assert re.search("WindowGroupLimit.*Partial", plan_of(exploration.top_categories(spark, small_dir)))
+    plan = plan_of(exploration.top_categories(spark, small_dir))
+    assert re.search("WindowGroupLimit.*Partial", plan)
 
 
 def test_filters_reach_the_scan(spark, small_dir, capsys):

@@ -16,7 +16,7 @@ DRAW = np.random.default_rng(1)
 SHAPES = {
     "heavy tails": DRAW.standard_cauchy(20_000) * 1000,
     "nearly equal": 1e9 + DRAW.integers(0, 5000, 20_000) * 2.0**-20,
-    "one value in a third": np.where(DRAW.random(20_000) < 0.35, 500.0, DRAW.normal(500, 1, 20_000)),
+    "one value in a third": np.append(np.full(7000, 500.0), DRAW.normal(500, 1, 13_000)),
     "ever closer together": 1 + 0.5 ** DRAW.uniform(0, 50, 20_000),
 }
 

@@ -41,7 +41,8 @@ def shapley_by_all_orders(nodes, request):
     gains = {name: [] for name in REQUEST_FIELDS}
     for order in permutations(REQUEST_FIELDS):
         for place, name in enumerate(order):
-            gains[name].append(worth(frozenset(order[: place + 1])) - worth(frozenset(order[:place])))
+            known = frozenset(order[:place])
+            gains[name].append(worth(known | {name}) - worth(known))
     return worth(frozenset()), {name: fmean(found) for name, found in gains.items()}
 
 

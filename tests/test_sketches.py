@@ -58,7 +58,8 @@ def test_quantiles_are_near_their_ranks(spark, data_dir, values):
 def test_gaps_get_one_number_near_the_median(spark, data_dir, values):
     rows = preprocessing.approx_median_impute(spark, data_dir).collect()
     for name in MONEY_COLUMNS:
-        assert sorted(row[name] for row in rows if not row[f"{name}_filled"]) == sorted(values[name])
+        untouched = [row[name] for row in rows if not row[f"{name}_filled"]]
+        assert sorted(untouched) == sorted(values[name])
         fills = {row[name] for row in rows if row[f"{name}_filled"]}
         assert len(fills) == (len(values[name]) < len(rows))
         if not values[name]:

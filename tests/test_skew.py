@@ -16,7 +16,8 @@ ROWS = 30_000
 def skewed(spark, as_if_large):
     """A third of the rows have key 0, a third have none, and the rest have ordinary keys."""
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id") % 2000 + 1)
-    with session_settings(spark, {HOT_KEY_ROWS_SETTING: "200", "spark.sql.shuffle.partitions": "16"}):
+    settings = {HOT_KEY_ROWS_SETTING: "200", "spark.sql.shuffle.partitions": "16"}
+    with session_settings(spark, settings):
         yield spark.range(0, ROWS, 1, 40).withColumn("key", key)
 
 
@@ -49,7 +50,8 @@ def test_running_totals_equal_a_window_without_its_single_task(skewed):
     found = preceding_totals(
         rows, ["key"], [F.desc("id")], {"total": F.col("id")}, {"highest": F.col("id") % 977}
     )
-    before = Window.partitionBy("key").orderBy(F.desc("id")).rowsBetween(Window.unboundedPreceding, -1)
+    ordered = Window.partitionBy("key").orderBy(F.desc("id"))
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
     expected = rows.withColumns(
         {
             "total": F.coalesce(F.sum("id").over(before), F.lit(0)),

@@ -37,7 +37,7 @@ def test_row_split_ignores_row_order_and_files(spark, awkward_dir, tmp_path):
 
 
 def test_holdout_is_exact_and_no_range_of_ids(spark):
-    customers = spark.range(100_003).select("id", F.format_string("c%06d", "id").alias("customer_id"))
+    customers = spark.range(100_003).withColumn("customer_id", F.format_string("c%06d", "id"))
     tested = customers.where(holdout_side(customers) == "test")
     size, lower = tested.agg(F.count("*"), F.count_if(F.col("id") < 50_000)).first()
     assert size == 20_001
