@@ -9,12 +9,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.models.layout import in_fixed_order
+from riskloom.models.layout import fit_together, in_fixed_order
 from riskloom.operators.rfm import MEASURES
 from riskloom.operators.scaling import Scaling, scaled_columns, standard_scalings
 from riskloom.operators.segments import CLUSTER, Segment, Segmentation
 from riskloom.schemas import CUSTOMER
-from riskloom.session import SEED, checkpointed, run_together, small_table
+from riskloom.session import SEED, checkpointed, small_table
 
 SEGMENTS = 3
 RESTARTS = 10
@@ -58,7 +58,7 @@ def fit_segmentations(
     points = checkpointed(standard.select(vector.alias("features")))
 
     runs = [(k, seed + restart) for k in sizes for restart in range(restarts)]
-    fits = run_together(customers.sparkSession, [partial(_fit, points, *run) for run in runs])
+    fits = fit_together(customers.sparkSession, [partial(_fit, points, *run) for run in runs])
     segmentations = {}
     for k in sizes:
         best = min(fit for (size, _), fit in zip(runs, fits, strict=True) if size == k)

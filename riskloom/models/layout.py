@@ -1,9 +1,14 @@
-"""Arrange rows so that seeded learners give the same model on every run."""
+"""How fits use the cluster: the partitions of their rows, and how many run at once."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from riskloom.session import T, run_together
+
+PARALLEL_FITS_SETTING = "spark.riskloom.parallelFits"
+DEFAULT_PARALLEL_FITS = 8
 
 _MOST_ROWS_PER_PARTITION = 250_000
 _SMALL_PARTITIONS = 16
@@ -24,3 +29,9 @@ def in_fixed_order(
         ceil(size / _MOST_ROWS_PER_PARTITION),
     )
     return rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
+
+
+def fit_together(spark: SparkSession, fits: Iterable[Callable[[], T]]) -> list[T]:
+    """Run fits side by side. Each caches its own copy of the rows, so fewer need less memory."""
+    at_once = int(spark.conf.get(PARALLEL_FITS_SETTING, str(DEFAULT_PARALLEL_FITS)))
+    return run_together(spark, fits, at_once)

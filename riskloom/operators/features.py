@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import sum_or_zero
 from riskloom.functions.times import time_features
-from riskloom.operators.joins import estimated_bytes, join_lookup
+from riskloom.operators.joins import join_lookup
 from riskloom.schemas import CUSTOMER, MONEY_COLUMNS, TIME
+from riskloom.session import estimated_bytes
 
 
 def with_time_features(transactions: DataFrame) -> DataFrame:

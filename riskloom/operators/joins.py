@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.cases import any_of
-from riskloom.session import SEED, small_table
+from riskloom.session import SEED, estimated_bytes, small_table
 
 HOT_KEY_ROWS_SETTING = "spark.riskloom.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
@@ -68,12 +68,6 @@ def join_lookup(
     return joined.select(*rows.columns, *[name for name in lookup.columns if name not in keys])
 
 
-def estimated_bytes(*tables: DataFrame) -> int:
-    """The size that the optimizer expects the tables to have together."""
-    plans = [table._jdf.queryExecution().optimizedPlan() for table in tables]
-    return sum(int(str(plan.stats().sizeInBytes())) for plan in plans)
-
-
 def _may_broadcast(lookup: DataFrame, size: int | None) -> bool:
     limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return (estimated_bytes(lookup) if size is None else size) <= limit

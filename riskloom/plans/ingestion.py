@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.operators.merging import merge_changes
 from riskloom.operators.ranking import latest_per_key
 from riskloom.schemas import TRANSACTION, TRANSACTIONS
+from riskloom.session import over_all_cores
 from riskloom.sources.csv_exports import DISPOSITION, accepted_records, parse_lines
 from riskloom.sources.outputs import OutputFolder
 from riskloom.sources.tables import read_table, read_transactions
@@ -12,7 +13,8 @@ from riskloom.sources.tables import read_table, read_transactions
 
 def load_lines(lines: DataFrame, out: OutputFolder, tag: str = "") -> DataFrame:
     """Parse lines once into ``records``: accepted and quarantined ones in separate partitions."""
-    return out["records"].write_once(tag, lambda: parse_lines(lines), partition_by=[DISPOSITION])
+    parsed = parse_lines(over_all_cores(lines, "line_id"))
+    return out["records"].write_once(tag, lambda: parsed, partition_by=[DISPOSITION])
 
 
 def latest_records(records: DataFrame) -> DataFrame:

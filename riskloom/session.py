@@ -17,6 +17,7 @@ T = TypeVar("T")
 
 SEED = 42
 
+_BYTES_PER_SPLIT = 8 * 1024**2
 _DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -96,6 +97,22 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def estimated_bytes(*tables: DataFrame) -> int:
+    """The size that the optimizer expects the tables to have together."""
+    plans = [table._jdf.queryExecution().optimizedPlan() for table in tables]
+    return sum(int(str(plan.stats().sizeInBytes())) for plan in plans)
+
+
+def over_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Spread a table by its unique ``key`` if it is too small to give every core a file split.
+
+    This pays before costly work on each row. A larger table is returned as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = estimated_bytes(rows) < cores * _BYTES_PER_SPLIT
+    return rows.repartition(cores, key) if is_small else rows
+
+
 def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> list[Row]:
     """Collect model parameters, failing instead of truncating when there are too many."""
     rows = frame.limit(max_rows + 1).collect()
