@@ -61,4 +61,4 @@ def _standardized_examples(labelled: DataFrame) -> tuple[FeatureSpace, Examples]
     features = safe_features(labelled)
     with cached(labelled.select(hashed_fold().alias(FOLD), LABEL, *features.columns)) as rows:
         space = FeatureSpace.fit(rows, features, standardize=True)
-        return space, Examples.encode(rows, space.encoder(rows))
+        return space, Examples.encode(rows, space.encoder())

@@ -41,9 +41,7 @@ def probe_with_forest(table: DataFrame, trees: int = 100, depth: int = 10) -> Fo
             [lambda: FeatureSpace.fit(rows, features), lambda: stratified_split(rows, identity)],
         )
     ordered = in_fixed_order(sided, [*identity, "copy_no"], size, rows_worth_a_task=12_500)
-    encoded = checkpointed(
-        space.encoder(ordered).transform(ordered).select(SPLIT, binary_label(), VECTOR)
-    )
+    encoded = checkpointed(space.encoder().transform(ordered).select(SPLIT, binary_label(), VECTOR))
     forest = RandomForestClassifier(
         numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt", cacheNodeIds=True, seed=SEED
     ).fit(encoded.where(F.col(SPLIT) == TRAIN))

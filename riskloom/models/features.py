@@ -1,11 +1,12 @@
 """Choose the columns that a model may see, and turn them into vectors."""
 
+from bisect import bisect_left
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql.types import FractionalType
 
@@ -115,34 +116,33 @@ class FeatureSpace:
         fine = [c for c in self.fills if isinstance(rows.schema[c].dataType, FractionalType)]
         return replace(self, edges=quantile_edges(fill_numbers(rows, self.fills), fine, _TREE_BINS))
 
-    def encoder(self, rows: DataFrame) -> PipelineModel:
+    def encoder(self) -> PipelineModel:
         """Stock Spark ML stages that append the vector, so a saved model needs no custom class.
 
-        The first stage derives plain columns, and the others use nothing but those. Only the
-        schema of ``rows`` matters. Nulls, first levels and unseen levels all take the indexer's
-        extra index, which the one-hot encoder drops.
+        The first stage derives plain columns, and the others use nothing but those. Nulls, first
+        levels and unseen levels set no indicator.
         """
         numbers = {f"_number_{index}": self._number_sql(c) for index, c in enumerate(self.fills)}
-        texts = {
-            f"_text_{index}": f"concat('{column}=', `{column}`)"
-            for index, column in enumerate(self.indicators)
-        }
-        stages = [deriving(numbers | texts)]
-
-        indexes = [f"{name}_index" for name in texts]
-        vectors = [f"{name}_vector" for name in texts]
-        for text, index, names in zip(texts, indexes, self.indicators.values(), strict=True):
-            stages.append(StringIndexerModel.from_labels(list(names), text, index, "keep"))
-        if texts:
-            stages.append(OneHotEncoder(inputCols=indexes, outputCols=vectors))
-        stages.append(VectorAssembler(inputCols=[*numbers, *vectors], outputCol=VECTOR))
-        return Pipeline(stages=stages).fit(rows)
+        assembler = VectorAssembler(inputCols=list(numbers), outputCol=VECTOR)
+        if not self.indicators:
+            return PipelineModel([deriving(numbers), assembler])
+        levels = ", ".join(f"ifnull('{column}=' || `{column}`, '')" for column in self.indicators)
+        vocabulary = self.names[len(numbers) :]
+        return PipelineModel(
+            [
+                deriving(numbers | {"_levels": f"array({levels})"}),
+                CountVectorizerModel.from_vocabulary(vocabulary, "_levels", "_indicators"),
+                assembler.setInputCols([*numbers, "_indicators"]),
+            ]
+        )
 
     def _number_sql(self, column: str) -> str:
-        number = f"double(`{column}`)"
-        filled = f"if(abs({number}) < double('Infinity'), {number}, {self.fills[column]!r}D)"
+        number, fill = f"double(`{column}`)", self.fills[column]
+        is_finite = f"abs({number}) < double('Infinity')"
         if column in self.edges:
-            return f"double({_bin_sql(filled, self.edges[column])})"
+            edges = self.edges[column]
+            return f"if({is_finite}, {_bin_sql(number, edges)}, {bisect_left(edges, fill)})"
+        filled = f"if({is_finite}, {number}, {fill!r}D)"
         center, scale = self.scalings.get(column, (None, None))
         return filled if center is None else f"({filled} - ({center!r}D)) / {scale or 1.0!r}D"
 
@@ -153,6 +153,11 @@ def deriving(expressions: Mapping[str, str]) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *{derived} FROM __THIS__")
 
 
-def _bin_sql(number: str, edges: Sequence[float]) -> str:
-    ascending = ", ".join(f"{edge!r}D" for edge in edges)
-    return f"size(filter(array({ascending}), _edge -> _edge < {number}))" if edges else "0"
+def _bin_sql(number: str, edges: Sequence[float], first_bin: int = 0) -> str:
+    """A binary search for the number of edges below ``number``."""
+    if not edges:
+        return str(first_bin)
+    middle = len(edges) // 2
+    below = _bin_sql(number, edges[:middle], first_bin)
+    above = _bin_sql(number, edges[middle + 1 :], first_bin + middle + 1)
+    return f"if({number} <= {edges[middle]!r}D, {below}, {above})"

@@ -15,7 +15,7 @@ _SMALL_PARTITIONS = 16
 
 
 def in_fixed_order(
-    rows: DataFrame, keys: Sequence[str], size: int, rows_worth_a_task: int = 50_000
+    rows: DataFrame, keys: Sequence[str], size: int, rows_worth_a_task: int = 100_000
 ) -> DataFrame:
     """Partition and sort ``size`` rows by unique ``keys``.
 

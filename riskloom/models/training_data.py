@@ -154,10 +154,9 @@ class TrainingSet:
     @cached_property
     def examples(self) -> Examples:
         """The training side, encoded with its numbers as they are."""
-        return Examples.encode(self.training, self.space.encoder(self.training))
+        return Examples.encode(self.training, self.space.encoder())
 
     @cached_property
     def binned_examples(self) -> Examples:
         """The training side, encoded for trees."""
-        space = self.space.binned(self.training)
-        return Examples.encode(self.training, space.encoder(self.training))
+        return Examples.encode(self.training, self.space.binned(self.training).encoder())

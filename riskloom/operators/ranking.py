@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from riskloom.session import checkpointed
+from riskloom.session import checkpointed, small_table
 
 BLOCK = "_block"
 
@@ -46,12 +46,20 @@ def preceding_totals(
     measures |= {name: (F.max, value) for name, value in (maxima or {}).items()}
     blocks = checkpointed(in_range_blocks(rows, [*group, *order]))
 
+    # Only a block's first group can have rows in earlier blocks: at most one row per block.
     earlier_blocks = rows_before(group, [BLOCK])
     carried = (
         blocks.groupBy(*group, BLOCK)
         .agg(*[total(value).alias(name) for name, (total, value) in measures.items()])
         .withColumns({n: total(n).over(earlier_blocks) for n, (total, _) in measures.items()})
+        .dropna(how="all", subset=list(measures))
     )
+    carries = carried.collect()
+    if carries:
+        per_block = small_table(rows.sparkSession, carries, carried.schema)
+        joined = blocks.join(F.broadcast(per_block), [*group, BLOCK], "left")
+    else:
+        joined = blocks.withColumns(dict.fromkeys(measures, F.lit(None)))
 
     earlier_rows = rows_before([*group, BLOCK], order)
     totals = {}
@@ -61,7 +69,6 @@ def preceding_totals(
             totals[name] = F.coalesce(name, F.lit(0)) + F.coalesce(inside, F.lit(0))
         else:
             totals[name] = F.greatest(name, inside)
-    joined = blocks.join(carried, [*group, BLOCK])
     return joined.withColumns(totals).select(*rows.columns, *measures)
 
 

@@ -17,7 +17,7 @@ T = TypeVar("T")
 
 SEED = 42
 
-_BYTES_PER_SPLIT = 8 * 1024**2
+_BYTES_PER_SPLIT = 2 * 1024**2
 _DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
