@@ -5,6 +5,7 @@ as Gini impurity. Spark's classification trees merge leaves that predict the sam
 discards the differences in probability that rank customers.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -55,7 +56,7 @@ def positive_probability(*models: Model) -> Column:
 
 
 @dataclass(frozen=True)
-class Family:
+class Family(ABC):
     """A kind of classifier, tried on the whole ``grid`` or on ``draws`` random points of it."""
 
     name: str
@@ -81,9 +82,9 @@ class Family:
         """Weights of labels 0 and 1 under which both classes weigh the same, with mean 1."""
         return counts.total / (2 * counts.negatives), counts.total / (2 * counts.positives)
 
+    @abstractmethod
     def estimator(self, settings: Settings, counts: ClassCounts) -> Estimator:
         """The Spark ML estimator for one point of the grid."""
-        raise NotImplementedError
 
     def fit(self, settings: Settings, examples: Examples, **overrides) -> Model:
         """Fit on examples of both classes; ``overrides`` are further Spark ML parameters."""

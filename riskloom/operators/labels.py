@@ -1,8 +1,9 @@
 """Attach customer labels to rows and count them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.windows import whole_summary
 from riskloom.operators.joins import join_lookup
 from riskloom.schemas import CUSTOMER, LABEL
 
@@ -24,5 +25,5 @@ def label_distribution(rows: DataFrame, label: str = LABEL) -> DataFrame:
     return (
         rows.groupBy(label)
         .agg(F.count("*").alias("row_count"))
-        .withColumn("share", labelled / F.sum(labelled).over(Window.partitionBy(F.lit(0))))
+        .withColumn("share", labelled / F.sum(labelled).over(whole_summary()))
     )

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.windows import whole_summary
 from riskloom.operators.cleaning import aggregate_each
 from riskloom.operators.profiling import distinct_counts, pair_correlations
 from riskloom.operators.sketches import ID_LIKE_SHARE
@@ -78,7 +79,7 @@ def label_correlations(
 def strongest_correlations(table: DataFrame, count: int = 15, label: str = LABEL) -> DataFrame:
     """The number columns most correlated with the label, graded by how likely they leak it."""
     strength = F.abs("r")
-    strongest_first = Window.partitionBy(F.lit(0)).orderBy(
+    strongest_first = whole_summary().orderBy(
         F.round(strength, 9).desc(), F.array_position(F.lit(table.columns), F.col("column_name"))
     )
     severity = (

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.bins import edges_below
@@ -12,6 +12,7 @@ from riskloom.functions.cases import first_match
 from riskloom.functions.numbers import sum_or_zero
 from riskloom.functions.risk import credit_score
 from riskloom.functions.times import days_between
+from riskloom.functions.windows import whole_summary
 from riskloom.schemas import CUSTOMER, LABEL, PROBABILITY, TIME, TRANSACTION
 from riskloom.session import checkpointed
 
@@ -142,7 +143,7 @@ def _with_peer_risk(customers: DataFrame) -> DataFrame:
         edges_below(F.col("frequency"), _FREQUENCY_EDGES),
     )
     grouped = customers.withColumn("peers", peers)
-    everyone = Window.partitionBy(F.lit(0))
+    everyone = whole_summary()
     overall = (F.sum("risky").over(everyone) + 0.5) / (F.sum("labelled").over(everyone) + 1)
     shrunk = (F.col("risky") + _PRIOR_CUSTOMERS * overall) / (F.col("labelled") + _PRIOR_CUSTOMERS)
     rates = (

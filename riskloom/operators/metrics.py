@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.bins import probability_band
 from riskloom.functions.numbers import ratio_or_zero, sum_or_zero
 from riskloom.functions.risk import DECISION_THRESHOLD
+from riskloom.functions.windows import rows_before
 from riskloom.operators.joins import join_lookup
 from riskloom.operators.ranking import (
     BLOCK,
@@ -19,7 +20,6 @@ from riskloom.operators.ranking import (
     in_range_blocks,
     latest_per_key,
     preceding_totals,
-    rows_before,
 )
 from riskloom.schemas import LABEL, PROBABILITY
 from riskloom.session import checkpointed

@@ -7,12 +7,13 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from riskloom.functions.cases import any_of, per_column
 from riskloom.functions.numbers import double, pearson, ratio_or_zero, sum_or_zero
+from riskloom.functions.windows import whole_summary
 from riskloom.operators.cleaning import aggregate_each, stack_columns
 from riskloom.operators.encoding import count_levels, top_levels
 from riskloom.operators.quantiles import Quartiles
@@ -23,8 +24,12 @@ _NUMBER_STATISTICS = ("mean", "std", "min", "q25", "median", "q75", "max")
 
 
 def preview(frame: DataFrame, order: Sequence[str], rows: int = 5) -> DataFrame:
-    """The first rows by ``order``; a distributed table has no first rows of its own."""
-    return frame.orderBy(*[F.asc_nulls_last(name) for name in order]).limit(rows)
+    """The first rows by those ``order`` columns that the table has, or by its first column.
+
+    A distributed table has no first rows of its own.
+    """
+    keys = [name for name in order if name in frame.columns] or frame.columns[:1]
+    return frame.orderBy(*map(F.asc_nulls_last, keys)).limit(rows)
 
 
 def table_shape(frame: DataFrame) -> DataFrame:
@@ -45,7 +50,7 @@ def missing_values(frame: DataFrame) -> DataFrame:
         }
         for index, name in enumerate(frame.columns)
     ]
-    worst_first = Window.partitionBy(F.lit(0)).orderBy(F.desc("missing_count"), "position")
+    worst_first = whole_summary().orderBy(F.desc("missing_count"), "position")
     gaps = aggregate_each(frame, entries).where(F.col("missing_count") > 0)
     return gaps.withColumn("position", F.row_number().over(worst_first))
 

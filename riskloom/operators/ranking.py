@@ -6,13 +6,15 @@ windows run inside each block, and only one summary row per block is ordered acr
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.windows import rows_before
 from riskloom.session import checkpointed, small_table
 
 BLOCK = "_block"
 
+_FEW_COPIES = 8
 _COPIES_PER_TASK = 100_000
 
 
@@ -24,12 +26,6 @@ def in_range_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame
     return rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id())
 
 
-def rows_before(partition: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
-    """The window frame of all earlier rows, without the current one."""
-    ordered = Window.partitionBy(*partition or [F.lit(0)]).orderBy(*order)
-    return ordered.rowsBetween(Window.unboundedPreceding, -1)
-
-
 def preceding_totals(
     rows: DataFrame,
     group: Sequence[str],
@@ -111,16 +107,16 @@ def copies_of(rows: DataFrame) -> Column:
 def number_copies(rows: DataFrame, per_task: int = _COPIES_PER_TASK) -> DataFrame:
     """Tell identical rows apart by a ``copy_no`` from 0, whatever order they are stored in.
 
-    Copies are counted and then written out again. Those beyond the first ``per_task`` of a row
-    are handed to other tasks in runs of that length.
+    Copies are counted and then written out again. A row that has more than a few is first dealt
+    out over the cluster, in runs of at most ``per_task``.
     """
     counted = checkpointed(count_copies(rows))
-    last = F.col("copies") - 1
-    later_runs = (
-        counted.where(F.col("copies") > per_task)
-        .withColumn("_start", F.explode(F.sequence(F.lit(per_task), last, F.lit(per_task))))
+    last, has_many = F.col("copies") - 1, F.col("copies") > _FEW_COPIES
+    dealt_out = (
+        counted.where(has_many)
+        .withColumn("_start", F.explode(F.sequence(F.lit(0), last, F.lit(per_task))))
         .repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns, "_start")
     )
-    runs = counted.withColumn("_start", F.lit(0).cast("long")).unionByName(later_runs)
+    runs = counted.where(~has_many).withColumn("_start", F.lit(0)).unionByName(dealt_out)
     run = F.sequence("_start", F.least(F.col("_start") + per_task - 1, last))
     return runs.select(*rows.columns, F.explode(run).alias("copy_no"))

@@ -71,7 +71,7 @@ def monthly_rfm(transactions: DataFrame) -> DataFrame:
     rows = dated_customer_rows(transactions).withColumn(
         "first_snapshot", F.add_months(month_start(F.col(TIME)), 1)
     )
-    snapshots = sorted(row[0] for row in rows.select("first_snapshot").distinct().collect())
+    snapshots = rows.select("first_snapshot").distinct().agg(F.collect_list("first_snapshot"))
 
     by_month = Window.partitionBy(CUSTOMER).orderBy("first_snapshot")
     running = (
@@ -86,13 +86,14 @@ def monthly_rfm(transactions: DataFrame) -> DataFrame:
         )
     )
     in_force = F.filter(
-        F.lit(snapshots).cast("array<date>"),
+        "snapshots",
         lambda day: (day >= F.col("first_snapshot"))
         & (F.col("replaced").isNull() | (day < F.col("replaced"))),
     )
     midnight = F.col("snapshot_date").cast("timestamp_ntz")
     return (
-        running.withColumn("snapshot_date", F.explode(in_force))
+        running.withColumn("snapshots", snapshots.scalar())
+        .withColumn("snapshot_date", F.explode(in_force))
         .withColumn("recency", days_between(F.col("last_time"), midnight))
         .select("snapshot_date", CUSTOMER, *MEASURES)
     )

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.windows import whole_summary
 from riskloom.operators.rfm import MEASURES, rfm_as_known_at
 from riskloom.schemas import CUSTOMER, LABEL, TABLES
 from riskloom.session import collect_bounded, small_table
@@ -84,7 +85,7 @@ def segment_profile(assigned: DataFrame, *also: Column) -> DataFrame:
     the segment that has the most. A segment whose risk is undefined is never chosen. ``also``
     adds further aggregates.
     """
-    segments = Window.partitionBy(F.lit(0))
+    segments = whole_summary()
     recency, frequency, monetary = (
         F.try_divide(f"mean_{name}", F.max(f"mean_{name}").over(segments)) for name in MEASURES
     )

@@ -10,12 +10,13 @@ from fractions import Fraction
 from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.bins import edges_below
 from riskloom.functions.cases import translate
 from riskloom.functions.numbers import finite
+from riskloom.functions.windows import whole_summary
 from riskloom.operators.encoding import look_up_levels
 from riskloom.operators.quantiles import quantile_edges
 from riskloom.operators.ranking import preceding_totals
@@ -96,7 +97,7 @@ def information_values(bins: DataFrame) -> DataFrame:
     """Rank the features by how far apart their bins set the two classes."""
     totals = _Totals.of(bins)
     event_share, non_event_share = totals.shares()
-    strongest_first = Window.partitionBy(F.lit(0)).orderBy(
+    strongest_first = whole_summary().orderBy(
         F.round("information_value", 9).desc_nulls_last(), "feature"
     )
     return (

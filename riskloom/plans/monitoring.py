@@ -1,10 +1,11 @@
 """Jobs that judge served scores against the labels, and watch scores and features drift."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.risk import is_probability
 from riskloom.functions.times import month_start
+from riskloom.functions.windows import whole_summary
 from riskloom.operators import metrics
 from riskloom.operators.drift import feature_drift, score_drift
 from riskloom.operators.labels import labelled_rows
@@ -22,7 +23,7 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_auc_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's exact ROC-AUC, marking the best; the first name wins a tie."""
-    best_first = Window.partitionBy(F.lit(0)).orderBy(F.desc("roc_auc"), *_MODEL)
+    best_first = whole_summary().orderBy(F.desc("roc_auc"), *_MODEL)
     aucs = metrics.roc_auc(_judged_scores(spark, data_dir), _MODEL).drop("accuracy")
     return aucs.withColumn("is_best", F.row_number().over(best_first) == 1)
 

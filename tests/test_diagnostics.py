@@ -45,7 +45,8 @@ def test_inspection_shows_what_a_separator_holds_per_class(spark, awkward_dir, o
 
 
 def test_a_table_without_label_can_still_be_inspected(spark, bare_dir, out, caplog):
-    assert diagnostics.inspect_table(read_transactions(spark, bare_dir), out).count() == 16
+    table = read_transactions(spark, bare_dir).select("customer_id", "amount")
+    assert diagnostics.inspect_table(table, out).count() == 2
     assert "no label column" in caplog.text
 
 
