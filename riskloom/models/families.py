@@ -138,6 +138,17 @@ class DecisionTree(Family):
             seed=self.seed,
         )
 
+    def nest_of(self, settings: Settings, counts: ClassCounts) -> Hashable:
+        return settings["min_samples_leaf"]
+
+    def try_out(
+        self, nest: Sequence[Settings], examples: Examples, held_out: DataFrame
+    ) -> DataFrame:
+        """Fit only the deepest tree: each shallower one is its top."""
+        deepest = export_trees(held_out.sparkSession, self.fit(max(nest, key=tree_depth), examples))
+        cuts = [(1, tree_depth(settings)) for settings in nest]
+        return held_out.withColumn(PROBABILITIES, votes_at_cuts(deepest, cuts))
+
 
 @dataclass(frozen=True)
 class RandomForest(Family):

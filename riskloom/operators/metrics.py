@@ -107,9 +107,10 @@ def bounded_roc_auc(scores: DataFrame, by: Sequence[str], max_width: float = 0.0
     )
     is_tight = F.col("auc_high") - F.col("auc_low") < max_width
     crowded = estimates.where(~is_tight).select(*by)
-    if crowded.isEmpty():
+    size = crowded.agg(F.sum(F.octet_length(F.to_json(F.struct(*by))))).first()[0]
+    if size is None:
         return estimates
-    exact = roc_auc(join_lookup(scores, crowded, by, "inner"), by).select(
+    exact = roc_auc(join_lookup(scores, crowded, by, "inner", lookup_bytes=size), by).select(
         *by, "positives", "negatives", *[F.col("roc_auc").alias(name) for name in bounds]
     )
     return estimates.where(is_tight).unionByName(exact)

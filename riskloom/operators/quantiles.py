@@ -9,12 +9,11 @@ and all columns and ranks share the same two or three scans.
 A row stands for ``copies`` rows where that column exists.
 """
 
-import os
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from fractions import Fraction
-from itertools import accumulate
+from itertools import accumulate, count
 from math import ceil, floor
 from typing import Any, NamedTuple
 
@@ -22,10 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from riskloom.functions.cases import first_match
 from riskloom.functions.numbers import is_finite
 from riskloom.operators.cleaning import stack_columns
 from riskloom.operators.ranking import copies_of
+from riskloom.session import small_table
 
 _BUCKETS_PER_DOUBLING = 32
 _LEAST_EXPONENT = -1075
@@ -75,12 +74,7 @@ def select_ranks(
     receives the size of every non-empty series and returns the zero-based ranks wanted of each.
     """
     values = values.toDF("series", "value", *values.columns[2:])
-    value = F.col("value")
-    is_digest = isinstance(values.schema["value"].dataType, StringType)
-    first = F.substring(value, 1, _DIGITS_PER_SCAN) if is_digest else _magnitude(value)
-    subdivide = _next_digits if is_digest else _equal_parts
-
-    buckets = _count_buckets(values, first)
+    buckets = _count_buckets(values, _first_bucket(values, "value"))
     sizes = {series: sum(bucket.rows for bucket in found) for series, found in buckets.items()}
     result = {series: Ranked(size, {}) for series, size in sizes.items()}
     # Each open search holds the bucket that its rank lies in, and its offset within that bucket.
@@ -89,26 +83,19 @@ def select_ranks(
         for series, ranks in choose(sizes).items()
         for rank in ranks
     }
-    while True:
+    for scan in count(2):
         for (series, rank), (bucket, offset) in list(searches.items()):
             if offset in (0, bucket.rows - 1) or bucket.least == bucket.greatest:
                 result[series].at[rank] = bucket.greatest if offset else bucket.least
                 del searches[series, rank]
         if not searches:
-            return result
-
-        wanted = dict.fromkeys((series, bucket) for (series, _), (bucket, _) in searches.items())
-        part = first_match(
-            (
-                (F.col("series") == series) & value.between(bucket.least, bucket.greatest),
-                subdivide(value, bucket) * len(wanted) + number,
-            )
-            for number, (series, bucket) in enumerate(wanted)
-        )
-        buckets = _count_buckets(values, part)
+            break
+        wanted = {(series, b.least, b.greatest) for (series, _), (b, _) in searches.items()}
+        buckets = _subdivide(values, wanted, scan)
         for (series, rank), (bucket, offset) in searches.items():
             parts = [b for b in buckets[series] if bucket.least <= b.least <= bucket.greatest]
             searches[series, rank] = _locate(parts, offset)
+    return result
 
 
 def exact_quantiles(
@@ -171,16 +158,42 @@ def _rank_columns(
     return {column: found[column] for column in columns if column in found}
 
 
-def _count_buckets(values: DataFrame, bucket: Column) -> dict[Any, list[_Bucket]]:
-    counted = (
-        values.withColumn("bucket", bucket)
-        .where(F.col("bucket").isNotNull())
-        .groupBy("series", "bucket")
-        .agg(F.min("value"), F.max("value"), F.sum(copies_of(values)))
+def _has_digests(values: DataFrame) -> bool:
+    return isinstance(values.schema["value"].dataType, StringType)
+
+
+def _first_bucket(values: DataFrame, column: str) -> Column:
+    value = F.col(column)
+    return F.substring(value, 1, _DIGITS_PER_SCAN) if _has_digests(values) else _magnitude(value)
+
+
+def _subdivide(
+    values: DataFrame, wanted: Iterable[tuple[Any, Any, Any]], scan: int
+) -> dict[Any, list[_Bucket]]:
+    """Count finer buckets within the wanted ones, of which there is at most one per rank."""
+    value, least, greatest = map(F.col, ("value", "least", "greatest"))
+    schema = values.select("series", value.alias("least"), value.alias("greatest")).schema
+    ranges = small_table(values.sparkSession, wanted, schema).withColumn(
+        "first_bucket", _first_bucket(values, "least")
+    )
+    inside = (
+        values.withColumn("first_bucket", _first_bucket(values, "value"))
+        .join(F.broadcast(ranges), ["series", "first_bucket"])
+        .where(value.between(least, greatest))
+    )
+    if _has_digests(values):
+        return _count_buckets(inside, F.substring(value, 1, scan * _DIGITS_PER_SCAN))
+    part = F.floor((value - least) / (greatest - least) * _SUBDIVISIONS)
+    return _count_buckets(inside, least, part)
+
+
+def _count_buckets(values: DataFrame, *bucket: Column) -> dict[Any, list[_Bucket]]:
+    counted = values.groupBy("series", *bucket).agg(
+        F.min("value"), F.max("value"), F.sum(copies_of(values))
     )
     buckets = defaultdict(list)
-    for series, _, *summary in counted.collect():
-        buckets[series].append(_Bucket(*summary))
+    for series, *_, least, greatest, rows in counted.collect():
+        buckets[series].append(_Bucket(least, greatest, rows))
     return {series: sorted(found) for series, found in buckets.items()}
 
 
@@ -194,12 +207,3 @@ def _magnitude(number: Column) -> Column:
     """Logarithmic buckets, which suit heavy tails and need no prior scan for the range."""
     step = F.floor((F.log2(F.abs(number)) - _LEAST_EXPONENT) * _BUCKETS_PER_DOUBLING)
     return F.when(number > 0, step).when(number < 0, -step).otherwise(0)
-
-
-def _equal_parts(number: Column, bucket: _Bucket) -> Column:
-    return F.floor((number - bucket.least) / (bucket.greatest - bucket.least) * _SUBDIVISIONS)
-
-
-def _next_digits(digest: Column, bucket: _Bucket) -> Column:
-    shared = len(os.path.commonprefix([bucket.least, bucket.greatest]))
-    return F.conv(F.substring(digest, shared + 1, _DIGITS_PER_SCAN), 16, 10).cast("long")

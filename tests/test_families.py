@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.models.ensembles import export_trees, votes_at_cuts
 from riskloom.models.families import (
     BOOSTED_TREES,
+    DECISION_TREE,
     PROBABILITIES,
     RANDOM_FOREST,
     positive_probability,
@@ -78,17 +78,15 @@ def test_the_first_boosted_trees_are_the_shorter_ensemble(data):
     assert_columns_agree(scored, F.col(PROBABILITIES)[1], positive_probability(alone))
 
 
-def test_the_top_of_a_deep_tree_is_the_shallow_tree(spark, data):
+@pytest.mark.parametrize("family", [DECISION_TREE, RANDOM_FOREST], ids=lambda family: family.name)
+def test_the_top_of_a_deep_tree_is_the_shallow_tree(family, data):
     examples = data.binned_examples
-    deep, shallow = (
-        RANDOM_FOREST.fit({"n_estimators": 4, "max_depth": depth, "min_samples_leaf": 1}, examples)
-        for depth in (9, 3)
-    )
-    trees = export_trees(spark, deep)
-    votes = votes_at_cuts(trees, [(4, 9), (4, 3)])
-    for cut, model in enumerate((deep, shallow)):
-        scored = model.transform(examples.rows)
-        assert_columns_agree(scored, votes[cut] / 4, positive_probability(model))
+    nest = [{"n_estimators": 4, "max_depth": depth, "min_samples_leaf": 1} for depth in (9, 3)]
+    shared = family.try_out(nest, examples, examples.rows)
+    for number, settings in enumerate(nest):
+        alone = family.fit(settings, examples)
+        scored = alone.transform(shared)
+        assert_columns_agree(scored, F.col(PROBABILITIES)[number], positive_probability(alone))
 
 
 def test_the_refitted_forest_is_the_one_that_was_tried(data):
