@@ -21,7 +21,7 @@ from riskloom.operators.splits import (
     holdout_side,
 )
 from riskloom.schemas import CUSTOMER, LABEL, TRANSACTION
-from riskloom.session import SEED, cached, checkpointed, run_together
+from riskloom.session import SEED, cached, checkpointed, run_together, staged
 
 FOLD = "fold"
 
@@ -146,7 +146,7 @@ class TrainingSet:
                 [
                     lambda: FeatureSpace.fit(fit_rows, features),
                     lambda: balanced_fold(customers.where(F.col(SPLIT) == TRAIN), seed=seed),
-                    lambda: checkpointed(count_copies(rows).withColumn(SPLIT, side)),
+                    lambda: staged(count_copies(rows).withColumn(SPLIT, side)),
                 ],
             )
         return cls(distinct, distinct.where(F.col(SPLIT) == TRAIN).withColumn(FOLD, fold), space)

@@ -11,7 +11,7 @@ A row stands for ``copies`` rows where that column exists.
 
 from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate, count
 from math import ceil, floor
@@ -168,7 +168,7 @@ def _first_bucket(values: DataFrame, column: str) -> Column:
 
 
 def _subdivide(
-    values: DataFrame, wanted: Iterable[tuple[Any, Any, Any]], scan: int
+    values: DataFrame, wanted: Collection[tuple[Any, Any, Any]], scan: int
 ) -> dict[Any, list[_Bucket]]:
     """Count finer buckets within the wanted ones, of which there is at most one per rank."""
     value, least, greatest = map(F.col, ("value", "least", "greatest"))
@@ -177,7 +177,8 @@ def _subdivide(
         "first_bucket", _first_bucket(values, "least")
     )
     inside = (
-        values.withColumn("first_bucket", _first_bucket(values, "value"))
+        values.where(F.col("series").isin(list({series for series, _, _ in wanted})))
+        .withColumn("first_bucket", _first_bucket(values, "value"))
         .join(F.broadcast(ranges), ["series", "first_bucket"])
         .where(value.between(least, greatest))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.windows import rows_before
-from riskloom.session import checkpointed, small_table
+from riskloom.session import small_table, staged
 
 BLOCK = "_block"
 
@@ -21,7 +21,7 @@ _COPIES_PER_TASK = 100_000
 def in_range_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Cut rows into evenly sized blocks whose numbers rise with ``order``.
 
-    The cuts are sampled anew in each execution, so checkpoint the result before using it twice.
+    The cuts are sampled anew in each execution, so stage the result before using it twice.
     """
     return rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id())
 
@@ -40,7 +40,7 @@ def preceding_totals(
     """
     measures = {name: (F.sum, value) for name, value in sums.items()}
     measures |= {name: (F.max, value) for name, value in (maxima or {}).items()}
-    blocks = checkpointed(in_range_blocks(rows, [*group, *order]))
+    blocks = staged(in_range_blocks(rows, [*group, *order]))
 
     # Only a block's first group can have rows in earlier blocks: at most one row per block.
     earlier_blocks = rows_before(group, [BLOCK])
@@ -110,7 +110,7 @@ def number_copies(rows: DataFrame, per_task: int = _COPIES_PER_TASK) -> DataFram
     Copies are counted and then written out again. A row that has more than a few is first dealt
     out over the cluster, in runs of at most ``per_task``.
     """
-    counted = checkpointed(count_copies(rows))
+    counted = staged(count_copies(rows))
     last, has_many = F.col("copies") - 1, F.col("copies") > _FEW_COPIES
     dealt_out = (
         counted.where(has_many)

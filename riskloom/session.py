@@ -78,11 +78,21 @@ def fresh_folder(spark: SparkSession) -> str:
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into shared storage, where it survives the loss of executors."""
+    """Compute ``frame`` once into shared storage, where it survives the loss of executors.
+
+    Partitions and row order stay as they are, which seeded learners depend on.
+    """
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
+def staged(frame: DataFrame) -> DataFrame:
+    """Like ``checkpointed`` but as Parquet, so that a large table is compressed and prunable."""
+    folder = fresh_folder(frame.sparkSession)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache ``frame`` for the length of a block, leaving a caller's own cache in place."""
