@@ -16,13 +16,17 @@ from typing import ClassVar
 import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import sigmoid
 from riskloom.models.ensembles import export_trees, votes_at_cuts
+from riskloom.models.features import VECTOR
 from riskloom.models.training_data import ClassCounts, Examples
 from riskloom.session import SEED, run_together
 
@@ -33,6 +37,7 @@ PROBABILITIES = "probabilities"
 
 _DEEPEST_TREE = 30
 _FLOATING_POINT_NOISE = 1e-12
+_NEGLIGIBLE_LOG_ODDS = 1e-4
 _TREES_PER_GROVE = 50
 _GROVES_AT_ONCE = 2
 
@@ -86,11 +91,15 @@ class Family(ABC):
     def estimator(self, settings: Settings, counts: ClassCounts) -> Estimator:
         """The Spark ML estimator for one point of the grid."""
 
+    def training_rows(self, settings: Settings, examples: Examples) -> DataFrame:
+        """The weighted rows that the estimator is fitted on."""
+        return examples.weighted(*self.class_weights(examples.counts))
+
     def fit(self, settings: Settings, examples: Examples, **overrides) -> Model:
         """Fit on examples of both classes; ``overrides`` are further Spark ML parameters."""
         estimator = self.estimator(settings, examples.counts)
         estimator.setParams(weightCol="weight", **overrides)
-        return estimator.fit(examples.weighted(*self.class_weights(examples.counts)))
+        return estimator.fit(self.training_rows(settings, examples))
 
     def fit_stages(self, settings: Settings, examples: Examples) -> list[Model]:
         """The pipeline stages that make up the model to keep."""
@@ -126,6 +135,22 @@ class Logistic(Family):
             tol=1e-5,
         )
 
+    def training_rows(self, settings: Settings, examples: Examples) -> DataFrame:
+        """Blank out features that vary too little to move the log-odds against the penalty.
+
+        Spark rescales every feature to unit variance. For these that makes the penalty so steep
+        that the line search fails, and Spark then returns an unfitted model without an error.
+        """
+        rows = super().training_rows(settings, examples)
+        summary = rows.agg(Summarizer.variance(F.col(VECTOR), F.col("weight")))
+        variance = summary.first()[0].toArray()
+        matters = settings["C"] * examples.counts.total * variance > _NEGLIGIBLE_LOG_ODDS
+        if not variance[~matters].any():
+            return rows
+        mask = Vectors.dense(matters)
+        blank = ElementwiseProduct(scalingVec=mask, inputCol="_all_features", outputCol=VECTOR)
+        return blank.transform(rows.withColumnRenamed(VECTOR, "_all_features"))
+
 
 class DecisionTree(Family):
     """A single tree, which can be read as a list of rules."""
