@@ -5,11 +5,27 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.corpus import DOC_ID, TEXT, in_fold, read_corpus_table, read_documents
 from riskloom.llm.decontamination import contamination_report
+from riskloom.llm.language_model import LanguageModel
+from riskloom.llm.licenses import scan_licenses
 from riskloom.llm.mixing import Recipe, mix_report
 from riskloom.llm.pii import find_personal_data
 from riskloom.llm.pii_formats import FORMATS
+from riskloom.llm.quality_rules import judge_quality
 from riskloom.llm.simhash import MAX_DISTANCE, SHINGLE_WORDS, near_duplicate_groups
+from riskloom.llm.site_quality import classify_quality
 from riskloom.llm.toxicity import THRESHOLD, train_toxicity_model
+from riskloom.llm.url_filter import ALLOW, BLOCK, RULES_SCHEMA, judge_urls
+from riskloom.llm.urls import host_of, section_of
+from riskloom.session import small_table
+
+# The verdict, host and path of each site rule.
+SITE_RULES = (
+    (ALLOW, "com", "/"),
+    (BLOCK, "example.com", "/en/"),
+    (ALLOW, "www.example.com", "/en/"),
+    (BLOCK, "net", "/es/"),
+    (BLOCK, "net", "/fr/"),
+)
 
 # The sources weigh 5, 2, 1, 5, 2, 1 and so on, and the mix is as large as the corpus.
 STANDARD_MIX = Recipe(weights=(5, 2, 1))
@@ -26,6 +42,13 @@ def group_near_duplicates(
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def filter_page_urls(spark: SparkSession, data_dir: str, blocklist: str | None = None) -> DataFrame:
+    """Judge every page's URL by the site rules, and by ``blocklist``: text files of URLs."""
+    listed = spark.read.text(blocklist).toDF("url") if blocklist else None
+    rules = small_table(spark, SITE_RULES, RULES_SCHEMA)
+    return judge_urls(read_corpus_table(spark, data_dir, "pages"), rules, listed)
+
+
 def score_toxicity(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
     """Score every document for toxicity, holding a third of the labels out for evaluation."""
     docs = read_documents(spark, data_dir)
@@ -35,6 +58,35 @@ def score_toxicity(spark: SparkSession, data_dir: str, threshold: float = THRESH
     ).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every document, and keep those that pass the base rules and the boosted trees."""
+    judged = judge_quality(read_documents(spark, data_dir), _training_labels(spark, data_dir))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select(DOC_ID, *counts, "base_failed", "kept", "quality_score")
+
+
+def report_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every document with the licenses that it names or whose notices it holds.
+
+    The base columns cover the names alone. ``score`` is 1 for a name, else the best containment.
+    """
+
+    def listing(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    names = F.size("phrases").cast("long")
+    return scan_licenses(read_documents(spark, data_dir)).select(
+        DOC_ID,
+        "n_words",
+        names.alias("n_base"),
+        F.array_min("phrases.start").cast("long").alias("first_word"),
+        F.array_max("phrases.start").cast("long").alias("last_word"),
+        listing(F.col("phrases.label")).alias("base_labels"),
+        listing(F.concat("phrases.label", "notices.label")).alias("labels"),
+        F.greatest((names > 0).cast("double"), F.array_max("notices.containment")).alias("score"),
+    )
+
+
 def report_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's well-formed personal data, and list all spans as ``kind:start:end``.
 
@@ -67,6 +119,34 @@ def report_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return contamination_report(read_documents(spark, data_dir), benchmark)
 
 
+def score_with_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit an n-gram model on nine tenths of the documents, and score them all with it."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(0, 10)
+    model = LanguageModel.fit(docs.where(~held_out))
+    return model.score(docs).select(
+        DOC_ID,
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def classify_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by its text and by the record of its site.
+
+    The site is the host and first folder of a ``url``; without that column, source and language.
+    """
+    docs = read_documents(spark, data_dir)
+    if "url" in docs.columns:
+        site = host_of(F.col("url")), section_of(F.col("url"))
+    else:
+        site = F.col("source"), F.col("lang")
+    return classify_quality(docs, _training_labels(spark, data_dir), *site)
+
+
 def _label_held_out() -> Column:
     return in_fold(1, 3)
 
