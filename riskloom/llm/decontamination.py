@@ -46,13 +46,15 @@ class OverlapRule:
 
     Consistent windows of ``window_tokens`` must cover ``min_covered_tokens`` of the item, or all of
     a shorter one. An item under ``min_item_tokens`` is an everyday phrase and matches nothing.
+    Among an alignment's pairs of slot values, at most ``max_conflict_share`` may give a value a
+    second partner, which allows for numbers that are equal by chance.
     ``max_broadcast_windows`` bounds each broadcast; a larger benchmark takes more scans.
     """
 
     window_tokens: int = 8
     min_covered_tokens: int = 13
     min_item_tokens: int = 4
-    min_consistency: float = 0.75
+    max_conflict_share: float = 0.2
     max_broadcast_windows: int = 4_000_000
 
 
@@ -84,7 +86,8 @@ def find_overlaps(
     )
 
     asked, found = (F.size(F.array_distinct(f"slots.{side}")) for side in ("asked", "found"))
-    is_consistent = F.least(asked, found) >= rule.min_consistency * F.size("slots")
+    conflicts = 2 * F.size("slots") - asked - found
+    is_consistent = conflicts <= rule.max_conflict_share * F.size("slots")
     changed = F.size(F.filter("slots", lambda slot: slot["asked"] != slot["found"]))
     return (
         alignments.where(is_consistent)
