@@ -105,7 +105,9 @@ def ngram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return np.stack(keys), offsets
 
 
-def build_shards(docs: DataFrame, text_bytes: int, settings: FilterSettings) -> tuple[DataFrame, int]:
+def build_shards(
+    docs: DataFrame, text_bytes: int, settings: FilterSettings
+) -> tuple[DataFrame, int]:
     """Count all n-grams of about ``text_bytes`` of text; the table of shards and their number.
 
     Tasks add up their own counts first and send each shard one packed row, so a frequent n-gram

@@ -207,7 +207,7 @@ def _read(text: Column, mark_names: bool) -> Column:
 
 
 def _windows(read: DataFrame, *kept: str) -> DataFrame:
-    """Every run of ``width`` tokens, with its ``start`` from 0 and its template's hash ``shape``."""
+    """Every run of ``width`` tokens, with its ``start`` from 0 and hashed template ``shape``."""
     last = F.size("template") - F.col("width")
     start = F.explode(F.when(last >= 0, F.sequence(F.lit(0), last)))
     cut = [F.slice(name, F.col("start") + 1, "width").alias(name) for name in ("words", "template")]

@@ -111,7 +111,8 @@ class LanguageModel:
         if self.size_bytes > max_broadcast_bytes:
             return self._score_at_shards(docs)
         scorer = self.scorer
-        shared = docs.sparkSession.sparkContext.broadcast(tuple(load_filter(self.table, self.shards)))
+        context = docs.sparkSession.sparkContext
+        shared = context.broadcast(tuple(load_filter(self.table, self.shards)))
 
         def kernel(texts: pa.Array) -> pa.Array:
             counts = CountFilter(*shared.value)
@@ -121,7 +122,7 @@ class LanguageModel:
         return docs.select(DOC_ID, scores.alias("scores")).select(DOC_ID, "scores.*")
 
     def _score_at_shards(self, docs: DataFrame) -> DataFrame:
-        """Let bundles of documents send their distinct keys to the shards, and await the answers."""
+        """Let bundles of documents send their distinct keys to the shards for answers."""
         scorer, shards = self.scorer, self.shards
         bundles = max(ceil(_measure(docs)[1] / SLICE_BYTES), 1)
         bundle = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(bundles))

@@ -102,7 +102,8 @@ class _Grower:
         sides = members[goes_left], members[~goes_left]
         threshold = (self.rows[sides[0], feature].max() + self.rows[sides[1], feature].min()) / 2
         direction = self.directions[feature]
-        limits = [(bounds[0], middle), (middle, bounds[1])][::direction] if direction else [bounds] * 2
+        lower, upper = (bounds[0], middle), (middle, bounds[1])
+        limits = {1: (lower, upper), -1: (upper, lower), 0: (bounds, bounds)}[direction]
         left, right = (
             self.grow(side, moments, depth - 1, limit)
             for side, limit in zip(sides, limits, strict=True)
@@ -116,7 +117,8 @@ class _Grower:
         """The feature and bin that gain most, and the value between the two sides."""
         features, bins = self.bins.shape[1], self.boosting.bins
         cells = (self.bins[members] + bins * np.arange(features)).ravel()
-        sums = [np.bincount(cells, m.repeat(features), features * bins) for m in moments[:, members]]
+        summands = moments[:, members].repeat(features, axis=1)
+        sums = [np.bincount(cells, values, features * bins) for values in summands]
         left = np.reshape(sums, (3, features, bins)).cumsum(axis=2)
         right = left[:, :, -1:] - left
         (left_value, left_gain), (right_value, right_gain) = (

@@ -69,7 +69,7 @@ def for_each_match(text: Column, pattern: str, describe: Callable[..., Column])
         strides = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
         return F.transform(
             running_sums(strides),
-            lambda end, at: describe(end - F.length(values[at]), values[at], gaps[at], gaps[at + 1]),
+            lambda end, n: describe(end - F.length(values[n]), values[n], gaps[n], gaps[n + 1]),
         )
 
     return let(
@@ -83,7 +83,8 @@ def for_each_match(text: Column, pattern: str, describe: Callable[..., Column])
 
 def span(start: Column, value: Column, kind: Column) -> Column:
     """The place of a ``value`` of some ``kind``."""
-    return F.struct(start.alias("start"), (start + F.length(value)).alias("end"), kind.alias("kind"))
+    end = start + F.length(value)
+    return F.struct(start.alias("start"), end.alias("end"), kind.alias("kind"))
 
 
 def well_formed_spans(text: Column) -> Column:

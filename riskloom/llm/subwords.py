@@ -34,7 +34,7 @@ class Spelling(NamedTuple):
 
     @classmethod
     def look_up(cls, words: list[bytes], vocabulary: np.ndarray) -> "Spelling":
-        """Number each word's features by their place in ``vocabulary``, leaving unknown ones out."""
+        """Number each word's features by their place in ``vocabulary``; unknown ones go."""
         owners, keys = hashed_features(words)
         places = pc.index_in(keys, pa.array(vocabulary)).fill_null(-1).to_numpy()
         return cls.group(owners[places >= 0], places[places >= 0], len(words))

@@ -52,7 +52,9 @@ def judge_urls(
     possible = F.array_compact(F.zip_with("entries", "passes", lambda e, ok: F.when(ok, e)))
     probed = staged(
         asked.withColumn("passes", passes).select(
-            *parsed.columns, possible.alias("possible"), F.monotonically_increasing_id().alias("row")
+            *parsed.columns,
+            possible.alias("possible"),
+            F.monotonically_increasing_id().alias("row"),
         )
     )
 
@@ -104,7 +106,8 @@ def _entries(rules: DataFrame, blocklist: DataFrame | None) -> DataFrame:
 
 def _entries_to_ask_for(entries: DataFrame) -> Column:
     """The page's own entry, and one for each number of host labels and path length in a rule."""
-    labels, lengths = entries.agg(F.collect_set("shape.labels"), F.collect_set("shape.length")).first()
+    shapes = entries.agg(F.collect_set("shape.labels"), F.collect_set("shape.length"))
+    labels, lengths = shapes.first()
     hosts = F.array(*[F.substring_index("host", ".", -count) for count in labels])
     paths = F.transform(F.lit(lengths).cast("array<int>"), lambda length: F.left("path", length))
     rules = F.transform(

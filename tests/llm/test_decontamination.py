@@ -16,7 +16,8 @@ WORDING = (
 )
 QUESTION = WORDING.format("Alice", "Bob", "Bob", "Alice", 3, 20, "miles", "minutes")
 SUM = "12 + 30 + 7 + 9 + 41 + 5 + 16 + 2 = 122"
-ITEMS = [(1, QUESTION), (1, QUESTION), (4, QUESTION), (2, SUM), (None, "name the largest gas giant")]
+ITEMS = [(1, QUESTION), (1, QUESTION), (4, QUESTION), (2, SUM)]
+ITEMS += [(None, "name the largest gas giant")]
 ITEMS += [(5, "to the market"), (6, None), (7, "")]
 
 CONTAMINATED = {

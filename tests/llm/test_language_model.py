@@ -16,7 +16,8 @@ from riskloom.llm.words import scramble
 from tests.llm.made_up import AWKWARD, ascii_lower, corpus, ordered, pairs, prose, words_of
 
 SAYING = "the quick brown fox jumps over the lazy dog"
-TRAINING = [(n, f"{prose(n, 30)} {SAYING.upper() if n % 2 else SAYING}") for n in range(100)] + AWKWARD
+TRAINING = [(n, f"{prose(n, 30)} {SAYING.upper() if n % 2 else SAYING}") for n in range(100)]
+TRAINING += AWKWARD
 UNSEEN = [(200, SAYING), (201, " ".join(sorted(SAYING.split()))), (202, "never seen ÀB àb")]
 
 

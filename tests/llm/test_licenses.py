@@ -33,7 +33,8 @@ def scan(text, threshold):
             if containment >= threshold:
                 notices.add((start, label, containment))
     named = [(label, phrase.split()) for label, phrase in PHRASES]
-    phrases = [(at, n) for at in range(len(words)) for n, p in named if words[at : at + len(p)] == p]
+    starts = range(len(words))
+    phrases = [(at, n) for at in starts for n, p in named if words[at : at + len(p)] == p]
     return len(words), phrases, sorted(notices)
 
 

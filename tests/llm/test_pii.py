@@ -13,7 +13,8 @@ from riskloom.session import small_table
 from tests.llm.made_up import AWKWARD, corpus, ordered, pairs
 
 PIECES = [
-    *("a.b@c.example", "x+y@1.2.3.4", "10.0.0.255", "1.2.3.256", "007.0.0.0000255", "4111111111111111"),
+    *("a.b@c.example", "x+y@1.2.3.4", "10.0.0.255", "1.2.3.256", "007.0.0.0000255"),
+    "4111111111111111",
     *("4111 1111-1111 1111", "4111111111111112", "+1 (202) 555-0143", "+12", "😀", "é", "@", "_"),
     *(".", "-", "9", " ", " ", " word ", "\n"),
 ]

@@ -69,13 +69,15 @@ def test_constraints_hold_everywhere_and_against_the_data():
 
 def test_without_labels_only_the_base_rules_drop(spark):
     no_labels = label_table(spark, "quality", [])
-    assert judge_quality(corpus(spark, MIXED + AWKWARD), no_labels).where("kept = base_failed").isEmpty()
+    judged = judge_quality(corpus(spark, MIXED + AWKWARD), no_labels)
+    assert judged.where("kept = base_failed").isEmpty()
     assert judge_quality(corpus(spark, []), no_labels).isEmpty()
 
 
 def shrunk(spark, sites):
     """Give each site so many clearly good and bad documents, and one without any evidence."""
-    rows = [(*site, e) for site, (good, bad) in sites.items() for e in [9] * good + [-9] * bad + [0]]
+    evidence = {site: [9] * good + [-9] * bad + [0] for site, (good, bad) in sites.items()}
+    rows = [(*site, value) for site, values in evidence.items() for value in values]
     judged = small_table(spark, rows, "host string, path string, evidence double")
     return by_key(shrink_towards_sites(judged, 0.0).where("evidence = 0"), "host", "path")
 

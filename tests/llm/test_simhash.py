@@ -92,7 +92,8 @@ def test_components_join_a_long_chain_and_a_hub_across_tasks(spark, as_if_large)
     edges = small_table(spark, [(max(link), min(link)) for link in links], EDGES)
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
         roots = dict(connected_components(edges).collect())
-    assert roots == dict.fromkeys(range(101, 200), 100) | dict.fromkeys([*range(501, 560), 999], 500)
+    of_chain, of_hub = range(101, 200), [*range(501, 560), 999]
+    assert roots == dict.fromkeys(of_chain, 100) | dict.fromkeys(of_hub, 500)
 
 
 def test_an_empty_corpus_has_no_groups(spark):

@@ -48,7 +48,7 @@ def test_gradients_match_finite_differences():
 
 def test_unseen_texts_and_inflections_are_told_apart(model):
     assert scores_of(model, [prose(seed) for seed in range(1000, 1100)]).max() < 0.3
-    inflected = [f"{prose(seed)} Grumbixer, SNARLOPING! {prose(-seed)}" for seed in range(1000, 1100)]
+    inflected = [f"{prose(n)} Grumbixer, SNARLOPING! {prose(2 * n)}" for n in range(1000, 1100)]
     assert scores_of(model, inflected).min() > 0.7
 
 
@@ -88,7 +88,8 @@ def test_a_much_copied_toxic_text_does_not_taint_its_clean_words():
 def test_the_training_sample_keeps_within_both_bounds(spark):
     labels = binary_labels(label_table(spark, "toxic", [(n, n % 2) for n in range(999)]), "toxic")
     docs = corpus(spark, TRAINING + AWKWARD)
-    assert np.bincount(sample_texts(corpus(spark, TRAINING), labels, 20, 10**6)[1]).tolist() == [10, 10]
+    _, classes = sample_texts(corpus(spark, TRAINING), labels, 20, 10**6)
+    assert np.bincount(classes).tolist() == [10, 10]
     texts, _ = sample_texts(docs, labels, 1000, 20_000)
     assert 17_000 < sum(len(text.encode()) for text in texts.tolist()) <= 20_000
     assert set(texts.tolist()) <= {text for _, text in TRAINING + AWKWARD}

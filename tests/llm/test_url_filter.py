@@ -13,7 +13,7 @@ from riskloom.session import small_table
 from tests.llm.made_up import ordered, pairs
 
 PAGES = "page_id long, url string, row string"
-HOSTS = ("com", "Example.COM", "a.www.example.com", "notexample.com", "x.net", "x.net:80", "É.org", "")
+HOSTS = ["", *"com Example.COM a.www.example.com notexample.com x.net x.net:80 É.org".split()]
 PATHS = ("", "/", "/en/1?x=/es/", "/EN/", "/en", "/es/a#b", "?/fr/", "/fr/http://y.com/")
 URLS = [None, "", "example.com/en/", f"https://{'a.' * 5000}net/es/{'b' * 50_000}"]
 URLS += [f"https://{host}{path}" for host, path in product(HOSTS, PATHS)]
@@ -58,7 +58,8 @@ def test_a_blocking_rule_wins_a_tie(spark):
 
 def test_equivalent_urls_are_spelt_alike(spark):
     spellings = {
-        "HTTP://user@WWW.Site.org.:80//a//b/index.html?utm_source=x&z=1&a=2#top": "site.org/a/b?a=2&z=1",
+        "HTTP://user@WWW.Site.org.:80//a//b/index.html#top": "site.org/a/b",
+        "http://site.org/a?utm_source=x&z=1&a=2": "site.org/a?a=2&z=1",
         "https://m.site.org/?ref=x": "site.org",
         "https://site.org:8080/A?referrer=x": "site.org:8080/A?referrer=x",
         "site.org/a": None,
@@ -70,7 +71,8 @@ def test_equivalent_urls_are_spelt_alike(spark):
 def test_empty_pages_and_empty_lists(spark):
     no_rules = small_table(spark, [], RULES_SCHEMA)
     assert judge_urls(pages_of(spark, []), no_rules).isEmpty()
-    assert judge_urls(pages_of(spark, [(1, "http://a.net/es/")]), no_rules).first().verdict == "allow"
+    unruled = judge_urls(pages_of(spark, [(1, "http://a.net/es/")]), no_rules)
+    assert unruled.first().verdict == "allow"
 
 
 def test_the_job_reads_its_blocklist_from_text_files(spark, tmp_path):
