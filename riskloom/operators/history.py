@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.times import epoch_micros, whole_days
-from riskloom.operators.joins import find_hot_keys, join_lookup
+from riskloom.operators.joins import find_hot_keys, join_lookup, key_bucket
 from riskloom.operators.ranking import preceding_totals
 from riskloom.operators.rfm import dated_customer_rows
 from riskloom.schemas import CUSTOMER, TIME
-from riskloom.session import cached
+from riskloom.session import cached, staged
 
 PRIOR_COLUMNS = ("prior_frequency", "prior_total", "prior_avg", "prior_std", "prior_recency")
 
@@ -16,6 +16,7 @@ PRIOR_COLUMNS = ("prior_frequency", "prior_total", "prior_avg", "prior_std", "pr
 def with_prior_statistics(transactions: DataFrame) -> DataFrame:
     """Append statistics over the same customer's strictly earlier rows.
 
+    They are the ``PRIOR_COLUMNS`` and ``prior_amounts``, the number of those rows with an amount.
     Rows of the same moment do not see each other, and rows without a customer or a time are left
     out. Ordinary customers take one window and so one shuffle. The few customers too large for a
     task take running totals that are spread over the cluster.
@@ -24,8 +25,8 @@ def with_prior_statistics(transactions: DataFrame) -> DataFrame:
     hot = find_hot_keys(rows, [CUSTOMER])
     if hot is None:
         return _within_one_task(rows).drop("_moment")
-    ordinary = rows.join(F.broadcast(hot), CUSTOMER, "left_anti").select(*rows.columns)
-    large = rows.join(F.broadcast(hot), CUSTOMER, "left_semi")
+    is_listed = key_bucket([CUSTOMER]) == F.col("_bucket")
+    ordinary, large = (rows.join(F.broadcast(hot), is_listed, how) for how in ("anti", "semi"))
     return _within_one_task(ordinary).unionByName(_across_tasks(large)).drop("_moment")
 
 
@@ -36,6 +37,7 @@ def _within_one_task(rows: DataFrame) -> DataFrame:
     return rows.withColumns(
         {
             "prior_frequency": F.count("*").over(earlier),
+            "prior_amounts": F.count("amount").over(earlier),
             "prior_total": F.coalesce(F.sum("amount").over(earlier), F.lit(0.0)),
             "prior_avg": F.avg("amount").over(earlier),
             "prior_std": F.stddev_samp("amount").over(earlier),
@@ -58,15 +60,14 @@ def _across_tasks(rows: DataFrame) -> DataFrame:
         F.var_pop("amount").alias("variance"),
     )
     with cached(per_moment) as moments:
-        origins = (
+        origins = staged(
             moments.where(F.col("amounts") > 0)
             .groupBy(CUSTOMER)
             .agg(F.min_by("mean", "_moment").alias("origin"))
         )
         offset = F.col("mean") - F.col("origin")
         totals = preceding_totals(
-            # There is one origin per hot key, and those are bounded in number.
-            moments.join(F.broadcast(origins), CUSTOMER, "left"),
+            join_lookup(moments, origins, [CUSTOMER]),
             group=[CUSTOMER],
             order=["_moment"],
             sums={
@@ -89,4 +90,4 @@ def _across_tasks(rows: DataFrame) -> DataFrame:
         }
     )
     keys = [CUSTOMER, "_moment"]
-    return join_lookup(rows, priors.select(*keys, *PRIOR_COLUMNS), keys)
+    return join_lookup(rows, priors.select(*keys, "prior_amounts", *PRIOR_COLUMNS), keys)

@@ -7,26 +7,31 @@ explicitly.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.cases import any_of
-from riskloom.session import SEED, estimated_bytes, small_table
+from riskloom.session import SEED, estimated_bytes
 
 HOT_KEY_ROWS_SETTING = "spark.riskloom.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
-# A key outside the 10,000 largest holds under 0.01% of the rows and needs no salt.
-_MAX_HOT_KEYS = 10_000
+_KEY_BUCKETS = 2**20
 _MAX_SLICES = 16_384
 _SAMPLED_ROWS_PER_SLICE = 100
 
 
+def key_bucket(keys: Sequence[str]) -> Column:
+    """The number under which a key is listed as hot."""
+    return F.pmod(F.xxhash64(*[F.col(key).cast("string") for key in keys]), F.lit(_KEY_BUCKETS))
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """List the keys with too many rows for one task, and into how many ``slices`` to cut each.
+    """List the ``_bucket`` of every key too large for one task, and the ``_slices`` it needs.
 
-    The counts are estimated from a sample. They steer only where rows are processed, never what
-    the result is. The list is bounded, so it is safe to broadcast; ``None`` means it is empty.
+    Listing buckets keeps the table small enough to broadcast however many keys are hot; an ordinary
+    key that shares a bucket is merely treated as hot too. The counts are estimated from a sample.
+    They steer only where rows are processed, never what the result is. ``None`` means no hot key.
     """
     spark = rows.sparkSession
     rows_per_slice = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
@@ -38,11 +43,11 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         .groupBy(*keys)
         .agg(F.ceil(F.count("*") / (fraction * rows_per_slice)).alias("slices"))
         .where(F.col("slices") > 1)
-        .orderBy(F.desc("slices"))
-        .limit(_MAX_HOT_KEYS)
+        .groupBy(key_bucket(keys).alias("_bucket"))
+        .agg(F.least(F.max("slices"), F.lit(_MAX_SLICES)).alias("_slices"))
     )
-    found = hot.collect()
-    return small_table(spark, found, hot.schema) if found else None
+    found = hot.toArrow()
+    return spark.createDataFrame(found) if len(found) else None
 
 
 def join_lookup(
@@ -84,8 +89,8 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     def with_slices(frame: DataFrame) -> DataFrame:
         if hot is None:
             return frame.withColumn("_slices", F.lit(1))
-        bounded = hot.select(*keys, F.least("slices", F.lit(_MAX_SLICES)).alias("_slices"))
-        return frame.join(F.broadcast(bounded), keys, "left").fillna({"_slices": 1})
+        listed = frame.join(F.broadcast(hot), key_bucket(keys) == F.col("_bucket"), "left")
+        return listed.drop("_bucket").fillna({"_slices": 1})
 
     keyless = any_of(F.col(key).isNull() for key in keys)
     slices = F.when(keyless, _MAX_SLICES).otherwise(F.col("_slices"))

@@ -22,7 +22,7 @@ from riskloom.operators.ranking import (
     preceding_totals,
 )
 from riskloom.schemas import LABEL, PROBABILITY
-from riskloom.session import checkpointed
+from riskloom.session import checkpointed, measured_bytes
 
 METRIC_NAMES = ("accuracy", "precision", "recall", "f1_score", "roc_auc")
 
@@ -107,8 +107,8 @@ def bounded_roc_auc(scores: DataFrame, by: Sequence[str], max_width: float = 0.0
     )
     is_tight = F.col("auc_high") - F.col("auc_low") < max_width
     crowded = estimates.where(~is_tight).select(*by)
-    size = crowded.agg(F.sum(F.octet_length(F.to_json(F.struct(*by))))).first()[0]
-    if size is None:
+    size = measured_bytes(crowded)
+    if not size:
         return estimates
     exact = roc_auc(join_lookup(scores, crowded, by, "inner", lookup_bytes=size), by).select(
         *by, "positives", "negatives", *[F.col("roc_auc").alias(name) for name in bounds]
@@ -124,12 +124,11 @@ def roc_curve(scores: DataFrame, by: Sequence[str]) -> DataFrame:
         [F.desc(PROBABILITY)],
         {"positives_above": F.col("positives"), "negatives_above": F.col("negatives")},
     )
-    totals = steps.groupBy(*by).agg(
-        F.sum("positives").alias("all_positives"), F.sum("negatives").alias("all_negatives")
-    )
+    sums = [F.sum(name).alias(f"all_{name}") for name in ("positives", "negatives")]
+    totals = checkpointed(steps.groupBy(*by).agg(*sums))
     tp = F.col("positives_above") + F.col("positives")
     fp = F.col("negatives_above") + F.col("negatives")
-    return join_lookup(steps, totals, by, "inner").select(
+    return join_lookup(steps, totals, by, "inner", measured_bytes(totals)).select(
         *by,
         F.col(PROBABILITY).alias("threshold"),
         tp.alias("tp"),

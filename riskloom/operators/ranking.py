@@ -105,18 +105,22 @@ def copies_of(rows: DataFrame) -> Column:
 
 
 def number_copies(rows: DataFrame, per_task: int = _COPIES_PER_TASK) -> DataFrame:
-    """Tell identical rows apart by a ``copy_no`` from 0, whatever order they are stored in.
+    """Tell identical rows apart by a ``copy_no`` from 0, whatever order they are stored in."""
+    return unfold_copies(staged(count_copies(rows)), per_task)
 
-    Copies are counted and then written out again. A row that has more than a few is first dealt
-    out over the cluster, in runs of at most ``per_task``.
+
+def unfold_copies(counted: DataFrame, per_task: int = _COPIES_PER_TASK) -> DataFrame:
+    """Write each row out as often as its ``copies`` say, with a ``copy_no`` from 0 instead.
+
+    A row that has more than a few is first dealt out over the cluster, in runs of ``per_task``.
     """
-    counted = staged(count_copies(rows))
+    columns = counted.drop("copies").columns
     last, has_many = F.col("copies") - 1, F.col("copies") > _FEW_COPIES
     dealt_out = (
         counted.where(has_many)
         .withColumn("_start", F.explode(F.sequence(F.lit(0), last, F.lit(per_task))))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns, "_start")
+        .repartition(counted.sparkSession.sparkContext.defaultParallelism, *columns, "_start")
     )
     runs = counted.where(~has_many).withColumn("_start", F.lit(0)).unionByName(dealt_out)
     run = F.sequence("_start", F.least(F.col("_start") + per_task - 1, last))
-    return runs.select(*rows.columns, F.explode(run).alias("copy_no"))
+    return runs.select(*columns, F.explode(run).alias("copy_no"))

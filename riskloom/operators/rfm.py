@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.numbers import sum_or_zero
 from riskloom.functions.times import days_between, moment, month_start
 from riskloom.schemas import CUSTOMER, TIME
+from riskloom.session import staged
 
 MEASURES = ("recency", "frequency", "monetary")
 
@@ -26,13 +27,13 @@ def rfm(transactions: DataFrame, snapshot: datetime | str | None = None) -> Data
     """One row per customer, with recency in whole days up to ``snapshot``.
 
     The snapshot defaults to the latest time in the table, rows without a customer included. It
-    moves only the point that recency is measured from; every row counts either way.
+    moves only the point that recency is measured from; every row counts either way. The
+    transactions are read once, however often the result is used.
     """
-    until = transactions.agg(F.max(TIME)).scalar() if snapshot is None else moment(snapshot)
+    totals = staged(transactions.groupBy(CUSTOMER).agg(*activity_totals()))
+    until = totals.agg(F.max("last_time")).scalar() if snapshot is None else moment(snapshot)
     return (
-        transactions.where(F.col(CUSTOMER).isNotNull())
-        .groupBy(CUSTOMER)
-        .agg(*activity_totals())
+        totals.where(F.col(CUSTOMER).isNotNull())
         .withColumn("recency", days_between(F.col("last_time"), until))
         .select(CUSTOMER, "last_time", *MEASURES)
     )

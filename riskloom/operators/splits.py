@@ -30,6 +30,11 @@ def seeded_digest(*parts: Column | str, seed: int = SEED) -> Column:
     return F.md5(F.concat_ws("-", F.lit(str(seed)), *parts))
 
 
+def hashed_share(*columns: str, seed: int = SEED) -> Column:
+    """A number from 0 to below 1 that looks random but depends only on the seed and the columns."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 24) / float(2**40)
+
+
 def count_customer_rows(rows: DataFrame, *also: str) -> DataFrame:
     """One row per customer with its ``row_count``; ``also`` names columns fixed per customer."""
     return (

@@ -10,6 +10,7 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -113,6 +114,11 @@ def estimated_bytes(*tables: DataFrame) -> int:
     return sum(int(str(plan.stats().sizeInBytes())) for plan in plans)
 
 
+def measured_bytes(table: DataFrame) -> int:
+    """The size of a summary's rows as JSON, for which the optimizer has only a wild guess."""
+    return table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
+
 def over_all_cores(rows: DataFrame, key: str) -> DataFrame:
     """Spread a table by its unique ``key`` if it is too small to give every core a file split.
 

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from riskloom.operators.joins import HOT_KEY_ROWS_SETTING, find_hot_keys, join_lookup
+from riskloom.operators import joins
+from riskloom.operators.joins import HOT_KEY_ROWS_SETTING, find_hot_keys, join_lookup, key_bucket
 from riskloom.operators.ranking import number_copies, preceding_totals
 from riskloom.session import session_settings
 from tests.support import assert_same_rows, plan_of
@@ -35,10 +36,22 @@ def test_lookup_join_spreads_hot_and_missing_keys(spark, skewed, how):
 
 
 def test_only_hot_keys_are_cut_into_slices(skewed):
-    assert [row.key for row in find_hot_keys(skewed, ["key"]).collect()] == [0]
+    hot = skewed.join(find_hot_keys(skewed, ["key"]), key_bucket(["key"]) == F.col("_bucket"))
+    assert {row.key for row in hot.collect()} == {0}
     assert find_hot_keys(skewed, ["id"]) is None
 
 
+def test_every_hot_key_is_spread_though_they_outnumber_the_list(spark, skewed, monkeypatch):
+    monkeypatch.setattr(joins, "_KEY_BUCKETS", 4)
+    rows = skewed.withColumn("key", F.col("id") % 20)
+    lookup = spark.range(20).selectExpr("int(id) AS key", "id AS found")
+    task = F.spark_partition_id()
+    joined = join_lookup(rows, lookup, ["key"]).withColumn("task", task).toPandas()
+    assert find_hot_keys(rows, ["key"]).count() == 4
+    assert len(joined) == ROWS and (joined.found == joined.key).all()
+    assert joined.groupby("key").task.nunique().min() > 3
+
+
 def test_a_lookup_is_broadcast_only_within_the_size_limit(spark):
     rows, small, large = (spark.range(size) for size in (10**7, 100, 10**9))
     assert "BroadcastHashJoin" in plan_of(join_lookup(rows, small, ["id"]))
