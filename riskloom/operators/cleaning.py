@@ -1,10 +1,11 @@
 """Row-level clean-up and reshaping that many operators start with."""
 
+import re
 from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import ArrayType, DoubleType, FloatType, MapType, StructType
 
 from riskloom.functions.numbers import finite
 
@@ -15,6 +16,17 @@ def null_non_finite(frame: DataFrame) -> DataFrame:
     return frame.withColumns({name: finite(F.col(name)) for name in floating})
 
 
+def comparable(frame: DataFrame) -> DataFrame:
+    """Make any stored table fit for profiling: finite numbers, and nested values as JSON text.
+
+    Dots and backticks in column names, which Spark would take for syntax, become underscores.
+    """
+    plain = frame.toDF(*[re.sub("[.`]", "_", name) for name in frame.columns])
+    containers = ArrayType | MapType | StructType
+    nested = [field.name for field in plain.schema if isinstance(field.dataType, containers)]
+    return null_non_finite(plain).withColumns({name: F.to_json(name) for name in nested})
+
+
 def stack_columns(
     frame: DataFrame,
     columns: Sequence[str] | Mapping[str, Column],

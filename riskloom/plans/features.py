@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.times import days_between, moment
+from riskloom.operators.cleaning import null_non_finite
 from riskloom.operators.features import (
     customer_moments,
     customer_statistics,
@@ -14,9 +15,11 @@ from riskloom.operators.features import (
 from riskloom.operators.history import PRIOR_COLUMNS, with_prior_statistics
 from riskloom.operators.rfm import monthly_rfm, rfm
 from riskloom.schemas import CUSTOMER, TIME, TRANSACTION
+from riskloom.session import checkpointed
 from riskloom.sources.csv_exports import read_csv_table, write_csv_table
+from riskloom.sources.files import fingerprint_of, list_files, literal_path
 from riskloom.sources.outputs import Output, OutputFolder
-from riskloom.sources.tables import read_transactions
+from riskloom.sources.tables import locate_table, read_transactions
 
 
 def process_transactions(
@@ -79,12 +82,34 @@ def refresh_customer_aggregates(
 ) -> DataFrame:
     """Store ``customers`` from the rows before ``new_from``, then refresh it with the later ones.
 
-    Rows without a time belong to the history. The history is read only while the output folder
-    has no table yet. Use ``apply_delivery`` to keep folding in further deliveries.
+    Rows without a time belong to the history. The files that went in are kept as ``folded_files``.
+    Each later run on the same output folder reads only the files that have arrived since and folds
+    in all their rows, however late, so ``new_from`` then plays no part. If a file that was folded
+    in has changed or gone, the run is refused, since its rows could count twice.
     """
     transactions = read_transactions(spark, data_dir)
-    table = OutputFolder(spark, output_dir)["customers"]
-    is_new = F.col(TIME) >= moment(new_from)
-    if not table.current():
-        apply_delivery(table, transactions.where(~is_new | F.col(TIME).isNull()), "history")
-    return apply_delivery(table, transactions.where(is_new), f"from-{new_from}")
+    files = checkpointed(list_files(spark, locate_table(spark, data_dir, "txns")))
+    out, delivery_id = OutputFolder(spark, output_dir), fingerprint_of(files)
+    table, folded = out["customers"], out["folded_files"]
+    if table.is_current(delivery_id):
+        return statistics_from_moments(table.read(), "outcome")
+
+    records = [version.path for version in folded.versions() if table.is_current(version.tag)]
+    if records:
+        known = spark.read.parquet(records[-1])
+        if changed := known.subtract(files).first():
+            raise ValueError(f"{changed.path} has changed or gone; rebuild in a new output folder.")
+        delivery = _rows_in_files(files.subtract(known), transactions)
+    else:
+        rows, is_new = _rows_in_files(files, transactions), F.col(TIME) >= moment(new_from)
+        table.write(customer_moments(rows.where(~is_new | F.col(TIME).isNull())), "history")
+        delivery = rows.where(is_new)
+
+    # The list is written first and counts only once the table carries the same tag.
+    folded.write(files, delivery_id)
+    return apply_delivery(table, delivery, delivery_id)
+
+
+def _rows_in_files(files: DataFrame, like: DataFrame) -> DataFrame:
+    paths = [literal_path(row.path) for row in files.select("path").collect()]
+    return null_non_finite(files.sparkSession.read.schema(like.schema).parquet(*paths))

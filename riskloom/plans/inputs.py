@@ -4,16 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.models.forest import Forest
 from riskloom.models.linear import LinearModel
+from riskloom.operators.cleaning import comparable
 from riskloom.operators.features import enrich_transactions, with_time_features
 from riskloom.operators.labels import labelled_rows
 from riskloom.operators.segments import Segmentation
-from riskloom.sources.tables import read_labels, read_table, read_transactions
+from riskloom.schemas import CALENDAR_COLUMNS, CUSTOMER, CUSTOMER_STATISTICS, LABEL, TRANSACTIONS
+from riskloom.sources.tables import read_labels, read_stored, read_table, read_transactions
 
 
-def labelled_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def labelled_transactions(spark: SparkSession, data_dir: str, target_col: str = LABEL) -> DataFrame:
     """The transactions of customers labelled 0 or 1, with time features and that label."""
     transactions = with_time_features(read_transactions(spark, data_dir))
-    return labelled_rows(transactions, read_labels(spark, data_dir))
+    return labelled_rows(transactions, read_labels(spark, data_dir, target_col))
 
 
 def processed_with_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +23,17 @@ def processed_with_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_transactions(read_transactions(spark, data_dir), read_labels(spark, data_dir))
 
 
+def processed_as_stored(spark: SparkSession, data_dir: str, *required: str) -> DataFrame:
+    """Like ``processed_with_labels``, but with undeclared columns too: the likeliest leaks.
+
+    The labels need only have the ``required`` columns.
+    """
+    labels = comparable(read_stored(spark, data_dir, "risk_labels", CUSTOMER, *required))
+    appended = [*CALENDAR_COLUMNS, *CUSTOMER_STATISTICS, *labels.drop(CUSTOMER).columns]
+    transactions = read_stored(spark, data_dir, "txns", *TRANSACTIONS.names).drop(*appended)
+    return enrich_transactions(comparable(transactions), labels)
+
+
 def load_linear_model(spark: SparkSession, data_dir: str) -> LinearModel:
     """Load the saved linear model of a data folder."""
     return LinearModel.from_table(read_table(spark, data_dir, "model_weights"))

@@ -5,6 +5,8 @@ These exports feed lending decisions, so each line is checked strictly, in JVM e
 refused line keeps its text and a reason.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType, TimestampNTZType
@@ -15,9 +17,9 @@ from riskloom.schemas import TIME, TRANSACTION, TRANSACTIONS, columns_of_kind
 
 DISPOSITION = "disposition"
 
-_HEADERS = {name: name.title().replace("_", "") for name in TRANSACTIONS.names}
-_HEADER_START = f"{_HEADERS[TRANSACTION]},"
-_CSV_DIALECT = {
+HEADERS = {name: name.title().replace("_", "") for name in TRANSACTIONS.names}
+_HEADER_START = f"{HEADERS[TRANSACTION]},"
+CSV_DIALECT = {
     "header": True,
     "escape": '"',
     "lineSep": "\n",
@@ -31,30 +33,29 @@ _RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(TRANSACTIONS) - 1}}}\z"
 
 # The accepted spellings of numbers and times.
 _INTEGER = r"\A[+-]?\d++\z"
-_DECIMAL = r"\A(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN|inf|-inf)\z"
+_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-_TIMESTAMP = rf"\A(?!0000)\d{{4}}-\d\d-\d\d(?: {_CLOCK}|T{_CLOCK}Z)\z"
 
 
-def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files in the shape of the ``csv_lines`` table: one row per line.
+class Spelling(NamedTuple):
+    """The patterns that the texts of fractional numbers and of times must match."""
+
+    decimal: str
+    timestamp: str
 
-    A file counts as delivered when it was last modified.
-    """
-    modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    return spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.convert_timezone(None, F.lit("UTC"), modified).alias("delivered_at"),
-        F.col("value").alias("raw_line"),
-    )
 
+LINE_SPELLING = Spelling(rf"\A(?:{_NUMBER}|NaN|-?inf)\z", rf"\A{_DATE}(?: {_CLOCK}|T{_CLOCK}Z)\z")
+FILE_SPELLING = Spelling(
+    rf"\A(?:{_NUMBER}|NaN|-?inf|-?Infinity)\z", rf"\A{_DATE}[ T]{_CLOCK}(?:\.\d{{1,6}})?Z?\z"
+)
 
-def write_csv_table(table: DataFrame, path: str) -> None:
-    """Write a table as CSV to a new folder, spelling headers and times as the exports do."""
+
+def write_csv_table(table: DataFrame, path: str, append: bool = False) -> None:
+    """Write a table as CSV to a new folder, or ``append`` to one, spelt as the exports are."""
     times = {name: F.col(name).cast("string") for name in columns_of_kind(table.schema, "time")}
-    spelt = table.withColumns(times).withColumnsRenamed(_HEADERS)
-    spelt.write.options(**_CSV_DIALECT).csv(path)
+    spelt = table.withColumns(times).withColumnsRenamed(HEADERS)
+    spelt.write.options(**CSV_DIALECT).csv(path, "append" if append else "error")
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -62,7 +63,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
     Null gets a marker of its own, or Spark would read quoted empty text as null too.
     """
-    reader = spark.read.options(**_CSV_DIALECT, multiLine=True, mode="FAILFAST", nullValue="\0")
+    reader = spark.read.options(**CSV_DIALECT, multiLine=True, mode="FAILFAST", nullValue="\0")
     return reader.csv(path, schema)
 
 
@@ -78,15 +79,23 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     texts = (
         lines.where((line != "") & ~line.startswith(_HEADER_START))
         .withColumn("fields", _split(line))
+        .withColumn("is_record", F.array_size("fields").eqNullSafe(len(TRANSACTIONS)))
         .withColumns(
             {
-                _text_name(name): _unquote(F.get("fields", position))
+                name: _unquote(F.get("fields", position))
                 for position, name in enumerate(TRANSACTIONS.names)
             }
         )
     )
-    checked = texts.withColumns({field.name: _typed(field) for field in TRANSACTIONS}).withColumn(
-        "reject_reason", _reject_reason()
+    return type_records(texts, LINE_SPELLING)
+
+
+def type_records(texts: DataFrame, spelling: Spelling) -> DataFrame:
+    """Check and type rows that have each field as text, and tell by ``is_record`` if that split."""
+    checked = (
+        texts.withColumnsRenamed({name: _text_name(name) for name in TRANSACTIONS.names})
+        .withColumns({field.name: _typed(field, spelling) for field in TRANSACTIONS})
+        .withColumn("reject_reason", _reject_reason())
     )
     accepted = F.col("reject_reason").isNull()
     return checked.select(
@@ -94,7 +103,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "file_name",
         "delivered_at",
         "reject_reason",
-        F.when(~accepted, line).alias("raw_line"),
+        F.when(~accepted, F.col("raw_line")).alias("raw_line"),
         *[F.when(accepted, _stored(field)).alias(field.name) for field in TRANSACTIONS],
         F.when(accepted, "accepted").otherwise("quarantined").alias(DISPOSITION),
     )
@@ -129,15 +138,16 @@ def _unquote(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
-def _typed(field: StructField) -> Column:
+def _typed(field: StructField, spelling: Spelling) -> Column:
     """The field's value, or null when its text is empty or misspelt."""
     text = F.col(_text_name(field.name))
     if isinstance(field.dataType, IntegerType):
         return F.when(text.rlike(_INTEGER), text.try_cast("int"))
     if isinstance(field.dataType, DoubleType):
-        return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+        return F.when(text.rlike(spelling.decimal), text.try_cast("double"))
     if isinstance(field.dataType, TimestampNTZType):
-        return F.when(text.rlike(_TIMESTAMP), F.rtrim(text, F.lit("Z")).try_cast("timestamp_ntz"))
+        moment = F.rtrim(text, F.lit("Z")).try_cast("timestamp_ntz")
+        return F.when(text.rlike(spelling.timestamp), moment)
     return text
 
 
@@ -152,7 +162,7 @@ def _reject_reason() -> Column:
 
     numbers = columns_of_kind(TRANSACTIONS, "number")
     return (
-        F.when(~F.array_size("fields").eqNullSafe(len(TRANSACTIONS)), "bad_record")
+        F.when(~F.col("is_record"), "bad_record")
         .when(F.col(TRANSACTION).isNull(), "missing_id")
         .when(any_of(map(misspelt, numbers)), "bad_number")
         .when(misspelt(TIME), "bad_time")

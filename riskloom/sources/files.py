@@ -1,7 +1,9 @@
 """The few file operations that the jobs need, on any file system that Spark can reach."""
 
+import re
+
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -24,14 +26,29 @@ def create_marker(spark: SparkSession, path: str) -> None:
     files.create(location, False).close()
 
 
+def literal_path(path: str) -> str:
+    """Escape a path, so that Spark's readers take no part of it for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path``, ``length`` and time ``modified`` of every data file below a path."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.select("path", "length", F.unix_micros("modificationTime").alias("modified"))
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Identify the state of an input by the names, sizes and times of its files.
 
     No file content is read. Restartable jobs tag their stages with this, so a stage is reused
     only for the very input that it was made from.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    digest = files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))))
+    return fingerprint_of(list_files(spark, path))
+
+
+def fingerprint_of(files: DataFrame) -> str:
+    """The ``fingerprint`` of files that are already listed."""
+    digest = files.agg(F.hex(F.bit_xor(F.xxhash64(*files.columns))))
     return f"input-{digest.first()[0] or 'empty'}"
 
 

@@ -2,13 +2,16 @@
 
 A data folder holds each table as ``<name>.parquet``, either one file or a folder of files, or as
 the output of an earlier job. So one job's output folder can be the next one's data folder.
-Reading a table that is not there raises at once, before a job has written anything.
+Reading a table that is not there, or lacks a column, raises before a job has written anything.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.operators.cleaning import null_non_finite
-from riskloom.schemas import TABLES
+from riskloom.schemas import CUSTOMER, LABEL, TABLES
 from riskloom.sources.files import path_exists
 from riskloom.sources.outputs import Output
 
@@ -33,9 +36,25 @@ def locate_table(spark: SparkSession, data_dir: str, name: str) -> str:
     return stand_in.path if stand_in else plain
 
 
+def require_columns(table: DataFrame, names: Iterable[str], where: str) -> DataFrame:
+    """Return ``table`` if it has all ``names``; ``where`` says which table it is if not."""
+    stored = {name.lower() for name in table.columns}
+    if missing := [name for name in names if name.lower() not in stored]:
+        raise ValueError(f"{where} lacks the columns {', '.join(missing)}.")
+    return table
+
+
+def read_stored(spark: SparkSession, data_dir: str, name: str, *required: str) -> DataFrame:
+    """Read a table with exactly the columns that it has, of which some may be ``required``."""
+    path = locate_table(spark, data_dir, name)
+    return require_columns(spark.read.parquet(path), required, path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table as it is stored."""
-    return spark.read.schema(TABLES[name]).parquet(locate_table(spark, data_dir, name))
+    """Read the declared columns of a table. Spark alone would fill a missing one with nulls."""
+    path = locate_table(spark, data_dir, name)
+    require_columns(spark.read.parquet(path), TABLES[name].names, path)
+    return spark.read.schema(TABLES[name]).parquet(path)
 
 
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +62,13 @@ def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return null_non_finite(read_table(spark, data_dir, "txns"))
 
 
-def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the customer labels, with NaN and infinite numbers as nulls."""
-    return null_non_finite(read_table(spark, data_dir, "risk_labels"))
+def read_labels(spark: SparkSession, data_dir: str, target_col: str = LABEL) -> DataFrame:
+    """Read the customer labels with whatever review columns they have; bad numbers become null.
+
+    Another ``target_col`` takes the place and the name of ``is_high_risk``.
+    """
+    labels = null_non_finite(read_stored(spark, data_dir, "risk_labels", CUSTOMER, target_col))
+    if target_col == LABEL:
+        return labels
+    target = F.col(target_col).try_cast("double")
+    return labels.withColumn(LABEL, F.when(target.isin(0, 1), target.cast("int"))).drop(target_col)

@@ -1,6 +1,8 @@
 """Customer and calendar features on rows small enough to work out by hand."""
 
+import os
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,10 +10,11 @@ from pyspark.sql import functions as F
 from riskloom.operators.features import customer_statistics, with_time_features
 from riskloom.operators.history import with_prior_statistics
 from riskloom.operators.rfm import rfm
+from riskloom.plans import features
 from riskloom.plans.features import apply_delivery, process_transactions
 from riskloom.schemas import CALENDAR_COLUMNS, CUSTOMER_STATISTICS
 from tests.made_up import transaction
-from tests.support import as_frame, assert_same_rows, by_key
+from tests.support import as_frame, assert_same_rows, by_key, write_tables
 
 
 def test_customer_statistics(spark):
@@ -62,6 +65,43 @@ def test_a_delivery_counts_once_however_often_it_is_applied(spark, out):
     assert len(out["customers"].versions()) == 3
 
 
+def test_a_refresh_folds_in_each_file_once(spark, tmp_path, out, monkeypatch):
+    def arrive(*rows):
+        dated = [transaction(*row, datetime(2025, month, 9)) for *row, month in rows]
+        write_tables(data_dir, txns=dated)
+
+    def refresh(**options):
+        stored = features.refresh_customer_aggregates(spark, data_dir, out.path, **options)
+        assert_same_rows(stored.drop("outcome"), features.customer_aggregates(spark, data_dir))
+        return dict(stored.select("customer_id", "outcome").collect())
+
+    def stop_midway():
+        with monkeypatch.context() as patch, pytest.raises(TypeError):
+            patch.setattr(features, "merge_moments", None)
+            refresh()
+
+    data_dir = str(tmp_path / "data")
+    arrive((1, "a", 10.0, 1), (2, "a", 20.0, 3), (3, "b", 30.0, 2))
+    stop_midway()
+    assert refresh() == {"a": "updated", "b": "unchanged"}
+    arrive((4, "b", 15.0, 1))
+    stop_midway()
+    arrive((5, "c", 25.0, 4))
+    later = {"a": "unchanged", "b": "updated", "c": "inserted"}
+    assert refresh() == refresh() == refresh(new_from="2025-04-01") == later
+
+    os.utime(next(Path(data_dir).rglob("part-*")), (0, 0))
+    with pytest.raises(ValueError, match="has changed"):
+        refresh()
+
+
+def test_a_missing_column_fails_the_job(spark, tmp_path):
+    rows = as_frame(spark, "txns", [transaction(1)]).drop("amount")
+    rows.write.parquet(str(tmp_path / "txns.parquet"))
+    with pytest.raises(ValueError, match="lacks the columns amount"):
+        features.customer_rfm(spark, str(tmp_path))
+
+
 def test_processing_replaces_the_earlier_table(spark, small_dir, bare_dir, out):
     process_transactions(spark, small_dir, out.path)
     returned = process_transactions(spark, bare_dir, out.path)
