@@ -2,7 +2,8 @@
 
 from pyspark import cloudpickle
 
-from riskloom.models import forest_arrays
+from riskloom.models import forest_arrays, isotonic, kmeans_passes, task_trees
 
 # The array code travels with the tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(forest_arrays)
+for module in (forest_arrays, isotonic, kmeans_passes, task_trees):
+    cloudpickle.register_pickle_by_value(module)

@@ -2,14 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 from functools import partial
-from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.models.layout import fit_together, in_fixed_order
+from riskloom.models.kmeans_passes import DRAWS, draw_centers, sum_clusters
+from riskloom.models.layout import in_fixed_order
 from riskloom.operators.rfm import MEASURES
 from riskloom.operators.scaling import Scaling, scaled_columns, standard_scalings
 from riskloom.operators.segments import CLUSTER, Segment, Segmentation
@@ -17,15 +16,12 @@ from riskloom.schemas import CUSTOMER
 from riskloom.session import SEED, checkpointed, small_table
 
 SEGMENTS = 3
-RESTARTS = 10
+RESTARTS = 16
 
 _MAX_ITERATIONS = 300
-_TOLERANCE = 1e-3
 
-
-class _Fit(NamedTuple):
-    cost: float
-    centers: list[tuple[float, ...]]
+# A run has converged once an iteration lowers its cost by less than this share.
+_TOLERANCE = 2e-5
 
 
 def rfm_scalings(customers: DataFrame) -> dict[str, Scaling]:
@@ -45,28 +41,22 @@ def fit_segmentations(
     restarts: int = RESTARTS,
     seed: int = SEED,
 ) -> dict[int, Segmentation]:
-    """For each size k, keep the tightest of several k-means runs, which go side by side.
+    """For each size k, keep the tightest of several k-means++ runs.
 
-    Segments are numbered by their centres, from the most recently active on, so the numbers do
-    not depend on which run won. There are fewer than k only with fewer distinct customers.
+    All runs of all sizes share each pass over the customers. Segments are numbered by their
+    centres, from the most recently active on, so the numbers do not depend on which run won. There
+    are fewer than k only with fewer distinct customers.
     """
     count = customers.count()
     if count == 0:
         return {k: Segmentation(()) for k in sizes}
     standard = with_standard_rfm(in_fixed_order(customers, [CUSTOMER], count), scalings)
-    vector = array_to_vector(F.array(*[f"{name}_z" for name in MEASURES]))
-    points = checkpointed(standard.select(vector.alias("features")))
+    points = checkpointed(standard.select(*[f"{name}_z" for name in MEASURES]))
 
-    runs = [(k, seed + restart) for k in sizes for restart in range(restarts)]
-    fits = fit_together(customers.sparkSession, [partial(_fit, points, *run) for run in runs])
-    segmentations = {}
-    for k in sizes:
-        best = min(fit for (size, _), fit in zip(runs, fits, strict=True) if size == k)
-        if len(best.centers) < k and best.cost > 0:
-            # The default seeding can miss some of very few, very unevenly spaced points.
-            best = min(best, _fit(points, k, seed, seeding_passes=2 * k))
-        segmentations[k] = _unscaled(best.centers, scalings)
-    return segmentations
+    seeds = _seed_centers(points, max(sizes), restarts, seed)
+    fits = _converge(points, [centers[:k] for k in sizes for centers in seeds])
+    best = [min(fits[start : start + restarts]) for start in range(0, len(fits), restarts)]
+    return {k: _unscaled(centers, scalings) for k, (_, centers) in zip(sizes, best, strict=True)}
 
 
 def cluster_costs(
@@ -96,12 +86,36 @@ def cluster_costs(
     )
 
 
-def _fit(points: DataFrame, k: int, seed: int, seeding_passes: int = 2) -> _Fit:
-    # The block solver fails when there are fewer distinct points than clusters.
-    learner = KMeans(k=k, seed=seed, solver="row", maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
-    model = learner.setInitSteps(seeding_passes).fit(points)
-    centers = sorted(tuple(map(float, center)) for center in model.clusterCenters())
-    return _Fit(model.summary.trainingCost, centers)
+def _seed_centers(points: DataFrame, k: int, restarts: int, seed: int) -> list[np.ndarray]:
+    """Up to ``k`` distinct points for each restart; the first of them seed the smaller sizes."""
+    runs = dict.fromkeys(range(restarts), np.empty((0, len(points.columns))))
+    for _ in range(k):
+        draws = points.mapInArrow(partial(draw_centers, runs=runs, seed=seed), DRAWS)
+        drawn = draws.groupBy("run").agg(F.min_by("point", "delay")).collect()
+        runs = runs | {run: np.vstack([runs[run], point]) for run, point in drawn}
+    return list(runs.values())
+
+
+def _converge(points: DataFrame, starts: list[np.ndarray]) -> list[tuple[float, list[list[float]]]]:
+    """Lloyd's iterations for all runs at once; each run's cost and sorted centres."""
+    names = points.columns
+    coordinates = ", ".join(f"{name} double" for name in names)
+    schema = f"run long, cluster long, size long, cost double, {coordinates}"
+    moving, fits = dict(enumerate(starts)), {}
+    for _ in range(_MAX_ITERATIONS):
+        sums = points.mapInArrow(partial(sum_clusters, runs=moving, names=names), schema)
+        filled = sums.groupBy("run", "cluster").sum("size", "cost", *names).where("`sum(size)` > 0")
+        table, before, moving = np.array(sorted(filled.collect())), moving, {}
+        for run, centers in before.items():
+            _, cluster, size, cost, *totals = table[table[:, 0] == run].T
+            means = np.column_stack(totals) / size[:, None]
+            gain = size @ ((means - centers[cluster.astype(int)]) ** 2).sum(axis=1)
+            fits[run] = cost.sum() - gain, sorted(means.tolist())
+            if gain > _TOLERANCE * cost.sum() > 0:
+                moving[run] = means
+        if not moving:
+            break
+    return [fits[run] for run in range(len(starts))]
 
 
 def _unscaled(centers: Sequence[Sequence[float]], scalings: Mapping[str, Scaling]) -> Segmentation:

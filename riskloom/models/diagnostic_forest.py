@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.models.features import IDENTIFIERS, VECTOR, FeatureSpace, features_except
-from riskloom.models.layout import in_fixed_order
-from riskloom.models.training_data import binary_label
-from riskloom.operators.splits import SPLIT, TEST, TRAIN, stratified_split
+from riskloom.models.layout import TREE_ROWS_WORTH_A_TASK, in_fixed_order
+from riskloom.models.training_data import MAX_TRAINING_ROWS, binary_label
+from riskloom.operators.splits import SPLIT, TEST, TRAIN, hashed_share, stratified_split
 from riskloom.schemas import LABEL, TRANSACTION
-from riskloom.session import SEED, cached, checkpointed, run_together
+from riskloom.session import SEED, checkpointed, run_together, staged
 
 SUSPICIOUS_IMPORTANCE = 0.5
 
@@ -24,23 +24,27 @@ class ForestFindings(NamedTuple):
     test_accuracy: float | None
 
 
-def probe_with_forest(table: DataFrame, trees: int = 100, depth: int = 10) -> ForestFindings:
+def probe_with_forest(
+    table: DataFrame, trees: int = 100, depth: int = 10, max_rows: int = MAX_TRAINING_ROWS
+) -> ForestFindings:
     """Fit an unweighted forest on a stratified 80% of the rows labelled 0 or 1.
 
-    The split is by row on purpose: the point is to let a leak show, not to estimate quality.
+    Of a larger table, about ``max_rows`` are drawn by hashed id first. The split is by row on
+    purpose: the point is to let a leak show, not to estimate quality.
     """
     features = features_except(table, IDENTIFIERS)
     identity = [name for name in (TRANSACTION, "line_id") if name in table.columns]
-    narrow = table.where(F.col(LABEL).isin(0, 1)).select(*identity, LABEL, *features.columns)
-    with cached(narrow) as rows:
-        size = rows.count()
-        if size < 2:
-            return ForestFindings([], None, None)
-        space, sided = run_together(
-            table.sparkSession,
-            [lambda: FeatureSpace.fit(rows, features), lambda: stratified_split(rows, identity)],
-        )
-    ordered = in_fixed_order(sided, [*identity, "copy_no"], size, rows_worth_a_task=12_500)
+    rows = table.where(F.col(LABEL).isin(0, 1)).select(*identity, LABEL, *features.columns)
+    size = rows.count()
+    if size < 2:
+        return ForestFindings([], None, None)
+    if size > max_rows:
+        rows, size = staged(rows.where(hashed_share(*identity) < max_rows / size)), max_rows
+    space, sided = run_together(
+        table.sparkSession,
+        [lambda: FeatureSpace.fit(rows, features), lambda: stratified_split(rows, identity)],
+    )
+    ordered = in_fixed_order(sided, [*identity, "copy_no"], size, TREE_ROWS_WORTH_A_TASK)
     encoded = checkpointed(space.encoder().transform(ordered).select(SPLIT, binary_label(), VECTOR))
     forest = RandomForestClassifier(
         numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt", cacheNodeIds=True, seed=SEED

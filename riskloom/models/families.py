@@ -1,4 +1,4 @@
-"""The classifier families: their search grids, class weights and Spark ML estimators.
+"""The classifier families: their search grids, class weights, trials and fits.
 
 Single and bagged trees are regression trees on the 0/1 label, whose variance picks the same splits
 as Gini impurity. Spark's classification trees merge leaves that predict the same class, which
@@ -6,58 +6,61 @@ discards the differences in probability that rank customers.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Hashable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import product
-from math import ceil
-from typing import ClassVar
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.feature import ElementwiseProduct
+import pyarrow as pa
+from pyspark.ml import Model
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
-from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.numbers import sigmoid
-from riskloom.models.ensembles import export_trees, votes_at_cuts
-from riskloom.models.features import VECTOR
-from riskloom.models.training_data import ClassCounts, Examples
-from riskloom.session import SEED, run_together
+from riskloom.models.bagging import BaggedForest
+from riskloom.models.layout import fit_together
+from riskloom.models.logistic import fit_logistic
+from riskloom.models.task_trees import (
+    LEAST_GAIN,
+    CodedRows,
+    bagged_votes,
+    boosted_votes,
+    single_tree_votes,
+)
+from riskloom.models.training_data import FOLD, ClassCounts, Examples, TrainingSet, TreeExamples
+from riskloom.schemas import LABEL, PROBABILITY
+from riskloom.session import SEED
 
 Settings = Mapping[str, float | int | None]
 
 ENSEMBLE_SIZE = "n_estimators"
-PROBABILITIES = "probabilities"
+CANDIDATE = "candidate"
 
 _DEEPEST_TREE = 30
-_FLOATING_POINT_NOISE = 1e-12
-_NEGLIGIBLE_LOG_ODDS = 1e-4
-_TREES_PER_GROVE = 50
-_GROVES_AT_ONCE = 2
+_TREES_PER_TRIAL = 25
+
+# Votes are added up as whole multiples of this, so that their order cannot break or make a tie.
+_VOTE_UNIT = 2.0**-50
 
 
 def tree_depth(settings: Settings) -> int:
     """The depth limit; an unlimited depth is 30, the deepest that Spark grows."""
-    return settings.get("max_depth") or _DEEPEST_TREE
-
+    depth = settings["max_depth"] or _DEEPEST_TREE
+    if not 0 < depth <= _DEEPEST_TREE:
+        raise ValueError(f"max_depth must lie between 1 and {_DEEPEST_TREE}, not {depth}.")
+    return depth
 
-def positive_probability(*models: Model) -> Column:
-    """The probability of label 1 in a model's output, or its mean over groves of trees."""
 
-    def output(model: Model) -> Column:
-        if model.hasParam("probabilityCol"):
-            return vector_to_array(F.col(model.getProbabilityCol()))[1]
-        return F.col(model.getPredictionCol())
-
-    sizes = {model: getattr(model, "getNumTrees", 1) for model in models}
-    mean = sum(size * output(model) for model, size in sizes.items()) / sum(sizes.values())
-    return F.least(F.greatest(mean, F.lit(0.0)), F.lit(1.0))
+def positive_probability(model: Model) -> Column:
+    """The probability of label 1 in a model's output."""
+    if model.hasParam("probabilityCol"):
+        return vector_to_array(F.col(model.getProbabilityCol()))[1]
+    return F.least(F.greatest(F.col(model.getPredictionCol()), F.lit(0.0)), F.lit(1.0))
 
 
 @dataclass(frozen=True)
@@ -69,8 +72,6 @@ class Family(ABC):
     draws: int | None = None
     seed: int = SEED
 
-    bins_numbers: ClassVar[bool] = True
-
     def candidates(self) -> list[Settings]:
         """The distinct settings to try; of equally good ones the first wins."""
         names = sorted(self.grid)
@@ -88,188 +89,177 @@ class Family(ABC):
         return counts.total / (2 * counts.negatives), counts.total / (2 * counts.positives)
 
     @abstractmethod
-    def estimator(self, settings: Settings, counts: ClassCounts) -> Estimator:
-        """The Spark ML estimator for one point of the grid."""
+    def search_examples(self, data: TrainingSet) -> Examples:
+        """The examples on which the settings are chosen."""
 
-    def training_rows(self, settings: Settings, examples: Examples) -> DataFrame:
-        """The weighted rows that the estimator is fitted on."""
-        return examples.weighted(*self.class_weights(examples.counts))
+    def final_examples(self, data: TrainingSet) -> Examples:
+        """The examples on which the chosen settings are refitted."""
+        return self.search_examples(data)
 
-    def fit(self, settings: Settings, examples: Examples, **overrides) -> Model:
-        """Fit on examples of both classes; ``overrides`` are further Spark ML parameters."""
-        estimator = self.estimator(settings, examples.counts)
-        estimator.setParams(weightCol="weight", **overrides)
-        return estimator.fit(self.training_rows(settings, examples))
-
-    def fit_stages(self, settings: Settings, examples: Examples) -> list[Model]:
-        """The pipeline stages that make up the model to keep."""
-        return [self.fit(settings, examples)]
-
-    def nest_of(self, settings: Settings, counts: ClassCounts) -> Hashable:
-        """Candidates for which this is equal can be judged from the same fit."""
-        return tuple(settings.items())
-
-    def try_out(
-        self, nest: Sequence[Settings], examples: Examples, held_out: DataFrame
-    ) -> DataFrame:
-        """Append ``probabilities`` to ``held_out``, with one entry per candidate of the nest."""
-        (settings,) = nest
-        model = self.fit(settings, examples)
-        return model.transform(held_out).withColumn(
-            PROBABILITIES, F.array(positive_probability(model))
-        )
+    @abstractmethod
+    def fit(self, settings: Settings, examples: Examples) -> Model:
+        """Fit, across the cluster, on examples of both classes."""
+
+    @abstractmethod
+    def held_out_scores(self, examples: Examples, folds: Sequence[int]) -> DataFrame:
+        """Each numbered ``candidate``'s probabilities for each ``fold``, learnt from the others."""
 
 
 class Logistic(Family):
     """L2-penalized logistic regression; ``C`` weighs the summed loss against the penalty."""
 
-    bins_numbers = False
+    def search_examples(self, data: TrainingSet) -> Examples:
+        return data.examples
 
-    def estimator(self, settings: Settings, counts: ClassCounts) -> Estimator:
-        # Spark averages the loss over the total weight, which equals the number of rows.
-        return LogisticRegression(
-            family="binomial",
-            regParam=1 / (settings["C"] * counts.total),
-            standardization=False,
-            maxIter=1000,
-            tol=1e-5,
+    def fit(self, settings: Settings, examples: Examples, **overrides) -> Model:
+        rows = examples.weighted(*self.class_weights(examples.counts))
+        return fit_logistic(rows, examples.counts.total, settings["C"], **overrides)
+
+    def held_out_scores(self, examples: Examples, folds: Sequence[int]) -> DataFrame:
+        def try_out(fold: int, number: int, settings: Settings) -> DataFrame:
+            training, held_out = examples.hold_out(fold)
+            model = self.fit(settings, training)
+            return model.transform(held_out.rows).select(
+                F.lit(number).alias(CANDIDATE),
+                FOLD,
+                F.col("label").alias(LABEL),
+                "copies",
+                positive_probability(model).alias(PROBABILITY),
+            )
+
+        trials = [partial(try_out, f, *c) for f in folds for c in enumerate(self.candidates())]
+        return reduce(DataFrame.unionByName, fit_together(examples.rows.sparkSession, trials))
+
+
+class _Trial(NamedTuple):
+    """A task's work in one fold: the ``votes`` of some candidates, costing so many ``levels``."""
+
+    candidates: list[int]
+    votes: Callable[[CodedRows, np.ndarray], np.ndarray]
+    levels: int
+
+
+class Trees(Family):
+    """Trees on binned rows. Their trials run as parallel tasks on a bounded sample."""
+
+    def search_examples(self, data: TrainingSet) -> TreeExamples:
+        return data.tree_sample
+
+    def held_out_scores(self, examples: TreeExamples, folds: Sequence[int]) -> DataFrame:
+        spark = examples.rows.sparkSession
+        weights = {fold: self.class_weights(examples.hold_out(fold)[0].counts) for fold in folds}
+        slowest_first = sorted(self._trials(), key=lambda trial: -trial.levels)
+        tasks = [(fold, trial.candidates, trial.votes) for trial in slowest_first for fold in folds]
+        shared = spark.sparkContext.broadcast(tuple(examples.coded()))
+
+        def try_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = CodedRows(*shared.value)
+            for fold, candidates, votes in (tasks[n] for b in batches for n in b["id"].tolist()):
+                held_out = np.flatnonzero(rows.folds == fold)
+                found = votes(rows, np.take(weights[fold], rows.labels) * (rows.folds != fold))
+                for candidate, shares in zip(candidates, found[:, held_out], strict=True):
+                    keys = np.broadcast_arrays(candidate, fold, held_out, rows.labels[held_out])
+                    columns = [column.astype(np.int64) for column in (*keys, shares / _VOTE_UNIT)]
+                    yield pa.record_batch(columns, names=[*group, "units"])
+
+        group = [CANDIDATE, FOLD, "row", LABEL]
+        return (
+            spark.range(0, len(tasks), 1, len(tasks))
+            .mapInArrow(try_out, ", ".join(f"{name} long" for name in [*group, "units"]))
+            .groupBy(group)
+            .agg((F.sum("units") * _VOTE_UNIT).alias(PROBABILITY))
         )
 
-    def training_rows(self, settings: Settings, examples: Examples) -> DataFrame:
-        """Blank out features that vary too little to move the log-odds against the penalty.
+    @abstractmethod
+    def _trials(self) -> Iterator[_Trial]:
+        """Trials whose votes add up to every candidate's probabilities."""
+
+    def _nests(self, *shared: str) -> Iterator[tuple[Settings, list[int], list[Settings]]]:
+        """The candidates that agree in ``shared``: the first of them, their numbers and all."""
+        nests = defaultdict(dict)
+        for number, settings in enumerate(self.candidates()):
+            nests[tuple(settings[name] for name in shared)][number] = settings
+        return ((nest[min(nest)], list(nest), list(nest.values())) for nest in nests.values())
 
-        Spark rescales every feature to unit variance. For these that makes the penalty so steep
-        that the line search fails, and Spark then returns an unfitted model without an error.
-        """
-        rows = super().training_rows(settings, examples)
-        summary = rows.agg(Summarizer.variance(F.col(VECTOR), F.col("weight")))
-        variance = summary.first()[0].toArray()
-        matters = settings["C"] * examples.counts.total * variance > _NEGLIGIBLE_LOG_ODDS
-        if not variance[~matters].any():
-            return rows
-        mask = Vectors.dense(matters)
-        blank = ElementwiseProduct(scalingVec=mask, inputCol="_all_features", outputCol=VECTOR)
-        return blank.transform(rows.withColumnRenamed(VECTOR, "_all_features"))
 
+class DecisionTree(Trees):
+    """A single tree, which can be read as a list of rules. It is refitted on all training rows."""
 
-class DecisionTree(Family):
-    """A single tree, which can be read as a list of rules."""
+    def final_examples(self, data: TrainingSet) -> TreeExamples:
+        return data.tree_rows
 
-    def estimator(self, settings: Settings, counts: ClassCounts) -> Estimator:
+    def fit(self, settings: Settings, examples: Examples) -> Model:
         return DecisionTreeRegressor(
             maxDepth=tree_depth(settings),
             minInstancesPerNode=settings["min_samples_leaf"],
-            minInfoGain=_FLOATING_POINT_NOISE,
-            seed=self.seed,
-        )
-
-    def nest_of(self, settings: Settings, counts: ClassCounts) -> Hashable:
-        return settings["min_samples_leaf"]
-
-    def try_out(
-        self, nest: Sequence[Settings], examples: Examples, held_out: DataFrame
-    ) -> DataFrame:
-        """Fit only the deepest tree: each shallower one is its top."""
-        deepest = export_trees(held_out.sparkSession, self.fit(max(nest, key=tree_depth), examples))
-        cuts = [(1, tree_depth(settings)) for settings in nest]
-        return held_out.withColumn(PROBABILITIES, votes_at_cuts(deepest, cuts))
-
-
-@dataclass(frozen=True)
-class RandomForest(Family):
-    """Bagged trees, grown side by side in groves of fifty.
-
-    Deep trees would grow with the data, while a model has to fit into one process. So once there
-    are more rows than ``max_leaves``, a leaf must hold at least that fraction of the weight.
-    """
-
-    max_leaves: int = 16_384
-
-    def estimator(self, settings: Settings, counts: ClassCounts) -> Estimator:
-        return RandomForestRegressor(
-            numTrees=settings[ENSEMBLE_SIZE],
-            maxDepth=tree_depth(settings),
-            minInstancesPerNode=self._leaf_size(settings, counts),
-            minWeightFractionPerNode=self._leaf_share(counts),
-            minInfoGain=_FLOATING_POINT_NOISE,
-            featureSubsetStrategy="sqrt",
-            cacheNodeIds=True,
+            minInfoGain=LEAST_GAIN,
+            weightCol="weight",
             seed=self.seed,
-        )
-
-    def fit_stages(self, settings: Settings, examples: Examples) -> list[Model]:
-        starts = range(0, settings[ENSEMBLE_SIZE], _TREES_PER_GROVE)
-        groves = [partial(self._grove, [settings], examples, start) for start in starts]
-        return run_together(examples.rows.sparkSession, groves)
-
-    def nest_of(self, settings: Settings, counts: ClassCounts) -> Hashable:
-        return self._leaf_size(settings, counts)
-
-    def try_out(
-        self, nest: Sequence[Settings], examples: Examples, held_out: DataFrame
-    ) -> DataFrame:
-        """Grow one forest that covers the nest, and read each candidate off its first trees."""
-        spark, sizes = held_out.sparkSession, [settings[ENSEMBLE_SIZE] for settings in nest]
-
-        def grove_votes(start: int) -> Column:
-            cuts = [(settings[ENSEMBLE_SIZE] - start, tree_depth(settings)) for settings in nest]
-            return votes_at_cuts(export_trees(spark, self._grove(nest, examples, start)), cuts)
-
-        starts = range(0, max(sizes), _TREES_PER_GROVE)
-        votes = run_together(spark, [partial(grove_votes, s) for s in starts], _GROVES_AT_ONCE)
-        groves = {f"_grove_{number}": column for number, column in enumerate(votes)}
-        means = [sum(F.get(name, n) for name in groves) / size for n, size in enumerate(sizes)]
-        return held_out.withColumns(groves).withColumn(PROBABILITIES, F.array(*means))
-
-    def _grove(self, nest: Sequence[Settings], examples: Examples, start: int) -> Model:
-        """The trees from number ``start`` on, as many and as deep as any candidate needs them."""
-        users = [settings for settings in nest if settings[ENSEMBLE_SIZE] > start]
-        return self.fit(
-            max(users, key=tree_depth),
-            examples,
-            numTrees=min(_TREES_PER_GROVE, max(user[ENSEMBLE_SIZE] for user in users) - start),
-            seed=self.seed + start,
-            predictionCol=f"_prediction_{start}",
-        )
-
-    def _leaf_share(self, counts: ClassCounts) -> float:
-        return 1 / self.max_leaves if counts.total > self.max_leaves else 0.0
-
-    def _leaf_size(self, settings: Settings, counts: ClassCounts) -> int:
-        """The rows to demand of a leaf; 1 if even the rarer class needs as many for its share."""
-        implied = ceil(2 * min(counts) * self._leaf_share(counts))
-        return settings["min_samples_leaf"] if settings["min_samples_leaf"] > implied else 1
-
-
-class BoostedTrees(Family):
+        ).fit(examples.weighted(*self.class_weights(examples.counts)))
+
+    def _trials(self) -> Iterator[_Trial]:
+        """Only the deepest tree is grown: each shallower one is its top."""
+        for first, numbers, nest in self._nests("min_samples_leaf"):
+            depths = [tree_depth(settings) for settings in nest]
+            votes = partial(single_tree_votes, min_leaf=first["min_samples_leaf"], depths=depths)
+            yield _Trial(numbers, votes, max(depths))
+
+
+class RandomForest(Trees):
+    """Bagged trees."""
+
+    def fit(self, settings: Settings, examples: TreeExamples) -> Model:
+        shape = settings[ENSEMBLE_SIZE], tree_depth(settings), settings["min_samples_leaf"]
+        return BaggedForest.grow(examples, self.class_weights(examples.counts), *shape, self.seed)
+
+    def _trials(self) -> Iterator[_Trial]:
+        """One forest is grown per leaf size, and each candidate is the top of its first trees."""
+        for first, numbers, nest in self._nests("min_samples_leaf"):
+            sizes = [(settings[ENSEMBLE_SIZE], tree_depth(settings)) for settings in nest]
+            shapes = dict(zip(numbers, sizes, strict=True))
+            trees = range(max(shapes.values())[0])
+            for start in trees[::_TREES_PER_TRIAL]:
+                users = {number: shape for number, shape in shapes.items() if shape[0] > start}
+                votes = partial(
+                    bagged_votes,
+                    min_leaf=first["min_samples_leaf"],
+                    trees=trees[start : start + _TREES_PER_TRIAL],
+                    forests=list(users.values()),
+                    seed=self.seed,
+                )
+                yield _Trial(list(users), votes, max(depth for _, depth in users.values()))
+
+
+class BoostedTrees(Trees):
     """Gradient-boosted trees on log loss."""
 
     def class_weights(self, counts: ClassCounts) -> tuple[float, float]:
         """Label 1 weighs negatives over positives, and label 0 keeps weight 1."""
         return 1.0, counts.negatives / counts.positives
 
-    def estimator(self, settings: Settings, counts: ClassCounts) -> Estimator:
+    def fit(self, settings: Settings, examples: Examples) -> Model:
         return GBTClassifier(
             maxIter=settings[ENSEMBLE_SIZE],
             maxDepth=tree_depth(settings),
             stepSize=settings["learning_rate"],
             subsamplingRate=settings["subsample"],
+            weightCol="weight",
             seed=self.seed,
-        )
-
-    def nest_of(self, settings: Settings, counts: ClassCounts) -> Hashable:
-        return tuple(item for item in settings.items() if item[0] != ENSEMBLE_SIZE)
-
-    def try_out(
-        self, nest: Sequence[Settings], examples: Examples, held_out: DataFrame
-    ) -> DataFrame:
-        """Fit only the longest ensemble: each shorter one is its first trees."""
-        longest = self.fit(max(nest, key=lambda settings: settings[ENSEMBLE_SIZE]), examples)
-        cuts = [(settings[ENSEMBLE_SIZE], None) for settings in nest]
-        log_odds = votes_at_cuts(export_trees(held_out.sparkSession, longest), cuts)
-        return held_out.withColumn("_log_odds", log_odds).withColumn(
-            PROBABILITIES, F.transform("_log_odds", sigmoid)
-        )
+        ).fit(examples.weighted(*self.class_weights(examples.counts)))
+
+    def _trials(self) -> Iterator[_Trial]:
+        """Only the longest ensemble is grown: each shorter one is its first trees."""
+        for first, numbers, nest in self._nests("max_depth", "learning_rate", "subsample"):
+            sizes = [settings[ENSEMBLE_SIZE] for settings in nest]
+            votes = partial(
+                boosted_votes,
+                depth=tree_depth(first),
+                rate=first["learning_rate"],
+                subsample=first["subsample"],
+                sizes=sizes,
+                seed=self.seed,
+            )
+            yield _Trial(numbers, votes, max(sizes) * tree_depth(first))
 
 
 # The search grids.

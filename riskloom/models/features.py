@@ -1,15 +1,18 @@
 """Choose the columns that a model may see, and turn them into vectors."""
 
+import logging
 from bisect import bisect_left
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
-from pyspark.sql import DataFrame
-from pyspark.sql.types import FractionalType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from riskloom.functions.numbers import finite
 from riskloom.operators.encoding import count_levels
 from riskloom.operators.imputation import fill_numbers
 from riskloom.operators.leakage import ID_COLUMNS
@@ -18,7 +21,9 @@ from riskloom.operators.rfm import MEASURES
 from riskloom.operators.scaling import Scaling, standard_scalings
 from riskloom.operators.segments import CLUSTER
 from riskloom.schemas import LABEL, columns_of_kind
-from riskloom.session import collect_bounded, run_together
+from riskloom.session import run_together
+
+log = logging.getLogger(__name__)
 
 VECTOR = "features"
 
@@ -37,7 +42,8 @@ LEAKING_PREFIXES = (
 )
 
 # A model holds a parameter for every indicator, so their number has to be bounded.
-_MAX_INDICATORS = 100_000
+MAX_INDICATORS_SETTING = "spark.riskloom.maxIndicators"
+DEFAULT_MAX_INDICATORS = 100_000
 
 # The number of ranges into which Spark ML cuts a number before it grows trees.
 _TREE_BINS = 32
@@ -73,12 +79,14 @@ def safe_features(table: DataFrame, keep: Collection[str] = ()) -> Features:
 class FeatureSpace:
     """Median-filled numbers, then one indicator for every level but each column's first.
 
-    A number that has ``edges`` is replaced with the number of its bin.
+    A number that has ``edges`` is replaced with the number of its bin. Where there are more levels
+    than a model can hold, those of the largest columns are ``hashed`` into shared indicators.
     """
 
     fills: Mapping[str, float]
     scalings: Mapping[str, Scaling]
     indicators: Mapping[str, Sequence[str]]
+    hashed: Mapping[str, int]
     edges: Mapping[str, Sequence[float]] = field(default_factory=dict)
 
     @classmethod
@@ -90,17 +98,9 @@ class FeatureSpace:
             scaled = features.numeric if standardize else ()
             return fills, standard_scalings(fill_numbers(rows, fills), scaled)
 
-        def fit_indicators() -> dict[str, list[str]]:
-            if not features.categorical:
-                return {}
-            levels = count_levels(rows, features.categorical)
-            names: dict[str, list[str]] = {column: [] for column in features.categorical}
-            for row in collect_bounded(levels, _MAX_INDICATORS, "levels; exclude id-like columns"):
-                names[row.column_name].append(f"{row.column_name}={row.level}")
-            return {column: sorted(found)[1:] for column, found in names.items() if len(found) > 1}
-
+        fit_indicators = partial(_fit_indicators, rows, features.categorical)
         numbers, indicators = run_together(rows.sparkSession, [fit_numbers, fit_indicators])
-        return cls(*numbers, indicators)
+        return cls(*numbers, *indicators)
 
     @property
     def names(self) -> list[str]:
@@ -108,13 +108,23 @@ class FeatureSpace:
         return [*self.fills, *[name for names in self.indicators.values() for name in names]]
 
     def binned(self, rows: DataFrame) -> "FeatureSpace":
-        """The same space with its fractional numbers cut at their quantiles in ``rows``.
+        """The same space with its numbers cut at their quantiles in ``rows``.
 
-        Trees would cut them anyway. Doing it first makes many rows equal, so that the number of
-        examples is bounded by the combinations of bins and levels however many rows there are.
+        Trees would cut them anyway. Doing it first gives every trial and the refit the same cuts.
         """
-        fine = [c for c in self.fills if isinstance(rows.schema[c].dataType, FractionalType)]
-        return replace(self, edges=quantile_edges(fill_numbers(rows, self.fills), fine, _TREE_BINS))
+        filled = fill_numbers(rows, self.fills)
+        return replace(self, edges=quantile_edges(filled, list(self.fills), _TREE_BINS))
+
+    def value_of(self, name: str) -> Column:
+        """One of the ``names`` in its own units: a filled number, or an indicator's 0 or 1."""
+        if name in self.fills:
+            return F.coalesce(finite(F.col(name)), F.lit(self.fills[name]))
+        return (F.expr(_level_sql(name.partition("=")[0], self.hashed)) == name).cast("int")
+
+    @property
+    def shape(self) -> tuple[int, list[int]]:
+        """How many numbers there are, and how many indicators each text column has."""
+        return len(self.fills), [len(names) for names in self.indicators.values()]
 
     def encoder(self) -> PipelineModel:
         """Stock Spark ML stages that append the vector, so a saved model needs no custom class.
@@ -126,7 +136,7 @@ class FeatureSpace:
         assembler = VectorAssembler(inputCols=list(numbers), outputCol=VECTOR)
         if not self.indicators:
             return PipelineModel([deriving(numbers), assembler])
-        levels = ", ".join(f"ifnull('{column}=' || `{column}`, '')" for column in self.indicators)
+        levels = ", ".join(_level_sql(column, self.hashed) for column in self.indicators)
         vocabulary = self.names[len(numbers) :]
         return PipelineModel(
             [
@@ -147,12 +157,48 @@ class FeatureSpace:
         return filled if center is None else f"({filled} - ({center!r}D)) / {scale or 1.0!r}D"
 
 
+def vector_parts(numbers: int, levels: Sequence[int]) -> list[Column]:
+    """An encoded row of a binned space of that shape, as its ``bins`` and set ``indicators``."""
+    bins = F.array(*[f"_number_{index}" for index in range(numbers)])
+    places = F.unwrap_udt("_indicators")["indices"] if levels else F.array()
+    return [bins.cast("array<int>").alias("bins"), places.cast("array<int>").alias("indicators")]
+
+
 def deriving(expressions: Mapping[str, str]) -> SQLTransformer:
     """A pipeline stage that appends a column for each named SQL expression."""
     derived = "".join(f", {sql} AS {name}" for name, sql in expressions.items())
     return SQLTransformer(statement=f"SELECT *{derived} FROM __THIS__")
 
 
+def _fit_indicators(
+    rows: DataFrame, columns: Sequence[str]
+) -> tuple[dict[str, list[str]], dict[str, int]]:
+    """The indicators of each column, and the number of buckets of those that must be hashed."""
+    if not columns:
+        return {}, {}
+    limit = int(rows.sparkSession.conf.get(MAX_INDICATORS_SETTING, str(DEFAULT_MAX_INDICATORS)))
+    levels = count_levels(rows, columns).select("column_name", "level")
+    found, hashed = levels.limit(limit + 1).collect(), {}
+    if len(found) > limit:
+        buckets = max(limit // len(columns), 2)
+        sizes = levels.groupBy("column_name").count().collect()
+        hashed = {column: buckets for column, size in sizes if size > buckets}
+        log.warning("Levels of %s are hashed, see %s.", sorted(hashed), MAX_INDICATORS_SETTING)
+        found = levels.where(~F.col("column_name").isin(*hashed)).collect()
+        found += [(column, f"#{bucket}") for column in hashed for bucket in range(buckets)]
+    names: dict[str, list[str]] = {column: [] for column in columns}
+    for column, level in found:
+        names[column].append(f"{column}={level}")
+    return {column: sorted(own)[1:] for column, own in names.items() if len(own) > 1}, hashed
+
+
+def _level_sql(column: str, hashed: Mapping[str, int]) -> str:
+    level = f"`{column}`"
+    if column in hashed:
+        level = f"'#' || (crc32({level}) % {hashed[column]})"
+    return f"ifnull('{column}=' || {level}, '')"
+
+
 def _bin_sql(number: str, edges: Sequence[float], first_bin: int = 0) -> str:
     """A binary search for the number of edges below ``number``."""
     if not edges:

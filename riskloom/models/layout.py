@@ -10,8 +10,10 @@ from riskloom.session import T, run_together
 PARALLEL_FITS_SETTING = "spark.riskloom.parallelFits"
 DEFAULT_PARALLEL_FITS = 8
 
+TREE_ROWS_WORTH_A_TASK = 12_500
+
 _MOST_ROWS_PER_PARTITION = 250_000
-_SMALL_PARTITIONS = 16
+_SMALL_PARTITIONS = 8
 
 
 def in_fixed_order(

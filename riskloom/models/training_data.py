@@ -5,19 +5,23 @@ from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.models.features import VECTOR, Features, FeatureSpace, safe_features
-from riskloom.models.layout import in_fixed_order
-from riskloom.operators.ranking import copies_of, count_copies
+from riskloom.functions.numbers import sum_or_zero
+from riskloom.models.features import VECTOR, Features, FeatureSpace, safe_features, vector_parts
+from riskloom.models.layout import TREE_ROWS_WORTH_A_TASK, in_fixed_order
+from riskloom.models.task_trees import CodedRows, code_rows
+from riskloom.operators.ranking import copies_of, count_copies, unfold_copies
 from riskloom.operators.splits import (
     SPLIT,
     TEST_SHARE,
     TRAIN,
     balanced_fold,
     count_customer_rows,
+    hashed_share,
     holdout_side,
 )
 from riskloom.schemas import CUSTOMER, LABEL, TRANSACTION
@@ -25,6 +29,9 @@ from riskloom.session import SEED, cached, checkpointed, run_together, staged
 
 FOLD = "fold"
 
+# Deep trees grow with their rows, and a model has to fit into one process.
+MAX_TRAINING_ROWS = 500_000
+
 
 def binary_label() -> Column:
     """The label as Spark ML wants it. Declaring two classes saves each fit a scan to count them."""
@@ -98,6 +105,44 @@ class Examples:
         return replace(self, rows=self.rows.where(keep(F.col(FOLD))), tally=tally)
 
 
+@dataclass(frozen=True)
+class TreeExamples(Examples):
+    """One example for every row, repeats too, since leaf sizes and bootstraps count examples."""
+
+    space: FeatureSpace
+
+    @classmethod
+    def draw(
+        cls, rows: DataFrame, space: FeatureSpace, max_rows: int | None = None, seed: int = SEED
+    ) -> "TreeExamples":
+        """Encode all rows that have a ``fold``, or about ``max_rows`` drawn by a seeded hash.
+
+        The rows must be distinct, with their ``copies``.
+        """
+        total = rows.agg(sum_or_zero("copies")).first()[0]
+        share = min(1.0, max_rows / total) if max_rows and total else 1.0
+        copies = F.floor(share * F.col("copies") + hashed_share(*rows.columns, seed=seed))
+        drawn = rows.withColumn("copies", copies).where(F.col("copies") > 0)
+        groups = drawn.groupBy(FOLD, LABEL).agg(F.sum("copies")).collect()
+        tally = {(fold, label): size for fold, label, size in groups}
+
+        single = unfold_copies(drawn)
+        size = sum(tally.values())
+        ordered = in_fixed_order(single, single.columns, size, TREE_ROWS_WORTH_A_TASK)
+        encoder = space.encoder()
+        encoded = encoder.transform(ordered).withColumn("copies", F.lit(1))
+        kept = encoded.select(binary_label(), "copies", FOLD, VECTOR, *vector_parts(*space.shape))
+        return cls(checkpointed(kept), tally, encoder, space)
+
+    def coded(self) -> CodedRows:
+        """Collect binned examples at four bytes a column. Only for those drawn within a bound."""
+        table = self.rows.drop(VECTOR, "copies").toArrow()
+        numbers, levels = self.space.shape
+        labels, folds = (table[name].to_numpy().astype(np.int8) for name in ("label", FOLD))
+        codes = code_rows(table["bins"], table["indicators"], levels)
+        return CodedRows(codes, numbers, labels, folds)
+
+
 def split_customers(
     labelled: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED
 ) -> tuple[DataFrame, Column]:
@@ -113,12 +158,15 @@ class TrainingSet:
 
     ``rows`` has both sides, identical rows collapsed into one with their ``copies``: however
     often a row repeats, it takes up one row in one task and counts through its weight.
-    ``training`` is the training side, in class-balanced folds of whole customers.
+    ``training`` is the training side, in class-balanced folds of whole customers. Tree searches and
+    ensembles learn from at most about ``max_training_rows`` of it; every row is scored.
     """
 
     rows: DataFrame
     training: DataFrame
     space: FeatureSpace
+    max_training_rows: int
+    seed: int
 
     @classmethod
     def prepare(
@@ -128,6 +176,7 @@ class TrainingSet:
         fit_on_train: bool = False,
         test_share: float = TEST_SHARE,
         seed: int = SEED,
+        max_training_rows: int = MAX_TRAINING_ROWS,
     ) -> "TrainingSet":
         """Split and encode the rows labelled 0 or 1, by default on their leakage-safe features.
 
@@ -149,7 +198,13 @@ class TrainingSet:
                     lambda: staged(count_copies(rows).withColumn(SPLIT, side)),
                 ],
             )
-        return cls(distinct, distinct.where(F.col(SPLIT) == TRAIN).withColumn(FOLD, fold), space)
+        training = distinct.where(F.col(SPLIT) == TRAIN).withColumn(FOLD, fold)
+        return cls(distinct, training, space, max_training_rows, seed)
+
+    @cached_property
+    def size(self) -> int:
+        """The rows of the training side, repeats included."""
+        return self.training.agg(sum_or_zero("copies")).first()[0]
 
     @cached_property
     def examples(self) -> Examples:
@@ -157,6 +212,18 @@ class TrainingSet:
         return Examples.encode(self.training, self.space.encoder())
 
     @cached_property
-    def binned_examples(self) -> Examples:
-        """The training side, encoded for trees."""
-        return Examples.encode(self.training, self.space.binned(self.training).encoder())
+    def binned_space(self) -> FeatureSpace:
+        """The features as trees see them."""
+        return self.space.binned(self.training)
+
+    @cached_property
+    def tree_sample(self) -> TreeExamples:
+        """The training side within ``max_training_rows``, encoded for trees."""
+        bound = self.max_training_rows
+        return TreeExamples.draw(self.training, self.binned_space, bound, self.seed)
+
+    @cached_property
+    def tree_rows(self) -> TreeExamples:
+        """The whole training side, encoded for trees."""
+        is_whole = self.size <= self.max_training_rows
+        return self.tree_sample if is_whole else TreeExamples.draw(self.training, self.binned_space)

@@ -8,6 +8,7 @@ the chain skips the committed stages; on changed input it redoes them all.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.models.clustering import SEGMENTS
 from riskloom.models.families import LOGISTIC_REGRESSION
 from riskloom.models.training_data import TrainingSet
 from riskloom.models.tuning import evaluate
@@ -18,28 +19,47 @@ from riskloom.operators.splits import SPLIT
 from riskloom.plans.ingestion import load_lines
 from riskloom.plans.labelling import label_customers, report_labels
 from riskloom.plans.training import train_family
-from riskloom.schemas import CUSTOMER, LABEL, PROBABILITY, TRANSACTION
-from riskloom.sources.csv_exports import accepted_records, read_export_files
+from riskloom.schemas import CUSTOMER, LABEL, PROBABILITY, TRANSACTION, TRANSACTIONS
+from riskloom.session import SEED
+from riskloom.sources.csv_exports import DISPOSITION, accepted_records
+from riskloom.sources.csv_files import parse_files
 from riskloom.sources.files import fingerprint
 from riskloom.sources.outputs import OutputFolder
 from riskloom.sources.tables import locate_table, read_table, read_transactions
 
 
 def raw_csv_to_labelled_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    n_clusters: int = SEGMENTS,
+    random_state: int = SEED,
 ) -> DataFrame:
     """Take delivered CSV lines through ``records`` and ``processed`` to the ``labelled`` table."""
     lines = read_table(spark, data_dir, "csv_lines")
     tag = fingerprint(spark, locate_table(spark, data_dir, "csv_lines"))
-    return _label_lines(lines, OutputFolder(spark, output_dir), tag)
+    out = OutputFolder(spark, output_dir)
+    records = accepted_records(load_lines(lines, out, tag)).drop("delivered_at")
+    return _label_transactions(records, out, tag, n_clusters, random_state)
 
 
 def csv_files_to_labelled_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    n_clusters: int = SEGMENTS,
+    random_state: int = SEED,
 ) -> DataFrame:
-    """Take a CSV export, or a folder of them, to the ``labelled`` table."""
-    lines = read_export_files(spark, data_dir)
-    return _label_lines(lines, OutputFolder(spark, output_dir), fingerprint(spark, data_dir))
+    """Take a folder of CSV files, whatever their column order, to the ``labelled`` table.
+
+    Bad records stay in ``records``, quarantined with their file name and reason. A missing folder
+    or column fails the job before it has written anything.
+    """
+    parsed, tag = parse_files(spark, data_dir), fingerprint(spark, data_dir)
+    out = OutputFolder(spark, output_dir)
+    records = out["records"].write_once(tag, lambda: parsed, partition_by=[DISPOSITION])
+    transactions = accepted_records(records).select(*TRANSACTIONS.names)
+    return _label_transactions(transactions, out, tag, n_clusters, random_state)
 
 
 def transactions_to_risk_model(
@@ -70,18 +90,15 @@ def transactions_to_risk_model(
     )
 
 
-def _label_lines(lines: DataFrame, out: OutputFolder, tag: str) -> DataFrame:
-    records = accepted_records(load_lines(lines, out, tag)).drop("delivered_at")
-    return _label_transactions(records, out, tag)
-
-
-def _label_transactions(transactions: DataFrame, out: OutputFolder, tag: str) -> DataFrame:
+def _label_transactions(
+    transactions: DataFrame, out: OutputFolder, tag: str, segments: int = SEGMENTS, seed: int = SEED
+) -> DataFrame:
     processed = out["processed"].write_once(tag, lambda: enrich_transactions(transactions))
 
     def label() -> DataFrame:
-        labels = label_customers(processed, out)
+        labels = label_customers(processed, out, segments=segments, seed=seed)
         return with_labels(processed, labels.withColumn(CLUSTER, F.col(CLUSTER).cast("int")))
 
-    labelled = out["labelled"].write_once(tag, label)
+    labelled = out["labelled"].write_once(f"{tag}-k{segments}-seed{seed}", label)
     report_labels(labelled, out)
     return labelled

@@ -23,22 +23,27 @@ from riskloom.operators.segments import (
 )
 from riskloom.plans.inputs import load_segmentation
 from riskloom.schemas import CUSTOMER, LABEL, TRANSACTION
-from riskloom.session import checkpointed, small_table
+from riskloom.session import SEED, small_table
 from riskloom.sources.outputs import OutputFolder
 from riskloom.sources.tables import read_labels, read_transactions
 
 
 def label_customers(
-    transactions: DataFrame, out: OutputFolder, segmentation: Segmentation | None = None
+    transactions: DataFrame,
+    out: OutputFolder,
+    segmentation: Segmentation | None = None,
+    segments: int = SEGMENTS,
+    seed: int = SEED,
 ) -> DataFrame:
     """Give each customer a segment and the proxy label, fitting segments unless they are given.
 
     Writes ``segment_centers``, ``segment_profile`` (each segment's means and risk, and the chosen
     one) and ``customer_labels``, which is returned.
     """
-    customers = checkpointed(rfm(transactions))
+    customers = rfm(transactions)
     if segmentation is None:
-        segmentation = fit_segmentations(customers, rfm_scalings(customers))[SEGMENTS]
+        fitted = fit_segmentations(customers, rfm_scalings(customers), [segments], seed=seed)
+        segmentation = fitted[segments]
     assigned = segmentation.assign(customers)
     written = out.write_all(
         segment_centers=segmentation.to_table(out.spark), segment_profile=segment_profile(assigned)
@@ -52,7 +57,11 @@ def report_labels(labelled: DataFrame, out: OutputFolder) -> None:
 
 
 def build_proxy_labels(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    n_clusters: int = SEGMENTS,
+    random_state: int = SEED,
 ) -> DataFrame:
     """Cluster the customers, mark the least engaged cluster high risk and label each transaction.
 
@@ -61,7 +70,8 @@ def build_proxy_labels(
     transactions = read_transactions(spark, data_dir)
     out = OutputFolder(spark, output_dir)
     processed = out["processed"].write(enrich_transactions(transactions))
-    labelled = with_labels(processed, label_customers(processed, out))
+    labels = label_customers(processed, out, segments=n_clusters, seed=random_state)
+    labelled = with_labels(processed, labels)
     report_labels(out["labelled"].write(labelled.drop(CLUSTER)), out)
     return labelled.select(TRANSACTION, CUSTOMER, F.col(CLUSTER).cast("int"), LABEL)
 
@@ -79,11 +89,18 @@ def label_with_saved_segments(
     return labelled.select(TRANSACTION, CUSTOMER, CLUSTER, LABEL)
 
 
-def rfm_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def rfm_clusters(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    n_clusters: int = SEGMENTS,
+    random_state: int = SEED,
+) -> DataFrame:
     """Segment the customers by k-means, keeping ``rfm_scaling`` and ``segment_centers``."""
-    customers = checkpointed(rfm(read_transactions(spark, data_dir)))
+    customers = rfm(read_transactions(spark, data_dir))
     scalings = rfm_scalings(customers)
-    segmentation = fit_segmentations(customers, scalings)[SEGMENTS]
+    fitted = fit_segmentations(customers, scalings, [n_clusters], seed=random_state)
+    segmentation = fitted[n_clusters]
     fitted = [(name, *scaling) for name, scaling in scalings.items()]
     OutputFolder(spark, output_dir).write_all(
         rfm_scaling=small_table(spark, fitted, "measure string, mean double, deviation double"),
@@ -96,7 +113,7 @@ def rfm_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def rfm_cluster_count_sweep(spark: SparkSession, data_dir: str, largest: int = 8) -> DataFrame:
     """Cluster the customers for every k from 2 up, to judge whether three segments fit."""
-    customers = checkpointed(rfm(read_transactions(spark, data_dir)))
+    customers = rfm(read_transactions(spark, data_dir))
     scalings = rfm_scalings(customers)
     segmentations = fit_segmentations(customers, scalings, range(2, largest + 1))
     return cluster_costs(customers, scalings, segmentations)

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from riskloom.functions.risk import is_probability
 from riskloom.functions.times import month_start
 from riskloom.functions.windows import whole_summary
+from riskloom.models.calibration import apply_curves, fit_curves
 from riskloom.operators import metrics
 from riskloom.operators.drift import feature_drift, score_drift
 from riskloom.operators.labels import labelled_rows
-from riskloom.schemas import CATEGORY_COLUMNS, LABEL, MONEY_COLUMNS, PROBABILITY, TIME
+from riskloom.schemas import CATEGORY_COLUMNS, CUSTOMER, LABEL, MONEY_COLUMNS, PROBABILITY, TIME
+from riskloom.sources.outputs import OutputFolder
 from riskloom.sources.tables import read_labels, read_table, read_transactions
 
 _MODEL = ("model_name",)
@@ -48,6 +50,19 @@ def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.calibration(_judged_scores(spark, data_dir), _MODEL)
 
 
+def recalibrate_probabilities(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Correct every served probability to the share of high risk that its model really meets.
+
+    Each model's curve is fitted on the labelled customers and kept as ``calibration_curves``.
+    """
+    fitted = fit_curves(_judged_scores(spark, data_dir))
+    curves = OutputFolder(spark, output_dir)["calibration_curves"].write(fitted)
+    scores = _served_scores(spark, data_dir).select("score_id", *_MODEL, CUSTOMER, PROBABILITY)
+    return apply_curves(scores.distinct(), curves)
+
+
 def monthly_model_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each model's accuracy and ROC-AUC month by month, to reveal decay."""
     return metrics.performance_over_time(_judged_scores(spark, data_dir, _MONTH), _MODEL, _MONTH)

@@ -128,3 +128,26 @@ WITH scored AS (
 )
 {WITH_CATEGORY}
 """
+
+AUDIT_REQUESTS_AGAINST_HISTORY = f"""
+WITH {CLEAN}, {_REQUESTS},
+history AS (
+    SELECT request_id, count(amount) AS booked_count, coalesce(sum(amount), 0) AS booked_total,
+        avg(amount) AS booked_avg, if(count(amount) = 1, 0, stddev_samp(amount)) AS booked_std
+    FROM requests r
+    LEFT JOIN clean t ON t.customer_id = r.customer_id AND transaction_start_time < requested_at
+    GROUP BY request_id
+),
+booked AS (
+    SELECT * REPLACE (booked_count AS transaction_count, booked_total AS total_transaction_amount,
+        booked_avg AS avg_transaction_amount, booked_std AS std_transaction_amount)
+    FROM (SELECT *, {LINEAR_PROBABILITY} AS stated_probability FROM requests)
+    JOIN history USING (request_id)
+)
+SELECT *, (stated_probability >= 0.5) <> (booked_probability >= 0.5) AS decision_changes
+FROM (
+    SELECT request_id, customer_id, booked_count, booked_total, booked_avg, booked_std,
+        stated_probability, if(booked_count > 0, {LINEAR_PROBABILITY}, NULL) AS booked_probability
+    FROM booked
+)
+"""

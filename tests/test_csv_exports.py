@@ -1,7 +1,11 @@
 """Strict parsing of CSV lines, and CSV round trips. The corrupted lines are made up."""
 
 from datetime import datetime
+from pathlib import Path
 
+import pytest
+
+from riskloom.plans.chains import csv_files_to_labelled_table
 from riskloom.plans.ingestion import ingest_transaction_csv
 from riskloom.schemas import TRANSACTIONS
 from riskloom.sources.csv_exports import (
@@ -9,9 +13,9 @@ from riskloom.sources.csv_exports import (
     parse_lines,
     quarantined_lines,
     read_csv_table,
-    read_export_files,
     write_csv_table,
 )
+from riskloom.sources.csv_files import parse_files
 from tests.made_up import HEADER, LEVELS, MOMENTS, csv_line, csv_text, transaction
 from tests.support import as_frame, assert_same_rows, by_key
 
@@ -86,9 +90,37 @@ def test_a_table_survives_the_round_trip_through_csv(spark, tmp_path, as_if_larg
     assert_same_rows(read_csv_table(spark, path, TRANSACTIONS), table)
 
 
-def test_written_files_pass_the_strict_parser(spark, tmp_path):
-    rows = [transaction(1, product_id='a,"b" '), transaction(2, None, 1e21, None)]
-    table, path = as_frame(spark, "txns", rows), str(tmp_path / "csv")
+def test_files_are_read_by_their_own_headers(spark, tmp_path):
+    texts = [*filter(None, LEVELS), None, 'a,"b" ', '"', "back\\", " #x"]
+    texts += ["two\nlines", "cr\r\nlf\r"]
+    rows = [
+        transaction(n, text, n * 1e20, MOMENTS[n % len(MOMENTS)], transaction_id=f"{text}")
+        for n, text in enumerate(texts)
+    ]
+    table, path = as_frame(spark, "txns", rows), str(tmp_path / "csv files")
     write_csv_table(table, path)
-    records = accepted_records(parse_lines(read_export_files(spark, path)))
-    assert_same_rows(records.select(*TRANSACTIONS.names), table)
+    write_csv_table(table.selectExpr("1 AS Extra", *reversed(table.columns)), path, append=True)
+    records = accepted_records(parse_files(spark, path))
+    assert_same_rows(records.select(*TRANSACTIONS.names), table.union(table))
+
+
+def test_bad_records_of_a_file_are_quarantined(spark, tmp_path):
+    lines = [csv_text(1, amount="-Infinity", product_id='""', fraud_result='"1"'), "", "cut,off"]
+    lines += [csv_text(2, transaction_id='""'), csv_text(3, value="much"), f"{csv_text(4)},more"]
+    (tmp_path / "day [1].csv").write_text("\r\n".join([HEADER, *lines, ""]), "utf-8-sig")
+    parsed = parse_files(spark, str(tmp_path))
+    good = accepted_records(parsed).select("transaction_id", "amount", "product_id", "fraud_result")
+    assert good.collect() == [("t1", None, None, 1)]
+    bad = quarantined_lines(parsed).sort("line_id").select("file_name", "reject_reason").collect()
+    reasons = ("bad_record", "missing_id", "bad_number", "bad_record")
+    assert bad == [("day [1].csv", reason) for reason in reasons]
+
+
+def test_a_missing_folder_or_column_fails_before_anything_is_written(spark, tmp_path, out):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        csv_files_to_labelled_table(spark, str(tmp_path / "absent"), out.path)
+    (tmp_path / "good.csv").write_text(f"{HEADER}\n{csv_text(1)}")
+    (tmp_path / "short.csv").write_text(HEADER.replace("Amount,", ""))
+    with pytest.raises(ValueError, match="short.csv lacks the columns Amount"):
+        csv_files_to_labelled_table(spark, str(tmp_path), out.path)
+    assert not Path(out.path).exists()

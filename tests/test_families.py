@@ -1,4 +1,4 @@
-"""Search grids, and the shortcuts that let several candidates share one fit."""
+"""Search grids, and the shortcuts that let several candidates share their trees."""
 
 from dataclasses import replace
 
@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 from riskloom.models.families import (
     BOOSTED_TREES,
     DECISION_TREE,
-    PROBABILITIES,
+    LOGISTIC_REGRESSION,
     RANDOM_FOREST,
     positive_probability,
 )
-from riskloom.models.features import Features, safe_features
+from riskloom.models.features import MAX_INDICATORS_SETTING, Features, safe_features
 from riskloom.models.training_data import TrainingSet
+from riskloom.models.tuning import cross_validate, evaluate, fit_model, predict
 from riskloom.operators.features import enrich_transactions
+from riskloom.operators.ranking import unfold_copies
 from riskloom.plans.inputs import labelled_transactions
 from riskloom.schemas import CALENDAR_COLUMNS, CATEGORY_COLUMNS
+from riskloom.session import session_settings
 from riskloom.sources.tables import read_transactions
 
 
@@ -26,10 +29,16 @@ def data(spark, small_dir):
     return TrainingSet.prepare(labelled_transactions(spark, small_dir))
 
 
-def assert_columns_agree(rows, first, second):
-    pairs = np.array(rows.select(first, second).collect())
-    assert np.ptp(pairs) > 0
-    np.testing.assert_allclose(pairs[:, 0], pairs[:, 1], atol=1e-12)
+@pytest.fixture(scope="module")
+def separable(spark):
+    """20,000 rows of 100 customers, in which each row has 199 copies and tells its label."""
+    customer = F.col("id") % 100
+    return spark.range(20_000).select(
+        customer.alias("transaction_id"),
+        customer.cast("string").alias("customer_id"),
+        (customer % 2).cast("int").alias("is_high_risk"),
+        (customer % 2 * 10.0).alias("amount"),
+    )
 
 
 @pytest.mark.parametrize("family", [RANDOM_FOREST, BOOSTED_TREES], ids=lambda family: family.name)
@@ -55,52 +64,58 @@ def test_folds_hold_whole_training_customers(data):
     assert {row.fold for row in folds} == {0, 1, 2}
 
 
-def test_binning_collapses_rows_without_losing_their_weight(spark):
-    number = F.col("id")
-    rows = spark.range(20_000).select(
-        number.alias("transaction_id"),
-        (number % 100).cast("string").alias("customer_id"),
-        (number % 2).cast("int").alias("is_high_risk"),
-        F.sqrt(number).alias("amount"),
-    )
-    examples = TrainingSet.prepare(rows).binned_examples
-    size, copies = examples.rows.agg(F.count("*"), F.sum("copies")).first()
-    assert size == 32 * 3 * 2
-    assert copies == examples.counts.total == 16_000
-
-
-def test_the_first_boosted_trees_are_the_shorter_ensemble(data):
-    examples = data.binned_examples
-    short = {"n_estimators": 2, "max_depth": 3, "learning_rate": 0.1, "subsample": 0.8}
-    shared = BOOSTED_TREES.try_out([short | {"n_estimators": 5}, short], examples, examples.rows)
-    alone = BOOSTED_TREES.fit(short, examples)
-    scored = alone.transform(shared)
-    assert_columns_agree(scored, F.col(PROBABILITIES)[1], positive_probability(alone))
-
-
 @pytest.mark.parametrize("family", [DECISION_TREE, RANDOM_FOREST], ids=lambda family: family.name)
-def test_the_top_of_a_deep_tree_is_the_shallow_tree(family, data):
-    examples = data.binned_examples
-    nest = [{"n_estimators": 4, "max_depth": depth, "min_samples_leaf": 1} for depth in (9, 3)]
-    shared = family.try_out(nest, examples, examples.rows)
-    for number, settings in enumerate(nest):
-        alone = family.fit(settings, examples)
-        scored = alone.transform(shared)
-        assert_columns_agree(scored, F.col(PROBABILITIES)[number], positive_probability(alone))
-
-
-def test_the_refitted_forest_is_the_one_that_was_tried(data):
-    examples = data.binned_examples
-    settings = {"n_estimators": 60, "max_depth": 3, "min_samples_leaf": 2}
-    scored = RANDOM_FOREST.try_out([settings], examples, examples.rows)
-    groves = RANDOM_FOREST.fit_stages(settings, examples)
-    for grove in groves:
-        scored = grove.transform(scored)
-    assert [grove.getNumTrees for grove in groves] == [50, 10]
-    assert_columns_agree(scored, F.col(PROBABILITIES)[0], positive_probability(*groves))
-
-
-def test_a_tree_of_unlimited_depth_stays_within_its_leaves(data):
-    settings = {"n_estimators": 3, "max_depth": None, "min_samples_leaf": 1}
-    forest = replace(RANDOM_FOREST, max_leaves=16).fit(settings, data.binned_examples)
-    assert 1 < max(tree.numNodes for tree in forest.trees) < 2 * 16
+def test_leaf_sizes_count_repeated_rows(family, separable):
+    data = TrainingSet.prepare(separable)
+    assert data.tree_sample.rows.count() == data.tree_sample.counts.total == 16_000
+    for leaf, accuracy in ((5_000, 1), (12_000, pytest.approx(0.5, abs=0.25))):
+        settings = {"n_estimators": 3, "max_depth": 3, "min_samples_leaf": leaf}
+        model = fit_model(family, settings, data.tree_sample)
+        assert evaluate(predict(model, data.rows))["accuracy"] == accuracy
+
+
+def test_the_row_bound_thins_out_copies_and_spares_the_single_tree(separable):
+    data = TrainingSet.prepare(separable, max_training_rows=1_000)
+    assert data.tree_sample.rows.count() == pytest.approx(1_000, rel=0.03)
+    assert RANDOM_FOREST.final_examples(data).counts.total == data.tree_sample.rows.count()
+    assert DECISION_TREE.final_examples(data).counts.total == 16_000
+
+
+@pytest.mark.parametrize(
+    ("family", "grid"),
+    [
+        (DECISION_TREE, {"max_depth": (2, 3), "min_samples_leaf": (50,)}),
+        (RANDOM_FOREST, {"max_depth": (3, None), "n_estimators": (2, 30), "min_samples_leaf": [2]}),
+        (BOOSTED_TREES, {"max_depth": (2,), "n_estimators": (2, 6), "subsample": (1.0,)}),
+    ],
+    ids=["single", "bagged", "boosted"],
+)
+def test_shared_trials_predict_what_each_refit_does(family, grid, data):
+    family, examples = replace(family, grid=family.grid | grid, draws=None), data.tree_sample
+    tried = family.held_out_scores(examples, [1]).toPandas()
+    training, held_out = examples.hold_out(1)
+    for number, settings in enumerate(family.candidates()):
+        model = fit_model(family, settings, training)
+        rows = unfold_copies(data.training.where(F.col("fold") == 1))
+        refitted = model.transform(rows).select(positive_probability(model.stages[-1])).toPandas()
+        found = np.sort(tried.risk_probability[tried.candidate == number])
+        assert len(found) == held_out.counts.total and np.ptp(found) > 0
+        np.testing.assert_allclose(found, np.sort(refitted.to_numpy().ravel()), atol=1e-6)
+
+
+def test_the_ten_forests_of_the_search_all_differ(data):
+    assert len({tuple(aucs) for _, aucs in cross_validate(RANDOM_FOREST, data.tree_sample)}) == 10
+
+
+def test_a_logistic_fit_that_stops_short_is_refused(data):
+    with pytest.raises(RuntimeError, match="did not converge"):
+        LOGISTIC_REGRESSION.fit({"C": 1}, data.examples, maxIter=1)
+
+
+def test_levels_beyond_what_a_model_holds_share_indicators(spark, separable):
+    rows = separable.selectExpr("*", "customer_id AS shop", "string(amount) AS tier")
+    with session_settings(spark, {MAX_INDICATORS_SETTING: "20"}):
+        data = TrainingSet.prepare(rows.drop("amount"))
+    assert (data.space.hashed, data.space.shape) == ({"shop": 10}, (0, [9, 1]))
+    model = fit_model(LOGISTIC_REGRESSION, {"C": 1}, data.examples)
+    assert evaluate(predict(model, data.rows))["accuracy"] == 1
