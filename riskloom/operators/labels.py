@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.windows import whole_summary
 from riskloom.operators.joins import join_lookup
+from riskloom.operators.ranking import copies_of
 from riskloom.schemas import CUSTOMER, LABEL
 
 
@@ -24,6 +25,6 @@ def label_distribution(rows: DataFrame, label: str = LABEL) -> DataFrame:
     labelled = F.when(F.col(label).isNotNull(), F.col("row_count"))
     return (
         rows.groupBy(label)
-        .agg(F.count("*").alias("row_count"))
+        .agg(F.sum(copies_of(rows)).alias("row_count"))
         .withColumn("share", labelled / F.sum(labelled).over(whole_summary()))
     )

@@ -6,7 +6,7 @@ check however many columns there are.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.windows import whole_summary
@@ -104,30 +104,36 @@ def suspicious_correlations(training_rows: DataFrame, features: Sequence[str]) -
     )
 
 
-def separator_values(
-    table: DataFrame, columns: Sequence[str] | None = None, label: str = LABEL, min_classes: int = 2
+def class_profile(
+    table: DataFrame, columns: Sequence[str] | None = None, label: str = LABEL
 ) -> DataFrame:
-    """For each column with exactly one value in every class, that ``class_value`` per class.
+    """Per class, the null one too, and column: the class's ``copies`` and whether it has one value.
 
     Having one value means that the least equals the greatest, so nothing has to be made distinct.
-    Constant columns qualify too.
     """
     entries = [
         {
             "column_name": name,
             "class_value": F.min(name).cast("string"),
             "is_single": F.coalesce(F.min(name) == F.max(name), F.lit(False)),
+            "copies": F.count("*"),
         }
-        for name in columns or table.drop(label).columns
+        for name in columns or table.columns
     ]
-    column = Window.partitionBy("column_name")
-    separates = F.bool_and("is_single").over(column) & (F.count("*").over(column) >= min_classes)
-    return (
-        aggregate_each(table.where(F.col(label).isNotNull()), entries, by=[label])
-        .withColumn("separates", separates)
-        .where("separates")
-        .select("column_name", label, "class_value")
-    )
+    return aggregate_each(table, entries, by=[label])
+
+
+def separator_values(profile: DataFrame, label: str = LABEL, min_classes: int = 2) -> DataFrame:
+    """From a ``class_profile``, the columns with one value in every class, and those values.
+
+    Constant columns qualify too.
+    """
+    classes = profile.where(F.col(label).isNotNull() & (F.col("column_name") != label))
+    separates = F.bool_and("is_single") & (F.count("*") >= min_classes)
+    found = classes.groupBy("column_name").agg(separates.alias("separates")).where("separates")
+    names = [row.column_name for row in found.collect()]
+    separators = classes.where(F.col("column_name").isin(names))
+    return separators.select("column_name", label, "class_value")
 
 
 def separator_names(values: DataFrame) -> set[str]:
@@ -175,20 +181,27 @@ def exclusion_list(table: DataFrame, separators: set[str], label: str = LABEL) -
     return small_table(table.sparkSession, rows, "column_name string, position int, reason string")
 
 
-def inspect_columns(table: DataFrame, separators: set[str], label: str = LABEL) -> DataFrame:
-    """One row per column: kind, distinct values, and the signs of an id or of a leak."""
+def inspect_columns(
+    table: DataFrame,
+    size: int,
+    separators: set[str],
+    label: str = LABEL,
+    decimals: int | None = None,
+) -> DataFrame:
+    """One row per column of a table of ``size`` rows: kind, distinct values, and signs of a leak.
+
+    With ``decimals``, doubles are compared at that precision.
+    """
 
     def distinct() -> dict[str, int]:
-        counts = distinct_counts(table, related=_RELATED_COLUMNS, decimals=6)
+        counts = distinct_counts(table, related=_RELATED_COLUMNS, decimals=decimals)
         return dict(counts.select("column_name", "distinct_count").collect())
 
     def correlated() -> dict[str, float]:
         has_label = label in table.columns
         return dict(label_correlations(table, label=label).collect()) if has_label else {}
 
-    counts, correlations, size = run_together(
-        table.sparkSession, [distinct, correlated, table.count]
-    )
+    counts, correlations = run_together(table.sparkSession, [distinct, correlated])
     rows = [
         (
             position,

@@ -18,9 +18,11 @@ from riskloom.operators.cleaning import aggregate_each, stack_columns
 from riskloom.operators.encoding import count_levels, top_levels
 from riskloom.operators.quantiles import Quartiles
 from riskloom.schemas import kind_of
-from riskloom.session import small_table
+from riskloom.session import small_table, staged
 
 _NUMBER_STATISTICS = ("mean", "std", "min", "q25", "median", "q75", "max")
+_WHISKERS = ("low_whisker", "high_whisker")
+_OUTLIERS = ("low_outliers", "high_outliers", "outliers")
 
 
 def preview(frame: DataFrame, order: Sequence[str], rows: int = 5) -> DataFrame:
@@ -32,13 +34,6 @@ def preview(frame: DataFrame, order: Sequence[str], rows: int = 5) -> DataFrame:
     return frame.orderBy(*map(F.asc_nulls_last, keys)).limit(rows)
 
 
-def table_shape(frame: DataFrame) -> DataFrame:
-    """One row with the numbers of rows and columns."""
-    return frame.agg(
-        F.count("*").alias("row_count"), F.lit(len(frame.columns)).alias("column_count")
-    )
-
-
 def missing_values(frame: DataFrame) -> DataFrame:
     """The columns that have nulls, worst first; ties keep the table's column order."""
     entries = [
@@ -57,21 +52,15 @@ def missing_values(frame: DataFrame) -> DataFrame:
 
 def frequent_levels(frame: DataFrame, columns: Sequence[str], count: int = 10) -> DataFrame:
     """Each column's most frequent values, with their share of its non-null rows."""
-    non_null = frame.agg(F.map_from_arrays(F.lit(list(columns)), F.array(*map(F.count, columns))))
-    share = F.col("row_count") / non_null.scalar()[F.col("column_name")]
-    return top_levels(count_levels(frame, columns), count).select(
-        "column_name", "position", "level", "row_count", share.alias("share")
-    )
+    levels = staged(count_levels(frame, columns))
+    totals = levels.groupBy("column_name").agg(F.sum("row_count").alias("non_null"))
+    share = (F.col("row_count") / F.col("non_null")).alias("share")
+    top = top_levels(levels, count).join(totals, "column_name")
+    return top.select("column_name", "position", "level", "row_count", share)
 
 
-def summarize_columns(
-    frame: DataFrame, quartiles: Mapping[str, Quartiles], frequent: DataFrame
-) -> DataFrame:
-    """One row per column: gaps, most frequent text, and the spread and outliers of numbers.
-
-    ``quartiles`` covers the number columns, and ``frequent`` is the ``frequent_levels`` table of
-    at least the text columns. Everything else comes from one pass.
-    """
+def column_statistics(frame: DataFrame, quartiles: Mapping[str, Quartiles]) -> DataFrame:
+    """In one pass, a row per column with its gaps and, given its quartiles, spread and outliers."""
     entries = []
     for position, field in enumerate(frame.schema, start=1):
         name, kind = field.name, kind_of(field.dataType)
@@ -87,6 +76,11 @@ def summarize_columns(
                 **_describe(F.col(name) if kind == "number" else None, quartiles.get(name)),
             }
         )
+    return aggregate_each(frame, entries)
+
+
+def summarize_columns(statistics: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Join ``column_statistics`` with each text column's top value from ``frequent_levels``."""
     top = frequent.where(F.col("position") == 1).select(
         "column_name",
         F.lit("text").alias("kind"),
@@ -95,8 +89,7 @@ def summarize_columns(
     )
     is_constant = F.col("one_value") | (F.col("top_count") == F.col("non_null"))
     return (
-        aggregate_each(frame, entries)
-        .join(top, ["column_name", "kind"], "left")
+        statistics.join(top, ["column_name", "kind"], "left")
         .select(
             *("position", "column_name", "kind", "row_count", "non_null", "missing_pct"),
             F.coalesce(is_constant, F.lit(False)).alias("is_constant"),
@@ -105,13 +98,19 @@ def summarize_columns(
     )
 
 
-def histograms(frame: DataFrame, columns: Sequence[str], bins: int = 50) -> DataFrame:
+def histograms(
+    frame: DataFrame, columns: Sequence[str], bins: int = 50, statistics: DataFrame | None = None
+) -> DataFrame:
     """Equal-width bins between each column's extremes, empty bins included.
 
     The last bin includes its upper edge. A constant column gets a range of width 1 around it.
+    Passing the table's ``column_statistics`` saves the pass that finds the extremes.
     """
     values = stack_columns(frame, columns, "double", "number").dropna()
-    extremes = values.groupBy("column_name").agg(F.min("number"), F.max("number")).collect()
+    if statistics is None:
+        ends = F.min("number").alias("min"), F.max("number").alias("max")
+        statistics = values.groupBy("column_name").agg(*ends)
+    extremes = statistics.select("column_name", "min", "max").dropna().collect()
     ranges = {name: (lo, hi) if lo < hi else (lo - 0.5, hi + 0.5) for name, lo, hi in extremes}
     start = per_column({name: low for name, (low, _) in ranges.items()}).cast("double")
     width = per_column({name: high - low for name, (low, high) in ranges.items()}).cast("double")
@@ -132,26 +131,11 @@ def histograms(frame: DataFrame, columns: Sequence[str], bins: int = 50) -> Data
     )
 
 
-def box_statistics(
-    frame: DataFrame, columns: Sequence[str], quartiles: Mapping[str, Quartiles]
-) -> DataFrame:
-    """Quartiles, whiskers and outlier counts of each column that has values."""
-    entries = []
-    for name in columns:
-        number, box = F.col(name).cast("double"), quartiles.get(name, Quartiles(0.0, 0.0, 0.0))
-        low, high = number < box.low_fence, number > box.high_fence
-        entries.append(
-            {
-                "column_name": name,
-                **box._asdict(),
-                "low_whisker": F.least(F.min(F.when(~low, number)), F.lit(box.q25)),
-                "high_whisker": F.greatest(F.max(F.when(~high, number)), F.lit(box.q75)),
-                "low_outliers": F.count_if(low),
-                "high_outliers": F.count_if(high),
-                "outlier_pct": _percent_of_rows(F.count_if(low | high)),
-            }
-        )
-    return aggregate_each(frame, entries).where(F.col("column_name").isin(list(quartiles)))
+def box_statistics(statistics: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """From ``column_statistics``: quartiles, whiskers and outliers of columns that have values."""
+    chosen = statistics.where(F.col("column_name").isin(*columns) & (F.col("non_null") > 0))
+    outliers = ("low_outliers", "high_outliers", "outlier_pct")
+    return chosen.select("column_name", *Quartiles._fields, *_WHISKERS, *outliers)
 
 
 def outlier_rows(
@@ -312,13 +296,16 @@ def _percent_of_rows(count: Column) -> Column:
 
 def _describe(number: Column | None, box: Quartiles | None) -> dict[str, Column]:
     if number is None:
-        nothing = dict.fromkeys(_NUMBER_STATISTICS, double(None))
-        return nothing | {"outliers": F.lit(None).cast("long"), "outlier_pct": double(None)}
+        nothing = dict.fromkeys([*_NUMBER_STATISTICS, *_WHISKERS, "outlier_pct"], double(None))
+        return nothing | dict.fromkeys(_OUTLIERS, F.lit(None).cast("long"))
     number = number.cast("double")
     q25, median, q75 = map(double, box or (None, None, None))
-    outliers = F.count_if(~number.between(box.low_fence, box.high_fence) if box else F.lit(False))
+    low, high = number < double(box and box.low_fence), number > double(box and box.high_fence)
     values = (F.avg(number), F.stddev_samp(number), F.min(number), q25, median, q75, F.max(number))
-    return dict(zip(_NUMBER_STATISTICS, values, strict=True)) | {
-        "outliers": outliers,
-        "outlier_pct": _percent_of_rows(outliers),
+    return {
+        **dict(zip(_NUMBER_STATISTICS, values, strict=True)),
+        "low_whisker": F.least(F.min(F.when(~low, number)), q25),
+        "high_whisker": F.greatest(F.max(F.when(~high, number)), q75),
+        "outlier_pct": _percent_of_rows(F.count_if(low | high)),
+        **dict(zip(_OUTLIERS, map(F.count_if, (low, high, low | high)), strict=True)),
     }

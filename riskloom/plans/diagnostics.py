@@ -1,26 +1,34 @@
 """Jobs that look for label leakage in the labelled table."""
 
 import logging
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.numbers import sum_or_zero
 from riskloom.models.diagnostic_forest import SUSPICIOUS_IMPORTANCE, probe_with_forest
 from riskloom.operators import leakage, profiling
+from riskloom.operators.cleaning import comparable
 from riskloom.operators.joins import join_lookup
 from riskloom.operators.labels import label_distribution
 from riskloom.operators.runs import TOO_GOOD_ACCURACY
-from riskloom.plans.inputs import processed_with_labels
+from riskloom.plans.inputs import processed_as_stored
 from riskloom.schemas import CUSTOMER, LABEL, TIME, TRANSACTION, columns_of_kind
-from riskloom.session import cached, run_together, small_table
+from riskloom.session import checkpointed, run_together, small_table, staged
 from riskloom.sources.outputs import OutputFolder
-from riskloom.sources.tables import read_labels, read_transactions
+from riskloom.sources.tables import locate_table, read_labels, read_transactions
 
 log = logging.getLogger(__name__)
 
 _TOP_FEATURES = 10
 _SUSPICIOUS_ACCURACY_GAP = 0.01
+_SHAPE = "row_count bigint, column_count int, target string, target_found boolean"
+_TARGETS = {"risk_labels": LABEL, "txns": "fraud_result", "score_log": LABEL}
+
+# The precision at which sums that differ only by the order of their terms are equal.
+_SUM_DECIMALS = 6
 
 
 class _Finding(NamedTuple):
@@ -31,7 +39,7 @@ class _Finding(NamedTuple):
 
 
 def diagnose_leakage(table: DataFrame, out: OutputFolder) -> DataFrame:
-    """Run all leakage checks on a labelled table, side by side, and return their ``findings``.
+    """Run all leakage checks on a stored table, side by side, and return their ``findings``.
 
     Also writes ``issues`` (flags per kind of check), ``features_to_remove`` and ``preview``.
     """
@@ -49,7 +57,8 @@ def diagnose_leakage(table: DataFrame, out: OutputFolder) -> DataFrame:
         ]
 
     def separators() -> list[_Finding]:
-        found = leakage.separator_names(leakage.separator_values(table, numbers, min_classes=1))
+        profile = checkpointed(leakage.class_profile(table, numbers))
+        found = leakage.separator_names(leakage.separator_values(profile, min_classes=1))
         return [_Finding("separator", name, None, name in found) for name in numbers]
 
     def names() -> list[_Finding]:
@@ -72,9 +81,8 @@ def diagnose_leakage(table: DataFrame, out: OutputFolder) -> DataFrame:
             _Finding("accuracy_gap", "forest", gap, too_close and not too_good),
         ]
 
-    with cached(table):
-        out["preview"].write(profiling.preview(table, [TIME, TRANSACTION]))
-        results = run_together(out.spark, [duplicates, correlations, separators, names, forest])
+    out["preview"].write(profiling.preview(table, [TIME, TRANSACTION]))
+    results = run_together(out.spark, [duplicates, correlations, separators, names, forest])
     findings = small_table(
         out.spark,
         [finding for result in results for finding in result],
@@ -90,43 +98,94 @@ def diagnose_leakage(table: DataFrame, out: OutputFolder) -> DataFrame:
     )["findings"]
 
 
-def inspect_table(table: DataFrame, out: OutputFolder) -> DataFrame:
-    """Profile every column of a table and return the result, written as ``columns``.
+def inspect_table(
+    table: DataFrame, out: OutputFolder, target_col: str = LABEL, decimals: int | None = None
+) -> DataFrame:
+    """Profile every column of a stored table and return the result, written as ``columns``.
 
-    Also writes ``shape``, ``preview`` and ``exclusions`` and, if the table has the label,
-    ``label_distribution`` and ``separator_values``.
+    Also writes ``preview``, ``exclusions`` and ``shape``, which tells if the target was found. If
+    so, one aggregate gives the size, ``label_distribution`` and ``separator_values``.
     """
-    with cached(table):
-        out["shape"].write(profiling.table_shape(table))
-        reports = {"preview": profiling.preview(table, [TIME, TRANSACTION], rows=3)}
-        if LABEL in table.columns:
-            reports["label_distribution"] = label_distribution(table)
-            reports["separator_values"] = leakage.separator_values(table)
-        else:
-            log.warning("The table has no label column %s.", LABEL)
-        values = out.write_all(**reports).get("separator_values")
-        separators = set() if values is None else leakage.separator_names(values)
-        return out.write_all(
-            columns=leakage.inspect_columns(table, separators),
-            exclusions=leakage.exclusion_list(table, separators),
-        )["columns"]
+    found, separators = target_col in table.columns, set()
+    reports = {"preview": profiling.preview(table, [TIME, TRANSACTION], rows=3)}
+    if found:
+        profile = checkpointed(leakage.class_profile(table, label=target_col))
+        classes = profile.where(F.col("column_name") == target_col)
+        reports["label_distribution"] = label_distribution(classes, target_col)
+        reports["separator_values"] = leakage.separator_values(profile, target_col)
+        separators = leakage.separator_names(reports["separator_values"])
+        size = classes.agg(sum_or_zero("copies")).first()[0]
+    else:
+        log.warning("The table has no label column %s.", target_col)
+        size = table.count()
+    shape = [(size, len(table.columns), target_col, found)]
+    return out.write_all(
+        columns=leakage.inspect_columns(table, size, separators, target_col, decimals),
+        exclusions=leakage.exclusion_list(table, separators, target_col),
+        shape=small_table(out.spark, shape, _SHAPE),
+        **reports,
+    )["columns"]
+
+
+def diagnose_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, target_col: str = LABEL
+) -> DataFrame:
+    """Find ids and leaks in any one Parquet table, whose location is given as the data folder.
+
+    Every stored column is examined. One is ``suspect`` if its name hints at an outcome, if it
+    separates the target's classes or if it nearly restates the target. Writes ``duplicates`` beside
+    the reports of the column inspection.
+    """
+    table, out = comparable(spark.read.parquet(data_dir)), OutputFolder(spark, output_dir)
+    columns, _ = run_together(
+        spark,
+        [
+            lambda: inspect_table(table, out, target_col),
+            lambda: out["duplicates"].write(profiling.duplicate_counts(table)),
+        ],
+    )
+    restates = F.coalesce(F.abs("target_corr") > leakage.ALERT_CORRELATION, F.lit(False))
+    hints = F.col("keyword").isNotNull() | F.col("is_separator") | restates
+    return columns.select(
+        "column_name",
+        "position",
+        F.lit(target_col in table.columns).alias("target_found"),
+        *columns.drop("column_name", "position").columns,
+        (hints & (F.col("column_name") != target_col)).alias("suspect"),
+    )
+
+
+def diagnose_stored_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Run ``diagnose_table`` on the labels, transactions and score log, each with its target."""
+    out = OutputFolder(spark, output_dir)
+
+    def diagnose(name: str, target: str) -> DataFrame:
+        found = diagnose_table(spark, locate_table(spark, data_dir, name), out[name].path, target)
+        return found.select(F.lit(name).alias("table_name"), "*")
+
+    diagnoses = run_together(spark, [partial(diagnose, *entry) for entry in _TARGETS.items()])
+    return reduce(DataFrame.unionByName, diagnoses)
 
 
 def leakage_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check the labelled table for duplicates, give-away columns and too-good accuracy."""
-    return diagnose_leakage(processed_with_labels(spark, data_dir), OutputFolder(spark, output_dir))
+    table = staged(processed_as_stored(spark, data_dir, LABEL))
+    return diagnose_leakage(table, OutputFolder(spark, output_dir))
 
 
 def column_inspection_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, target_col: str = LABEL
 ) -> DataFrame:
     """Profile the labelled table's columns and mark likely ids, suspicious names and leaks."""
-    return inspect_table(processed_with_labels(spark, data_dir), OutputFolder(spark, output_dir))
+    table = staged(processed_as_stored(spark, data_dir))
+    return inspect_table(table, OutputFolder(spark, output_dir), target_col, _SUM_DECIMALS)
 
 
 def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen numeric columns most correlated with the label, graded by leak risk."""
-    return leakage.strongest_correlations(processed_with_labels(spark, data_dir))
+    return leakage.strongest_correlations(processed_as_stored(spark, data_dir, LABEL))
 
 
 def perfect_separators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,13 +196,17 @@ def perfect_separators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommended_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered list of columns to keep out of a model, each with its reason."""
-    table = processed_with_labels(spark, data_dir)
-    return leakage.exclusion_list(table, leakage.separator_names(leakage.separator_values(table)))
+    table = processed_as_stored(spark, data_dir)
+    if LABEL not in table.columns:
+        return leakage.exclusion_list(table, set())
+    values = leakage.separator_values(checkpointed(leakage.class_profile(table)))
+    return leakage.exclusion_list(table, leakage.separator_names(values))
 
 
 def leakage_forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten features that a forest on all columns leans on most, and how accurate it gets."""
-    importances, *accuracies = probe_with_forest(processed_with_labels(spark, data_dir))
+    table = staged(processed_as_stored(spark, data_dir, LABEL))
+    importances, *accuracies = probe_with_forest(table)
     rows = [
         (position, name, share, share > SUSPICIOUS_IMPORTANCE, *accuracies)
         for position, (name, share) in enumerate(importances[:_TOP_FEATURES], start=1)

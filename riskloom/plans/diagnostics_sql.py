@@ -1,7 +1,13 @@
 """What the leakage diagnostics return, stated in DuckDB SQL."""
 
 from riskloom.plans.exploration_sql import KIND, PEARSON
-from riskloom.plans.inputs_sql import PROCESSED_WITH_LABELS, RAW_COLUMNS, TIME_COLUMNS, union_for
+from riskloom.plans.inputs_sql import (
+    CLEAN,
+    PROCESSED_WITH_LABELS,
+    RAW_COLUMNS,
+    TIME_COLUMNS,
+    union_for,
+)
 
 _DERIVED = f"""{TIME_COLUMNS}
     total_transaction_amount avg_transaction_amount std_transaction_amount transaction_count
@@ -98,3 +104,49 @@ UNION ALL
 SELECT 'name', column_name, NULL, coalesce(list_position({_KEYWORDS}, keyword) <= 10, false)
 FROM features
 """
+
+
+def _diagnosis(table: str, columns: str, target: str) -> str:
+    found = target in columns.split()
+    label = target if found else "NULL::INT"
+    return union_for(
+        columns,
+        f"""SELECT '{table}' AS table_name, '{{c}}' AS column_name, {{i}} AS position,
+            {found} AS target_found, {KIND} AS kind, count(DISTINCT {{c}}) AS distinct_count,
+            distinct_count > 0.9 * count(*) AS high_cardinality,
+            list_filter({_KEYWORDS}, lambda word: contains('{{c}}', word))[1] AS keyword,
+            '{{c}}' = '{target}' AS is_target,
+            (SELECT {PEARSON} FROM (
+                SELECT TRY_CAST({{c}}::VARCHAR AS DOUBLE) AS x, {label} AS y FROM finite_{table}
+            ) WHERE x IS NOT NULL AND y IS NOT NULL) AS r,
+            (SELECT count(*) > 1 AND bool_and(n = 1) FROM (
+                SELECT count(DISTINCT {{c}}) AS n, {label} AS y FROM finite_{table} GROUP BY y
+            ) WHERE y IS NOT NULL) AS separates
+        FROM finite_{table}""",
+    )
+
+
+_STORED = {
+    "risk_labels": ("customer_id is_high_risk review_outcome limit_factor", "is_high_risk"),
+    "txns": (RAW_COLUMNS, "fraud_result"),
+    "score_log": ("score_id model_name customer_id scored_at risk_probability", "is_high_risk"),
+}
+
+DIAGNOSE_STORED_TABLE = f"""
+WITH {CLEAN},
+finite_txns AS (FROM clean),
+finite_risk_labels AS (
+    SELECT * REPLACE (if(isfinite(limit_factor), limit_factor, NULL) AS limit_factor)
+    FROM risk_labels
+),
+finite_score_log AS (
+    SELECT * REPLACE (if(isfinite(risk_probability), risk_probability, NULL) AS risk_probability)
+    FROM score_log
+)
+SELECT * EXCLUDE (is_target, r, separates),
+    if(kind = 'number' AND NOT is_target, r, NULL) AS target_corr,
+    separates AND NOT is_target AS is_separator,
+    NOT is_target AND (keyword IS NOT NULL OR separates OR coalesce(abs(target_corr) > 0.99, false))
+        AS suspect
+FROM ({" UNION ALL ".join(_diagnosis(table, *about) for table, about in _STORED.items())})
+"""

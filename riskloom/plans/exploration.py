@@ -13,7 +13,7 @@ from riskloom.schemas import (
     TRANSACTIONS,
     columns_of_kind,
 )
-from riskloom.session import run_together
+from riskloom.session import checkpointed, run_together
 from riskloom.sources.outputs import OutputFolder
 from riskloom.sources.tables import read_transactions
 
@@ -34,15 +34,19 @@ def eda_report(spark: SparkSession, data_dir: str, output_dir: str | None = None
         return out.write_all(
             top_categories=top_categories(spark, data_dir),
             preview=profiling.preview(transactions, [TIME, TRANSACTION]),
-            histograms=amount_histograms(spark, data_dir),
-            correlations=correlation_matrix(spark, data_dir),
+            correlations=profiling.correlations(transactions, _NUMBERS),
             daily_counts=daily_transaction_counts(spark, data_dir),
         )
 
-    charts, boxes = run_together(spark, [write_charts, lambda: quartiles(transactions, _NUMBERS)])
+    def measure() -> DataFrame:
+        boxes = quartiles(transactions, _NUMBERS)
+        return checkpointed(profiling.column_statistics(transactions, boxes))
+
+    charts, statistics = run_together(spark, [write_charts, measure])
     return out.write_all(
-        summary=profiling.summarize_columns(transactions, boxes, charts["top_categories"]),
-        box_plots=profiling.box_statistics(transactions, MONEY_COLUMNS, boxes),
+        summary=profiling.summarize_columns(statistics, charts["top_categories"]),
+        box_plots=profiling.box_statistics(statistics, MONEY_COLUMNS),
+        histograms=profiling.histograms(transactions, MONEY_COLUMNS, statistics=statistics),
     )["summary"]
 
 
@@ -63,9 +67,9 @@ def amount_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def box_plot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles, whiskers and outlier counts of amount and value."""
-    transactions = read_transactions(spark, data_dir)
-    boxes = quartiles(transactions, MONEY_COLUMNS)
-    return profiling.box_statistics(transactions, MONEY_COLUMNS, boxes)
+    money = read_transactions(spark, data_dir).select(*MONEY_COLUMNS)
+    statistics = profiling.column_statistics(money, quartiles(money, MONEY_COLUMNS))
+    return profiling.box_statistics(statistics, MONEY_COLUMNS)
 
 
 def iqr_outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """The leakage report and the side outputs of the inspection and exploration jobs."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from riskloom.plans import diagnostics, exploration, exploration_sql
 from riskloom.plans.diagnostics_sql import EXACT_LEAKAGE_FINDINGS
-from riskloom.sources.tables import read_transactions
+from riskloom.sources.tables import read_labels, read_transactions
 from tests.support import assert_same_rows, by_key, run_sql
 
 
@@ -44,12 +45,32 @@ def test_inspection_shows_what_a_separator_holds_per_class(spark, awkward_dir, o
     assert out["preview"].read().count() == 3
 
 
-def test_a_table_without_label_can_still_be_inspected(spark, bare_dir, out, caplog):
-    table = read_transactions(spark, bare_dir).select("customer_id", "amount")
-    assert diagnostics.inspect_table(table, out).count() == 2
+def store(folder, **tables):
+    for name, table in tables.items():
+        table.write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
+def test_an_absent_label_is_reported_and_not_invented(spark, bare_dir, tmp_path, out, caplog):
+    labels = read_labels(spark, bare_dir).drop("is_high_risk")
+    data_dir = store(tmp_path, txns=read_transactions(spark, bare_dir), risk_labels=labels)
+    report = by_key(diagnostics.column_inspection_report(spark, data_dir, out.path), "column_name")
+    assert len(report) == 34 and "is_high_risk" not in report
+    assert out["shape"].read().first()[2:] == ("is_high_risk", False)
     assert "no label column" in caplog.text
 
 
+def test_an_undeclared_leaking_column_is_flagged(spark, small_dir, tmp_path):
+    labels = read_labels(spark, small_dir)
+    leak = labels.select("customer_id", (7 * F.col("is_high_risk")).alias("back.office"))
+    rows = read_transactions(spark, small_dir).join(leak, "customer_id", "left")
+    rows = rows.withColumn("notes", F.create_map(F.lit("by"), "channel_id"))
+    data_dir = store(tmp_path, txns=rows, risk_labels=labels)
+    found = by_key(diagnostics.column_inspection_report(spark, data_dir), "column_name")
+    assert found["back_office"].is_separator and not found["notes"].is_separator
+    assert found["back_office"].target_corr == pytest.approx(1)
+
+
 def test_exploration_delivers_the_figures_behind_each_chart(spark, awkward_dir, out):
     exploration.eda_report(spark, awkward_dir, out.path)
     charts = {

@@ -69,6 +69,7 @@ STATED_IN_SQL = {
     splitting.split_summary_and_class_weights: splitting_sql.SPLIT_SUMMARY_AND_CLASS_WEIGHTS,
     splitting.customer_cv_folds: splitting_sql.CUSTOMER_CV_FOLDS,
     diagnostics.column_inspection_report: diagnostics_sql.COLUMN_INSPECTION_REPORT,
+    diagnostics.diagnose_stored_table: diagnostics_sql.DIAGNOSE_STORED_TABLE,
     diagnostics.target_correlations: diagnostics_sql.TARGET_CORRELATIONS,
     diagnostics.perfect_separators: diagnostics_sql.PERFECT_SEPARATORS,
     diagnostics.recommended_exclusions: diagnostics_sql.RECOMMENDED_EXCLUSIONS,
@@ -86,6 +87,7 @@ STATED_IN_SQL = {
     serving.score_request_batch: serving_sql.SCORE_REQUEST_BATCH,
     serving.score_with_saved_forest: serving_sql.SCORE_WITH_SAVED_FOREST,
     serving.score_all_customers: serving_sql.SCORE_ALL_CUSTOMERS,
+    serving.audit_requests_against_history: serving_sql.AUDIT_REQUESTS_AGAINST_HISTORY,
     serving.compare_saved_models: serving_sql.COMPARE_SAVED_MODELS,
     serving.explain_linear_scores: serving_sql.EXPLAIN_LINEAR_SCORES,
     serving.credit_scores: serving_sql.CREDIT_SCORES,

@@ -6,8 +6,18 @@ import pytest
 
 from riskloom.operators.features import enrich_transactions
 from riskloom.operators.scoring import answer_calls
-from riskloom.plans import exploration, features, preprocessing, serving, tracking
+from riskloom.plans import (
+    diagnostics,
+    exploration,
+    features,
+    labelling,
+    monitoring,
+    preprocessing,
+    serving,
+    tracking,
+)
 from riskloom.plans.inputs import load_linear_model, processed_with_labels
+from riskloom.session import session_settings
 from riskloom.sources.api_calls import parse_calls
 from riskloom.sources.csv_exports import parse_lines
 from riskloom.sources.tables import read_table, read_transactions
@@ -71,3 +81,39 @@ def test_filters_reach_the_scan(spark, small_dir, capsys):
     pushed = " ".join(re.findall("PushedFilters.*", capsys.readouterr().out))
     assert "EqualTo(status,3)" in pushed
     assert "EqualTo(metric_name,roc_auc)" in pushed
+
+
+def plans_run_by(spark, action):
+    """The final physical plan of every query that ``action`` runs."""
+    store, bus = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus()
+
+    def newest():
+        bus.waitUntilEmpty()
+        return store.executionsList().last().executionId()
+
+    spark.range(1).collect()
+    before = newest()
+    action()
+    found = [store.execution(number) for number in range(before + 1, newest() + 1)]
+    return [run.get().physicalPlanDescription() for run in found if run.isDefined()]
+
+
+@pytest.mark.parametrize(
+    ("job", "reads"),
+    [
+        (features.customer_rfm, 1),
+        (labelling.rfm_cluster_count_sweep, 1),
+        (diagnostics.column_inspection_report, 1),
+        (exploration.eda_report, 8),
+    ],
+)
+def test_few_queries_read_the_transactions_and_none_caches_them(job, reads, spark, small_dir):
+    plans = plans_run_by(spark, lambda: job(spark, small_dir).collect())
+    assert sum("txns.parquet" in plan for plan in plans) == reads
+    assert not any("InMemoryTableScan" in plan for plan in plans)
+
+
+def test_a_large_curve_meets_its_few_totals_without_a_shuffle(spark, small_dir):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        plan = plan_of(monitoring.roc_curve_points(spark, small_dir))
+    assert "SortMergeJoin" not in plan and "_salt" not in plan
