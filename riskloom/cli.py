@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -49,11 +50,11 @@ _JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of a job module that starts with a session and a data folder."""
     return {
         name: job
-        for module in _JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job)
         and job.__module__ == module.__name__
@@ -62,15 +63,15 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
     """Run one job. A job that writes nothing itself has its result stored under its name."""
-    options = vars(_parser().parse_args(argv))
+    options = vars(_parser(modules).parse_args(argv))
     name, output_dir, shown = (options.pop(key) for key in ("job", "output_dir", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
     spark = build_session(options.pop("master"), dict(options.pop("conf")))
 
-    job = jobs()[name]
+    job = jobs(modules)[name]
     if "output_dir" in inspect.signature(job).parameters:
         result = job(spark, output_dir=output_dir, **options)
     else:
@@ -79,7 +80,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(shown)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("data_dir", help="folder with the input tables")
     common.add_argument("output_dir", help="folder for the job's tables and models")
@@ -87,9 +88,9 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE")
     common.add_argument("--show", type=int, default=0, metavar="ROWS", help="print result rows")
 
-    parser = argparse.ArgumentParser("riskloom", description="Credit-risk data jobs on Spark.")
+    parser = argparse.ArgumentParser("riskloom", description="Run a data job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         summary = about.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, parents=[common], help=summary, description=about)
