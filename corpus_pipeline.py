@@ -12,7 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.corpus import TEXT, read_corpus_table, read_documents
+from riskloom.llm.corpus import TEXT, read_corpus_table, read_documents, read_training_labels
 from riskloom.llm.decontamination import drop_contaminated
 from riskloom.llm.jobs import STANDARD_MIX
 from riskloom.llm.mixing import mix_sources
@@ -24,8 +24,12 @@ from riskloom.sources.outputs import OutputFolder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a network trained on ``labels`` finds toxic; without both classes, drop nothing."""
-    return drop_toxic(docs, train_toxicity_model(docs, read_corpus_table(spark, sf_dir, "labels")))
+    """Drop what a network trained on the folder's labelled documents finds toxic.
+
+    Without labels of both classes, nothing is dropped.
+    """
+    model = train_toxicity_model(read_documents(spark, sf_dir), read_training_labels(spark, sf_dir))
+    return drop_toxic(docs, model)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

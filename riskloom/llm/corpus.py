@@ -21,6 +21,16 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return over_all_cores(read_corpus_table(spark, data_dir, "documents"), DOC_ID)
 
 
+def read_training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the labels that classifiers may learn from."""
+    return read_corpus_table(spark, data_dir, "labels").where(~label_held_out())
+
+
+def label_held_out() -> Column:
+    """Whether a document is in the third whose labels are kept for evaluation."""
+    return in_fold(1, 3)
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of the id's digits leaves the remainder ``fold``; false for null ids."""
     return (F.crc32(F.col(DOC_ID).cast("string")) % folds).eqNullSafe(fold)

@@ -3,7 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.corpus import DOC_ID, TEXT, in_fold, read_corpus_table, read_documents
+from riskloom.llm.corpus import (
+    DOC_ID,
+    TEXT,
+    in_fold,
+    label_held_out,
+    read_corpus_table,
+    read_documents,
+    read_training_labels,
+)
 from riskloom.llm.decontamination import contamination_report
 from riskloom.llm.language_model import LanguageModel
 from riskloom.llm.licenses import scan_licenses
@@ -52,15 +60,15 @@ def filter_page_urls(spark: SparkSession, data_dir: str, blocklist: str | None =
 def score_toxicity(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
     """Score every document for toxicity, holding a third of the labels out for evaluation."""
     docs = read_documents(spark, data_dir)
-    model = train_toxicity_model(docs, _training_labels(spark, data_dir))
+    model = train_toxicity_model(docs, read_training_labels(spark, data_dir))
     return docs.select(
-        DOC_ID, _label_held_out().alias("held_out"), model.score(F.col(TEXT)).alias("score")
+        DOC_ID, label_held_out().alias("held_out"), model.score(F.col(TEXT)).alias("score")
     ).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and keep those that pass the base rules and the boosted trees."""
-    judged = judge_quality(read_documents(spark, data_dir), _training_labels(spark, data_dir))
+    judged = judge_quality(read_documents(spark, data_dir), read_training_labels(spark, data_dir))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select(DOC_ID, *counts, "base_failed", "kept", "quality_score")
 
@@ -144,12 +152,4 @@ def classify_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         site = host_of(F.col("url")), section_of(F.col("url"))
     else:
         site = F.col("source"), F.col("lang")
-    return classify_quality(docs, _training_labels(spark, data_dir), *site)
-
-
-def _label_held_out() -> Column:
-    return in_fold(1, 3)
-
-
-def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_corpus_table(spark, data_dir, "labels").where(~_label_held_out())
+    return classify_quality(docs, read_training_labels(spark, data_dir), *site)

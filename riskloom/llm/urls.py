@@ -42,4 +42,4 @@ def canonical_url(url: Column) -> Column:
 
 
 def _part(url: Column, number: int) -> Column:
-    return F.regexp_extract(F.coalesce(url, F.lit("")), _PARTS, number)
+    return F.regexp_extract(F.coalesce(url.cast("string"), F.lit("")), _PARTS, number)
