@@ -25,7 +25,7 @@ from riskloom.plans import (
     tracking,
     training,
 )
-from riskloom.session import build_session
+from riskloom.session import build_session, scratch_space
 from riskloom.sources.outputs import OutputFolder
 from riskloom.streaming import scores, transactions
 
@@ -72,12 +72,13 @@ def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB
     spark = build_session(options.pop("master"), dict(options.pop("conf")))
 
     job = jobs(modules)[name]
-    if "output_dir" in inspect.signature(job).parameters:
-        result = job(spark, output_dir=output_dir, **options)
-    else:
-        result = OutputFolder(spark, output_dir)[name].write(job(spark, **options))
-    if shown:
-        result.show(shown)
+    with scratch_space(spark):
+        if "output_dir" in inspect.signature(job).parameters:
+            result = job(spark, output_dir=output_dir, **options)
+        else:
+            result = OutputFolder(spark, output_dir)[name].write(job(spark, **options))
+        if shown:
+            result.show(shown)
 
 
 def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:

@@ -18,6 +18,7 @@ T = TypeVar("T")
 
 SEED = 42
 
+_SCRATCH_PROPERTY = "riskloom.scratch"
 _BYTES_PER_SPLIT = 2 * 1024**2
 _DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -89,9 +90,28 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 
 def staged(frame: DataFrame) -> DataFrame:
     """Like ``checkpointed`` but as Parquet, so that a large table is compressed and prunable."""
-    folder = fresh_folder(frame.sparkSession)
+    spark = frame.sparkSession
+    scratch = spark.sparkContext.getLocalProperty(_SCRATCH_PROPERTY)
+    folder = f"{scratch}/{uuid.uuid4().hex}" if scratch else fresh_folder(spark)
     frame.write.parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Put the tables ``staged`` within a block into a new folder, and remove it at the end.
+
+    Write the block's results before it ends. Only this thread and its ``run_together`` take part.
+    """
+    context, folder = spark.sparkContext, fresh_folder(spark)
+    outer = context.getLocalProperty(_SCRATCH_PROPERTY)
+    context.setLocalProperty(_SCRATCH_PROPERTY, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCRATCH_PROPERTY, outer)
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 @contextmanager

@@ -1,6 +1,7 @@
 """Versioned outputs, and what jobs do when an input is missing."""
 
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.cli import jobs
 from riskloom.plans import serving
+from riskloom.session import run_together, scratch_space, staged
 from riskloom.streaming.scores import stream_score_requests
 from tests.made_up import bare_tables
 from tests.support import run_job, write_tables
@@ -60,3 +62,15 @@ def test_scoring_fails_without_its_model(job, spark, tmp_path, out):
     with pytest.raises(AnalysisException, match="model_"):
         run_job(job, spark, write_tables(tmp_path, **tables), out)
     assert not Path(out.path).exists()
+
+
+def test_scratch_space_removes_only_what_was_staged_within_it(spark):
+    def files_of(table):
+        return [Path(urlparse(file).path) for file in table.inputFiles()]
+
+    before = staged(spark.range(3))
+    with scratch_space(spark):
+        (inside,) = run_together(spark, [lambda: staged(before)])
+        assert inside.count() == 3
+    assert not any(file.exists() for file in files_of(inside))
+    assert before.count() == staged(before).count() == 3
