@@ -8,19 +8,30 @@ input as their operators in ``riskloom.llm`` do, and hand further columns on.
 """
 
 import argparse
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.corpus import TEXT, read_corpus_table, read_documents, read_training_labels
+from riskloom.llm.corpus import (
+    DOC_ID,
+    TEXT,
+    read_corpus_table,
+    read_documents,
+    read_training_labels,
+)
 from riskloom.llm.decontamination import drop_contaminated
 from riskloom.llm.jobs import STANDARD_MIX
 from riskloom.llm.mixing import mix_sources
 from riskloom.llm.pii import mask_personal_data
 from riskloom.llm.simhash import drop_near_duplicates
 from riskloom.llm.toxicity import drop_toxic, train_toxicity_model
-from riskloom.session import build_session, staged
+from riskloom.session import build_session, over_all_cores, scratch_space
+from riskloom.sources.files import fingerprint_of, list_files
 from riskloom.sources.outputs import OutputFolder
+from riskloom.sources.tables import table_path
+
+INPUTS = ("documents", "labels", "benchmark")
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,22 +75,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a data folder, and return the mix."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` of a data folder, and return the mix.
+
+    Each stage's result is kept under its name in the output folder. Started again on the same input
+    and output folder, the pipeline skips the stages that it has finished.
+    """
+    inputs = [list_files(spark, table_path(sf_dir, name)) for name in INPUTS]
+    tag = fingerprint_of(reduce(DataFrame.union, inputs))
+    docs, out = read_corpus_table(spark, sf_dir, "documents"), OutputFolder(spark, output_dir)
+    for name, stage in STAGES:
+        apply_stage = partial(stage, spark, over_all_cores(docs, DOC_ID), sf_dir)
+        with scratch_space(spark):
+            docs = out[name].write_once(tag, apply_stage)
     return docs
 
 
 def main() -> None:
-    """Run the pipeline and write the mix as ``training_mix`` into the output folder."""
+    """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
     parser.add_argument("data_dir", help="folder with documents, labels and benchmark")
-    parser.add_argument("output_dir", help="folder for the mix")
+    parser.add_argument("output_dir", help="folder for the result of each stage")
     options = parser.parse_args()
-    spark = build_session()
-    OutputFolder(spark, options.output_dir)["training_mix"].write(run(spark, options.data_dir))
+    run(build_session(), options.data_dir, options.output_dir)
 
 
 if __name__ == "__main__":

@@ -61,6 +61,9 @@ def test_each_stage_removes_or_changes_just_its_own_cases(spark, tmp_path, writt
     assert [name for name in uses_python if uses_python[name]] == ["toxicity", "simhash_near_dedup"]
 
 
-def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
-    mix = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, []))
-    assert mix.isEmpty() and {"doc_id", "text", "shard"} <= set(mix.columns)
+def test_an_empty_corpus_gives_an_empty_mix_and_a_rerun_redoes_nothing(spark, tmp_path, out):
+    data_dir = write_corpus(spark, tmp_path, [])
+    for _ in range(2):
+        mix = corpus_pipeline.run(spark, data_dir, out.path)
+        assert mix.isEmpty() and {"doc_id", "text", "shard"} <= set(mix.columns)
+    assert [len(out[name].versions()) for name, _ in corpus_pipeline.STAGES] == [1] * 5
