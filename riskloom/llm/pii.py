@@ -30,9 +30,9 @@ from riskloom.llm.pii_formats import (
 from riskloom.session import staged
 
 # Instances: digits in groups, or a token of six or more characters that has a digit or an at sign.
-_GROUPED_DIGITS = r"[+(]{0,2}[0-9]++(?:[\x20().-]{1,2}[0-9]++)++(?![\p{L}@_])"
+_GROUPED_DIGITS = r"[+(]{0,2}[0-9]++(?:[\x20().-]{1,2}[0-9]++(?![\p{L}@_]))++"
 _MIXED_TOKEN = r"(?=[\p{L}._%+/-]*+[0-9@])[\p{L}0-9@._%+/-]{5,}[\p{L}0-9]"
-_INSTANCE = rf"(?<![\p{{L}}0-9@._%+/-])(?:(?<![0-9][\x20)]){_GROUPED_DIGITS}|{_MIXED_TOKEN})"
+_INSTANCE = rf"(?<![\p{{L}}0-9@._%+/-])(?:{_GROUPED_DIGITS}|{_MIXED_TOKEN})"
 _SHORTEST_INSTANCE = 6
 
 # What makes a secret a seed: an assignment to a telling name, or a well-known key format.

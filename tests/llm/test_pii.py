@@ -93,11 +93,12 @@ def test_given_seeds_teach_a_new_kind_but_copies_teach_nothing(spark):
 def test_masking_replaces_spans_and_nothing_else(spark):
     long_runs = f"{'7' * 100_000} {'a' * 100_000} x@{'b.' * 50_000}"
     masked = {
-        "﻿😀 a.b@c.example﻿é 10.0.0.1": "﻿😀 [EMAIL]﻿é [IP]",
+        "\ufeff😀 a.b@c.example\ufeffé 10.0.0.1": "\ufeff😀 [EMAIL]\ufeffé [IP]",
         "x@1.2.3.4.example, 4111 1111 1111 1111.": "[EMAIL], [CARD].",
         'password=hunter22 and token = "0123abcd".': 'password=[SECRET] and token = "[SECRET]".',
         "Version 2.0 costs 4111111111111112": "Version 2.0 costs 4111111111111112",
         "+1 (202) 555-0143; " * 3000: "[PHONE]; " * 3000,
+        "1) " * 50_000 + "1st": "1) " * 50_000 + "1st",
         long_runs: f"{long_runs[:200_002]}[EMAIL].",
     }
     docs = corpus(spark, [*enumerate(masked), *enumerate(masked), *AWKWARD])
