@@ -16,11 +16,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.windows import rows_before, whole_summary
+from riskloom.functions.numbers import sum_or_zero
+from riskloom.functions.windows import rows_before
 from riskloom.llm.corpus import DOC_ID, KEY, TEXT, document_key, keyed, one_per_key
 from riskloom.llm.expressions import quotient, word_count
 from riskloom.llm.splitting_tree import deal_blocks
-from riskloom.operators.ranking import number_copies
+from riskloom.operators.ranking import number_copies, number_rows
 from riskloom.session import SEED, staged
 
 SOURCE = "source"
@@ -67,7 +68,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> MixPlan:
     """
     size = word_count(F.col(TEXT)).alias("size")
     documents = number_copies(docs.select(document_key(SOURCE), SOURCE, size))
-    sources = staged(_source_targets(documents, recipe))
+    sources = _source_targets(documents, recipe)
     documents = staged(_in_stream_order(documents, sources, recipe.seed))
 
     blocks = sources.agg(F.sum("quota")).first()[0] or 0
@@ -125,28 +126,28 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
 def _source_targets(documents: DataFrame, recipe: Recipe) -> DataFrame:
     """Water-filling: every source gets one level times its weight, or its cap if that is less.
 
-    Whichever sources are assumed to be capped, the level that the rest would need is no higher
-    than the true one, so that is the highest over all choices of the first to fill up.
+    The level is raised until the sources below their caps make up for those that have reached them.
     """
     totals = documents.groupBy(SOURCE).agg(
         F.sum("size").alias("source_size"), F.count("*").alias("source_rows")
     )
-    number = F.row_number().over(Window.orderBy(F.asc_nulls_last(SOURCE))) - 1
-    weighed = totals.withColumn("source_no", number).withColumn("weight", _weight(recipe.weights))
-
-    weight, cap = F.col("weight"), F.col("source_size") * recipe.max_repeats
-    everyone = whole_summary()
-    filling = Window.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "source_no")
-    capped = F.sum(cap).over(filling.rowsBetween(Window.unboundedPreceding, 0)) - cap
-    open_weight = F.sum(weight).over(everyone) - F.sum(weight).over(filling) + weight
-    needed = recipe.total_share * F.sum("source_size").over(everyone) - capped
-    level = F.coalesce(F.max("level").over(everyone), F.lit(0.0))
-    return (
-        weighed.withColumn("level", F.when(weight > 0, needed / open_weight))
-        .withColumn("target", F.least(cap.cast("double"), weight * level))
-        .withColumn("quota", F.ceil(F.col("target") / recipe.block_words))
-        .drop("level")
-    )
+    numbered = number_rows(totals, [], [F.asc_nulls_last(SOURCE)], "source_no")
+    sources = staged(numbered.withColumn("weight", _weight(recipe.weights)))
+
+    weight, cap, level = F.col("weight"), F.col("source_size") * recipe.max_repeats, 0.0
+    while True:
+        is_open = weight * level < cap
+        words, capped, open_weight = sources.agg(
+            F.sum("source_size"),
+            sum_or_zero(F.when(~is_open, cap)),
+            F.sum(F.when(is_open, weight.cast("decimal(38, 18)"))).cast("double"),
+        ).first()
+        needed = (recipe.total_share * words - capped) / open_weight if open_weight else level
+        if needed <= level:
+            break
+        level = needed
+    target = F.least(cap.cast("double"), weight * level)
+    return sources.withColumns({"target": target, "quota": F.ceil(target / recipe.block_words)})
 
 
 def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:

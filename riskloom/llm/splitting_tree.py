@@ -7,37 +7,49 @@ shuffle, every quota is met exactly, and no block is listed before the leaves ar
 (Sanders et al. 2018). Random numbers are hashes of the node, so a lost task draws the same again.
 """
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.windows import rows_before
 from riskloom.llm.expressions import let, quotient
 from riskloom.session import SEED, staged
 
-_QUOTAS = "array<struct<source_no: int, first: bigint, count: bigint>>"
+_QUOTAS = "array<struct<source_no: bigint, first: bigint, count: bigint>>"
 _LEVELS_PER_STAGE = 5
-_WIDE = "decimal(38, 0)"
 
 # Farther than this many standard deviations, and as many counts, lies no mass that a double holds.
 _TAIL = 8
 
 
-def deal_blocks(quotas: DataFrame, shards: int, seed: int = SEED) -> DataFrame:
+def deal_blocks(
+    quotas: DataFrame, shards: int, seed: int = SEED, sources_per_tree: int = 1_024
+) -> DataFrame:
     """One row per block slot: ``source_no``, ``slot`` below that source's ``quota``, and ``shard``.
 
     The numbers of slots in any two shards differ by one at most. A node is one row with an entry
-    for each source that it has blocks of.
+    for each source that it has blocks of. To keep that row small, every ``sources_per_tree``
+    sources get a tree of their own, and the trees take turns at filling the shards.
     """
+    trees = max(ceil(quotas.count() / sources_per_tree), 1)
     entry = F.struct("source_no", F.lit(0).alias("first"), F.col("quota").alias("count"))
-    nodes = quotas.where(F.col("quota") > 0).agg(
-        F.lit(0).cast("long").alias("low"),
-        F.lit(shards).cast("long").alias("high"),
-        F.sort_array(F.collect_list(entry)).cast(_QUOTAS).alias("quotas"),
+    entries = F.sort_array(F.collect_list(entry)).cast(_QUOTAS)
+    turn = F.coalesce(F.sum("blocks").over(rows_before([], ["tree"])), F.lit(0))
+    nodes = (
+        quotas.where(F.col("quota") > 0)
+        .groupBy((F.col("source_no") % trees).alias("tree"))
+        .agg(entries.alias("quotas"), F.sum("quota").alias("blocks"))
+        .withColumns({"low": F.lit(0).cast("long"), "high": F.lit(shards).cast("long")})
+        .withColumns({"turn": turn, "next_turn": turn + F.col("blocks")})
     )
-    children = F.inline(_children(seed))
+    cores = quotas.sparkSession.sparkContext.defaultParallelism
+    nodes = nodes.repartition(cores, "turn")
+    children = F.inline(_children(shards, seed))
     for level in range(1, (shards - 1).bit_length() + 1):
-        nodes = nodes.select(children)
+        nodes = nodes.select("turn", "next_turn", children)
         if level % _LEVELS_PER_STAGE == 0:
-            nodes = staged(nodes).repartition("low")
+            nodes = staged(nodes).repartition(cores, "turn", "low")
     return nodes.select(F.col("low").alias("shard"), F.inline("quotas")).select(
         "source_no",
         F.explode(F.sequence("first", F.col("first") + F.col("count") - 1)).alias("slot"),
@@ -74,11 +86,18 @@ def hypergeometric(marked: Column, pool: Column, draws: Column, salt: Column) ->
     return F.aggregate(F.sequence(fewest, most), start, visit, lambda walk: walk["chosen"])
 
 
-def _children(seed: int) -> Column:
+def _children(shards: int, seed: int) -> Column:
     """The two halves of a node, or the node itself if it is a single shard."""
     low, high, quotas = F.col("low"), F.col("high"), F.col("quotas")
     middle = quotient(low + high, 2)
-    blocks = F.aggregate(quotas["count"], F.lit(0).cast("long"), lambda a, b: a + b)
+
+    def places_below(end: Column) -> Column:
+        """The tree's places in shards ``low`` to below ``end``; place p is in shard p % shards."""
+        earlier, until_next = (
+            quotient(turn, shards) * (end - low) + F.greatest(low, F.least(turn % shards, end))
+            for turn in (F.col("turn"), F.col("next_turn"))
+        )
+        return until_next - earlier
 
     def state(pool: Column, draws: Column, drawn: Column) -> Column:
         return F.struct(pool.alias("pool"), draws.alias("draws"), drawn.alias("drawn"))
@@ -103,7 +122,6 @@ def _children(seed: int) -> Column:
         )
         return F.array(node(low, middle, left), node(middle, high, right))
 
-    for_left = quotient(blocks.cast(_WIDE) * (middle - low), high - low)
-    urn = state(blocks, for_left, F.array().cast("array<bigint>"))
+    urn = state(places_below(high), places_below(middle), F.array().cast("array<bigint>"))
     split = let(F.aggregate(quotas, urn, draw, lambda emptied: emptied["drawn"]), halves)
     return F.when(high - low > 1, split).otherwise(F.array(node(low, high, quotas)))

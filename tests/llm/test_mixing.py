@@ -97,6 +97,15 @@ def test_the_tree_meets_quotas_exactly_with_hypergeometric_scatter(spark):
     assert of_first.var() == pytest.approx(40 * 0.75 * 0.25, rel=0.15)
 
 
+def test_several_trees_fill_the_shards_evenly(spark):
+    quotas = {source: source % 7 for source in range(100)}
+    table = small_table(spark, quotas.items(), "source_no int, quota long")
+    slots = deal_blocks(table, 37, sources_per_tree=8).toPandas()
+    expected = [(source, slot) for source, quota in quotas.items() for slot in range(quota)]
+    assert sorted(zip(slots.source_no, slots.slot)) == expected
+    assert set(np.bincount(slots.shard, minlength=37)) == {7, 8}
+
+
 def test_draws_follow_the_hypergeometric_law(spark):
     def draw(size, *urn):
         draws = spark.range(size).select(hypergeometric(*map(F.lit, urn), F.col("id")))
