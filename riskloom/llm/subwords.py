@@ -21,8 +21,8 @@ from riskloom.llm.words import (
 
 NGRAM_LENGTHS = range(3, 6)
 
-# A likelihood-ratio statistic that chance exceeds for about one feature in 20,000.
-_SIGNIFICANT = 16.5
+# A likelihood-ratio statistic that chance exceeds for about one feature in 1,000.
+_SIGNIFICANT = 10.83
 _CONTEXT_WORDS = 128
 
 

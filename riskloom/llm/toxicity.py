@@ -55,6 +55,7 @@ class ToxicitySettings:
     windows_per_step: int = 48
     learning_rate: float = 0.02
     embedding_rate: float = 0.001
+    input_noise: float = 0.1
     seed: int = SEED
 
 
@@ -186,18 +187,27 @@ def fit_network(texts: pa.Array, toxic: np.ndarray, settings: ToxicitySettings)
         classes = [worst[targets[worst] == label] for label in (0, 1)]
         for _ in range(settings.steps_per_epoch):
             batch = np.concatenate([rng.choice(c, settings.windows_per_step // 2) for c in classes])
-            gradients = _gradients(model, windows.words[batch].T, windows.spelling, targets[batch])
+            words = windows.words[batch].T
+            gradients = _gradients(model, words, windows.spelling, targets[batch], rng)
             optimizer.step(gradients, pace=1 - epoch / settings.epochs)
     return model
 
 
 def _gradients(
-    model: ToxicityModel, words: np.ndarray, spelling: Spelling, targets: np.ndarray
+    model: ToxicityModel,
+    words: np.ndarray,
+    spelling: Spelling,
+    targets: np.ndarray,
+    rng: np.random.Generator,
 ) -> list[np.ndarray]:
-    """The gradients of the mean log loss, for the embeddings and then for the network."""
+    """The gradients of the mean log loss, for the embeddings and then for the network.
+
+    Noise on the inputs drowns the faint differences by which a small sample could be memorized.
+    """
     present = words != _PADDING
-    vectors = np.zeros((*words.shape, model.settings.embedding_size), np.float32)
-    vectors[present] = spelling.embed(words[present], model.embeddings)
+    noise = rng.standard_normal((*words.shape, model.settings.embedding_size), np.float32)
+    vectors = model.settings.input_noise * noise
+    vectors[present] += spelling.embed(words[present], model.embeddings)
     trace = model.network.forward(np.ascontiguousarray(vectors.mT), present)
     errors = (sigmoid(trace.logits) - targets) / len(targets)
     d_network, d_inputs = model.network.backward(trace, errors)
