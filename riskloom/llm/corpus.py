@@ -10,6 +10,9 @@ DOC_ID = "doc_id"
 TEXT = "text"
 KEY = "key"
 
+# The type that a key has when read back. Joining it with any other would cost a further shuffle.
+_KEY_TYPE = f"struct<{DOC_ID}: bigint, digest: bigint>"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<name>.parquet`` of a data folder with all its stored columns."""
@@ -42,7 +45,7 @@ def document_key(*more: str) -> Column:
     It is never null and tells apart different texts that share an id.
     """
     content = [part for name in (TEXT, *more) for part in (F.col(name), F.isnull(name))]
-    return F.struct(F.col(DOC_ID), F.xxhash64(*content).alias("digest")).alias(KEY)
+    return F.struct(F.col(DOC_ID), F.xxhash64(*content)).cast(_KEY_TYPE).alias(KEY)
 
 
 def keyed(docs: DataFrame, *more: str) -> DataFrame:

@@ -70,7 +70,7 @@ def drop_near_duplicates(
     """Keep exactly one row of each group: that with the smallest id, null ids coming last."""
     _, leaders = _group(docs, shingle_words, max_distance)
     staying = leaders.where("leads").select(F.col("leader").alias(KEY))
-    return one_per_key(keyed(docs)).join(staying, KEY, "left_semi").select("row.*")
+    return one_per_key(keyed(docs)).join(staying, KEY).select("row.*")
 
 
 def link_fingerprints(

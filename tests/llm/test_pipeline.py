@@ -1,5 +1,7 @@
 """Each stage of the pipeline takes effect, and the native operators run no Python."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -61,6 +63,12 @@ def test_each_stage_removes_or_changes_just_its_own_cases(spark, tmp_path, writt
     assert [name for name in uses_python if uses_python[name]] == ["toxicity", "simhash_near_dedup"]
 
 
+@pytest.mark.parametrize("name", ["simhash_near_dedup", "source_mixing"])
+def test_texts_are_shuffled_by_their_key_only_once(spark, name, as_if_large):
+    result = dict(corpus_pipeline.STAGES)[name](spark, corpus(spark, ROWS[:9]), "")
+    assert len(re.findall(r"Exchange hashpartitioning\((?:cast\()?key#", plan_of(result))) == 2
+
+
 def test_an_empty_corpus_gives_an_empty_mix_and_a_rerun_redoes_nothing(spark, tmp_path, out):
     data_dir = write_corpus(spark, tmp_path, [])
     for _ in range(2):
