@@ -12,7 +12,7 @@ from tests.made_up import HEADER, csv_text
 from tests.support import assert_same_rows, run_sql, sql_rows, write_tables
 
 
-def stop(*_):
+def stop(*_, **__):
     raise InterruptedError
 
 
