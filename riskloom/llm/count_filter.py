@@ -32,12 +32,13 @@ from riskloom.llm.words import (
     slices,
     sum_by_key,
 )
-from riskloom.session import staged
+from riskloom.session import session_settings, staged
 
 # Keys of single tokens are odd and those of longer n-grams even.
 END, _START = 1, 3
 
 _SHARDS = "shard long, blocks binary, words binary, counts binary, tokens long"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _TEXT_BYTES_PER_SHARD = 4 * 1024**2
 _KEYS_PER_TALLY = 3_000_000
 
@@ -120,7 +121,13 @@ def build_shards(
 
     tally = partial(_tally, order=settings.order, shards=shards)
     tallies = docs.select(TEXT).mapInArrow(tally, "shard long, keys binary, counts binary")
-    return staged(tallies.groupBy("shard").applyInArrow(build, _SHARDS)), shards
+    return staged_and_freed(tallies.groupBy("shard").applyInArrow(build, _SHARDS)), shards
+
+
+def staged_and_freed(frame: DataFrame) -> DataFrame:
+    """Stage a table and have Spark drop the shuffle files behind it now, not at some later time."""
+    with session_settings(frame.sparkSession, {_SHUFFLE_CLEANUP: "true"}):
+        return staged(frame)
 
 
 def load_filter(table: DataFrame, shards: int) -> CountFilter:

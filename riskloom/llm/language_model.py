@@ -11,7 +11,7 @@ in its shards, and the probes are sent to them instead. The scores are the same
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 from math import ceil
 from typing import NamedTuple
@@ -30,6 +30,7 @@ from riskloom.llm.count_filter import (
     ngram_keys,
     pack,
     shard_runs,
+    staged_and_freed,
     unpack,
 )
 from riskloom.llm.words import SLICE_BYTES, per_text, raw_bytes, run_starts
@@ -38,6 +39,9 @@ from riskloom.session import staged
 _SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
 _WORD_PRIOR = 0.1
 
+# Probes and answers take several times the space of their texts, so only a part is under way.
+_WAVES = 4
+
 # A context seen c times leans on the shorter one with the weight of 8 c^0.75 sightings: the words
 # that can follow it grow with its count, as by Heaps' law.
 _PRIOR_FACTOR, _PRIOR_POWER = 8.0, 0.75
@@ -122,11 +126,16 @@ class LanguageModel:
         return docs.select(DOC_ID, scores.alias("scores")).select(DOC_ID, "scores.*")
 
     def _score_at_shards(self, docs: DataFrame) -> DataFrame:
-        """Let bundles of documents send their distinct keys to the shards for answers."""
-        scorer, shards = self.scorer, self.shards
+        """Deal the documents into bundles, and score those in a few waves."""
         bundles = max(ceil(_measure(docs)[1] / SLICE_BYTES), 1)
         bundle = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(bundles))
         bundled = staged(docs.withColumn("bundle", bundle))
+        waves = [bundled.where(F.col("bundle") % _WAVES == n) for n in range(min(_WAVES, bundles))]
+        return reduce(DataFrame.union, [staged_and_freed(self._ask_shards(w)) for w in waves])
+
+    def _ask_shards(self, bundled: DataFrame) -> DataFrame:
+        """Let each bundle send its distinct keys to the shards, and score it by their answers."""
+        scorer, shards = self.scorer, self.shards
 
         def ask(rows: pa.Table) -> pa.Table:
             keys = np.sort(ngram_keys(rows[TEXT].combine_chunks(), scorer.settings.order)[0], None)
