@@ -38,9 +38,12 @@ from riskloom.session import session_settings, staged
 END, _START = 1, 3
 
 _SHARDS = "shard long, blocks binary, words binary, counts binary, tokens long"
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _TEXT_BYTES_PER_SHARD = 4 * 1024**2
 _KEYS_PER_TALLY = 3_000_000
+_FRUGAL_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -125,8 +128,8 @@ def build_shards(
 
 
 def staged_and_freed(frame: DataFrame) -> DataFrame:
-    """Stage a table and have Spark drop the shuffle files behind it now, not at some later time."""
-    with session_settings(frame.sparkSession, {_SHUFFLE_CLEANUP: "true"}):
+    """Stage a table in small batches, leaving memory to the filter, and drop its shuffle files."""
+    with session_settings(frame.sparkSession, _FRUGAL_SETTINGS):
         return staged(frame)
 
 

@@ -123,7 +123,9 @@ class LanguageModel:
             return scorer.score(texts, partial(counts.look_up, settings=scorer.settings))
 
         scores = per_text(kernel, f"struct<{_SCORES}>", F.col(TEXT))
-        return docs.select(DOC_ID, scores.alias("scores")).select(DOC_ID, "scores.*")
+        scored = staged_and_freed(docs.select(DOC_ID, scores.alias("scores")))
+        shared.destroy()
+        return scored.select(DOC_ID, "scores.*")
 
     def _score_at_shards(self, docs: DataFrame) -> DataFrame:
         """Deal the documents into bundles, and score those in a few waves."""
