@@ -11,7 +11,7 @@ windows that match are shuffled.
 """
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -36,7 +36,9 @@ COMMON_WORDS = """an the this that these those he she it we you they his her its
     which who when where why how if then and but or so in on at by for from to of with after before
     each every all some is are was were do does did find compute calculate suppose let""".split()
 
-_TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|[$€£¥%]"
+# Kana and Han characters, which are written without spaces and so are a token each.
+_UNSPACED = r"\u3040-\u30FF\u3400-\u9FFF"
+_TOKEN = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]++|[0-9]++(?:[.,][0-9]++)*+|[$€£¥%{_UNSPACED}]"
 _NUMBER, _NAME, _UNIT = _PLACEHOLDERS = (1, 2, 3)
 
 
@@ -148,14 +150,10 @@ def drop_contaminated(
 
 
 def _item_windows(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
-    """The items' windows, with names as slots and also as plain words.
-
-    The second reading finds copies in all upper or lower case, in which names cannot be told.
-    """
+    """The distinct windows of the items; an item shorter than a window is one as a whole."""
     item = F.struct(ITEM_ID, F.xxhash64(TEXT).alias("digest")).alias("item")
-    readings = F.array(_read(F.col(TEXT), mark_names=True), _read(F.col(TEXT), mark_names=False))
     read = (
-        benchmark.select(item, F.inline(readings))
+        benchmark.select(item, F.inline(F.array(_read(F.col(TEXT)))))
         .withColumn("item_tokens", F.size("words"))
         .where(F.col("item_tokens") >= rule.min_item_tokens)
         .withColumn("width", F.least("item_tokens", F.lit(rule.window_tokens)))
@@ -171,7 +169,7 @@ def _item_windows(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
 def _document_windows(docs: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
     """The windows of the documents whose template is that of some item's window."""
     windows, widths = items.agg(F.count("*"), F.collect_set("width")).first()
-    read = docs.select(document_key(), _read(F.col(TEXT), mark_names=True).alias("read")).select(
+    read = docs.select(document_key(), _read(F.col(TEXT)).alias("read")).select(
         KEY, "read.*", F.explode(F.lit(widths).cast("array<int>")).alias("width")
     )
     scans = max(ceil(windows / rule.max_broadcast_windows), 1)
@@ -182,24 +180,32 @@ def _document_windows(docs: DataFrame, items: DataFrame, rule: OverlapRule) -> D
     )
 
 
-def _read(text: Column, mark_names: bool) -> Column:
-    """A text's lower-cased ``words``, and its ``template``: their hashes or placeholders."""
+def _read(text: Column) -> Column:
+    """A text's lower-cased ``words``, and two templates of their hashes and placeholders.
+
+    Names are slots in ``named``, and ordinary words in ``caseless``.
+    """
 
-    def canonical(token: Column, word: Column) -> Column:
-        is_name = (token != word) & ~word.isin(COMMON_WORDS) & token.rlike(r"^\p{Lu}\p{Ll}")
+    def canonical(word: Column) -> Column:
         return (
             F.when(word.between("0", ":") | word.isin(NUMBER_WORDS), _NUMBER)
             .when(word.isin(UNIT_WORDS), _UNIT)
-            .when(F.lit(mark_names) & is_name, _NAME)
             .otherwise(F.xxhash64(word))
         )
 
+    def templates(tokens: Column, words: Column, caseless: Column) -> Column:
+        def marked(code: Column, at: Column) -> Column:
+            is_capitalized = (tokens[at] != words[at]) & tokens[at].rlike(r"^\p{Lu}\p{Ll}")
+            is_name = is_capitalized & ~code.isin(_NUMBER, _UNIT) & ~words[at].isin(COMMON_WORDS)
+            return F.when(is_name, _NAME).otherwise(code)
+
+        named = F.transform(caseless, marked)
+        return F.struct(words.alias("words"), named.alias("named"), caseless.alias("caseless"))
+
     def reading(tokens: Column) -> Column:
         return let(
             F.transform(tokens, lambda token: F.lower(token)),
-            lambda words: F.struct(
-                words.alias("words"), F.zip_with(tokens, words, canonical).alias("template")
-            ),
+            lambda words: let(F.transform(words, canonical), partial(templates, tokens, words)),
         )
 
     folded = F.replace(F.coalesce(text, F.lit("")), F.lit("ß"), F.lit("ss"))
@@ -207,13 +213,22 @@ def _read(text: Column, mark_names: bool) -> Column:
 
 
 def _windows(read: DataFrame, *kept: str) -> DataFrame:
-    """Every run of ``width`` tokens, with its ``start`` from 0 and hashed template ``shape``."""
-    last = F.size("template") - F.col("width")
+    """Every run of ``width`` tokens, with its ``start`` from 0 and hashed template ``shape``.
+
+    A run with names comes a second time with them as words. Capitals are all that tells a name, so
+    only that template is shared with a copy in upper, lower or title case.
+    """
+    last = F.size("words") - F.col("width")
     start = F.explode(F.when(last >= 0, F.sequence(F.lit(0), last)))
-    cut = [F.slice(name, F.col("start") + 1, "width").alias(name) for name in ("words", "template")]
+    cut = [F.slice(n, F.col("start") + 1, "width").alias(n) for n in ("words", "named", "caseless")]
+    has_names = F.array_contains("named", _NAME)
+    readings = F.explode(F.when(has_names, F.lit([True, False])).otherwise(F.lit([True])))
+    template = F.when(F.col("with_names"), F.col("named")).otherwise(F.col("caseless"))
     return (
         read.withColumn("start", start)
         .select(*kept, "start", *cut)
+        .withColumn("with_names", readings)
+        .select(*kept, "start", "words", template.alias("template"))
         .withColumn("shape", F.xxhash64("template"))
     )
 

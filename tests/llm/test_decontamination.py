@@ -64,6 +64,21 @@ def test_clean_rows_stay_also_when_the_benchmark_takes_several_scans(spark, docs
     assert pairs(kept) == ordered([*CLEAN.items(), *AWKWARD])
 
 
+def test_added_capitals_do_not_hide_a_copy(spark):
+    texts = [QUESTION.title(), QUESTION, QUESTION.replace("20", "45").title(), prose(3).title()]
+    docs = corpus(spark, enumerate(texts))
+    kept = drop_contaminated(docs, benchmark(spark, [(1, QUESTION.lower())]))
+    assert pairs(kept, "doc_id") == [(3,)]
+
+
+def test_items_in_a_script_without_spaces_are_found(spark):
+    wording = "一个水池有{}个进水管请问注满整个水池需要多少时间"
+    texts = [f"今天的练习是{wording.format(7)}请大家回答", "公园里有一个水池请问需要多少时间"]
+    docs = corpus(spark, enumerate(texts))
+    report = contamination_report(docs, benchmark(spark, [(1, wording.format(3))]))
+    assert pairs(report, "doc_id", "coverage", "changed_slots") == [(0, 1.0, 1), (1, 0.0, 0)]
+
+
 def test_empty_tables(spark, docs):
     assert drop_contaminated(docs, benchmark(spark, [])).count() == docs.count()
     assert contamination_report(corpus(spark, []), benchmark(spark)).isEmpty()
