@@ -7,14 +7,16 @@ that is, if values that are equal in the item are equal in the document and the
 That tells a re-parameterized question from a text that merely has the same wording.
 
 Everything is built from Spark's own functions. The corpus is probed where it is read, and only the
-windows that match are shuffled.
+windows that match are shuffled. Documents with the same matches are lined up as one, so a passage
+that many documents share with many items never turns into all their pairs.
 """
 
 from dataclasses import dataclass
 from functools import partial, reduce
 from math import ceil
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.corpus import DOC_ID, KEY, TEXT, document_key, keyed
@@ -60,56 +62,34 @@ class OverlapRule:
     max_broadcast_windows: int = 4_000_000
 
 
+class Overlaps(NamedTuple):
+    """Which documents hold which items, linked by ``evidence``: a digest of matching windows.
+
+    ``holders`` has the ``evidence`` of each document ``key`` with such windows, and the token at
+    which they begin, its ``origin``. ``matches`` has a row for each evidence and ``item_id`` that
+    it amounts to. There ``coverage`` is the share of the item's tokens found, from ``start`` tokens
+    after the origin on, and ``changed_slots`` counts the values that were replaced.
+    """
+
+    holders: DataFrame
+    matches: DataFrame
+
+
 def find_overlaps(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
-) -> DataFrame:
-    """One row per document ``key`` and ``item_id`` that it holds.
+) -> Overlaps:
+    """Find every item that a document holds.
 
-    ``coverage`` is the share of the item's tokens found, from ``first_token`` of the document on,
-    and ``changed_slots`` counts the values that were replaced. Null and empty texts hold nothing
-    and are held by nothing; repeated items count once.
+    Null and empty texts hold nothing and are held by nothing; repeated rows and items count once.
     """
     items = staged(_item_windows(benchmark, rule))
-    pairs = F.arrays_zip(F.col("item_words").alias("asked"), F.col("words").alias("found"))
-    tokens = F.arrays_zip(F.col("template").alias("kind"), pairs.alias("pair"))
-    matched = (
-        staged(_document_windows(docs, items, rule))
-        .join(items, "signature")
-        .select(KEY, "item", "item_tokens", "item_start", "start", F.posexplode(tokens))
-    )
-    alignments = matched.groupBy(
-        KEY, "item", "item_tokens", F.col("start") - F.col("item_start")
-    ).agg(
-        F.min("start").alias("start"),
-        F.collect_set(F.col("item_start") + F.col("pos")).alias("covered"),
-        F.collect_set(F.when(F.col("col.kind").isin(*_PLACEHOLDERS), F.col("col.pair"))).alias(
-            "slots"
-        ),
-    )
-
-    asked, found = (F.size(F.array_distinct(f"slots.{side}")) for side in ("asked", "found"))
-    conflicts = 2 * F.size("slots") - asked - found
-    is_consistent = conflicts <= rule.max_conflict_share * F.size("slots")
-    changed = F.size(F.filter("slots", lambda slot: slot["asked"] != slot["found"]))
-    return (
-        alignments.where(is_consistent)
-        .select(KEY, "item", "item_tokens", "start", changed.alias("changed"), "covered")
-        .withColumn("covered", F.explode("covered"))
-        .groupBy(KEY, "item", "item_tokens")
-        .agg(
-            F.size(F.collect_set("covered")).alias("covered"),
-            F.min("start").alias("first_token"),
-            F.max("changed").alias("changed_slots"),
-        )
-        .where(F.col("covered") >= F.least("item_tokens", F.lit(rule.min_covered_tokens)))
-        .select(
-            KEY,
-            F.col("item")[ITEM_ID].alias(ITEM_ID),
-            (F.col("covered") / F.col("item_tokens")).alias("coverage"),
-            "first_token",
-            "changed_slots",
-        )
+    hits = staged(_document_windows(docs, items, rule))
+    holders = staged(_digest_evidence(hits))
+    examples = holders.groupBy("evidence").agg(F.min(F.struct(KEY, "origin")).alias("example"))
+    windows = hits.join(examples.select("evidence", "example.*"), KEY).select(
+        "evidence", (F.col("start") - F.col("origin")).alias("start"), "words", "signature"
     )
+    return Overlaps(holders, _align(windows.distinct(), items, rule))
 
 
 def contamination_report(
@@ -117,25 +97,29 @@ def contamination_report(
 ) -> DataFrame:
     """One row per document: whether it is ``contaminated``, by ``n_items``, and the closest item.
 
-    That is the item with the most ``coverage``, and of equals the one with the smallest id.
+    That is the item with the most ``coverage``, and of equals the one with the smallest id. It
+    stands in the document from ``first_token`` on.
     """
-    details = [ITEM_ID, "coverage", "first_token", "changed_slots"]
-    findings = (
-        find_overlaps(docs, benchmark, rule)
-        .groupBy(KEY)
-        .agg(
-            F.count("*").alias("n_items"),
-            F.min(F.struct(-F.col("coverage"), *details)).alias("closest"),
-        )
+    holders, matches = find_overlaps(docs, benchmark, rule)
+    closest = F.struct(-F.col("coverage"), ITEM_ID, "coverage", "start", "changed_slots")
+    summaries = matches.groupBy("evidence").agg(
+        F.count("*").alias("n_items"), F.min(closest).alias("closest")
+    )
+    findings = holders.join(staged(summaries), "evidence").select(
+        KEY,
+        "n_items",
+        f"closest.{ITEM_ID}",
+        "closest.coverage",
+        (F.col("origin") + F.col("closest.start")).alias("first_token"),
+        "closest.changed_slots",
     )
     return (
         docs.select(document_key())
-        .join(staged(findings), KEY, "left")
+        .join(findings, KEY, "left")
         .select(
             F.col(KEY)[DOC_ID].alias(DOC_ID),
             F.isnotnull("n_items").alias("contaminated"),
-            "n_items",
-            *[F.col("closest")[name].alias(name) for name in details],
+            *findings.drop(KEY).columns,
         )
         .fillna(0, ["n_items", "coverage", "changed_slots"])
     )
@@ -145,10 +129,66 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
 ) -> DataFrame:
     """Keep the rows that hold no benchmark item."""
-    contaminated = staged(find_overlaps(docs, benchmark, rule).select(KEY).distinct())
+    holders, matches = find_overlaps(docs, benchmark, rule)
+    conclusive = staged(matches.select("evidence").distinct())
+    contaminated = staged(holders.join(conclusive, "evidence").select(KEY))
     return keyed(docs).join(contaminated, KEY, "left_anti").select("row.*")
 
 
+def _digest_evidence(hits: DataFrame) -> DataFrame:
+    """Per document, where its matching windows begin and a digest of them as seen from there."""
+    placed = F.xxhash64(F.col("start") - F.col("origin"), "content")
+    return (
+        hits.select(KEY, "start", F.xxhash64("words", "signature").alias("content"))
+        .distinct()
+        .withColumn("origin", F.min("start").over(Window.partitionBy(KEY)))
+        .groupBy(KEY, "origin")
+        .agg(F.bit_xor(placed).alias("evidence"))
+    )
+
+
+def _align(windows: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
+    """The items of which the consistent alignments of an ``evidence`` cover enough."""
+    pairs = F.arrays_zip(F.col("item_words").alias("asked"), F.col("words").alias("found"))
+    tokens = F.arrays_zip(F.col("template").alias("kind"), pairs.alias("pair"))
+    slot = F.when(F.col("col.kind").isin(*_PLACEHOLDERS), F.col("col.pair"))
+    match = ["evidence", "item", "item_tokens"]
+    alignments = (
+        windows.join(items, "signature")
+        .select(*match, "item_start", "start", F.posexplode(tokens))
+        .groupBy(*match, F.col("start") - F.col("item_start"))
+        .agg(
+            F.min("start").alias("start"),
+            F.collect_set(F.col("item_start") + F.col("pos")).alias("covered"),
+            F.collect_set(slot).alias("slots"),
+        )
+    )
+
+    asked, found = (F.size(F.array_distinct(f"slots.{side}")) for side in ("asked", "found"))
+    conflicts = 2 * F.size("slots") - asked - found
+    is_consistent = conflicts <= rule.max_conflict_share * F.size("slots")
+    changed = F.size(F.filter("slots", lambda values: values["asked"] != values["found"]))
+    return (
+        alignments.where(is_consistent)
+        .select(*match, "start", changed.alias("changed"), "covered")
+        .withColumn("covered", F.explode("covered"))
+        .groupBy(match)
+        .agg(
+            F.size(F.collect_set("covered")).alias("covered"),
+            F.min("start").alias("start"),
+            F.max("changed").alias("changed_slots"),
+        )
+        .where(F.col("covered") >= F.least("item_tokens", F.lit(rule.min_covered_tokens)))
+        .select(
+            "evidence",
+            F.col("item")[ITEM_ID].alias(ITEM_ID),
+            (F.col("covered") / F.col("item_tokens")).alias("coverage"),
+            "start",
+            "changed_slots",
+        )
+    )
+
+
 def _item_windows(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
     """The distinct windows of the items; an item shorter than a window is one as a whole."""
     item = F.struct(ITEM_ID, F.xxhash64(TEXT).alias("digest")).alias("item")

@@ -5,7 +5,12 @@ import re
 import pytest
 
 from riskloom.llm.corpus import read_corpus_table
-from riskloom.llm.decontamination import OverlapRule, contamination_report, drop_contaminated
+from riskloom.llm.decontamination import (
+    OverlapRule,
+    contamination_report,
+    drop_contaminated,
+    find_overlaps,
+)
 from riskloom.llm.jobs import report_contamination
 from riskloom.session import small_table
 from tests.llm.made_up import AWKWARD, corpus, ordered, pairs, prose
@@ -79,6 +84,14 @@ def test_items_in_a_script_without_spaces_are_found(spark):
     assert pairs(report, "doc_id", "coverage", "changed_slots") == [(0, 1.0, 1), (1, 0.0, 0)]
 
 
+def test_a_passage_in_many_documents_and_items_is_lined_up_once(spark):
+    docs = corpus(spark, [(n, f"{prose(n, n)} {QUESTION}") for n in range(300)])
+    items = benchmark(spark, [(n, f"{QUESTION} (part {n})") for n in range(40)])
+    holders, matches = find_overlaps(docs, items)
+    assert pairs(holders, "key.doc_id", "origin") == [(n, n) for n in range(300)]
+    assert pairs(matches, "item_id") == [(n,) for n in range(40)]
+
+
 def test_empty_tables(spark, docs):
     assert drop_contaminated(docs, benchmark(spark, [])).count() == docs.count()
     assert contamination_report(corpus(spark, []), benchmark(spark)).isEmpty()
