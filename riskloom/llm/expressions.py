@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-_RUN = 128
+_RUN = 32
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -39,21 +39,27 @@ def array_sum(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0), lambda total, number: total + number)
 
 
-def running_sums(numbers: Column) -> Column:
+def running_sums(numbers: Column, levels: int = 2) -> Column:
     """For each entry of an integer array, the sum up to and including it.
 
-    Sums of whole runs are taken first, which keeps long arrays from costing quadratic time.
+    Spark has no scan over arrays, and summing every prefix anew takes quadratic time. So an entry
+    adds up only its own short run, and gets the rest from the running sums of the runs, which are
+    found in the same way, ``levels`` deep.
     """
 
-    def sums(values: Column) -> Column:
+    def by_prefixes(values: Column) -> Column:
+        return F.transform(values, lambda _, at: array_sum(F.slice(values, 1, at + 1)))
+
+    def by_runs(values: Column) -> Column:
+        def up_to(at: Column, totals: Column) -> Column:
+            earlier = F.coalesce(F.get(totals, (at / _RUN).cast("int") - 1), F.lit(0))
+            return earlier + array_sum(F.slice(values, at - at % _RUN + 1, at % _RUN + 1))
+
         starts = F.sequence(F.lit(0), F.size(values), F.lit(_RUN))
+        runs = F.transform(starts, lambda start: array_sum(F.slice(values, start + 1, _RUN)))
         return let(
-            F.transform(starts, lambda start: array_sum(F.slice(values, start + 1, _RUN))),
-            lambda runs: F.transform(
-                values,
-                lambda _, at: array_sum(F.slice(runs, 1, (at / _RUN).cast("int")))
-                + array_sum(F.slice(values, at - at % _RUN + 1, at % _RUN + 1)),
-            ),
+            running_sums(runs, levels - 1),
+            lambda totals: F.transform(values, lambda _, at: up_to(at, totals)),
         )
 
-    return let(numbers, sums)
+    return let(numbers, by_runs if levels else by_prefixes)

@@ -39,7 +39,8 @@ def test_a_bloom_filter_misses_nothing_and_passes_little():
 
 
 def test_running_sums_hold_across_runs(spark):
-    arrays = [list(range(1, size + 1)) for size in (0, 1, 127, 128, 129, 1000)]
+    sizes = (0, 1, 31, 32, 33, 127, 128, 129, 1000, 1023, 1024, 1025, 40_000)
+    arrays = [list(range(1, size + 1)) for size in sizes]
     table = small_table(spark, [(numbers,) for numbers in arrays], "numbers array<int>")
     found = table.select(running_sums(F.col("numbers"))).collect()
     assert [row[0] for row in found] == [list(accumulate(numbers)) for numbers in arrays]
