@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riskloom.models.features import IDENTIFIERS, VECTOR, FeatureSpace, features_except
 from riskloom.models.layout import TREE_ROWS_WORTH_A_TASK, in_fixed_order
-from riskloom.models.training_data import MAX_TRAINING_ROWS, binary_label
+from riskloom.models.training_data import binary_label
 from riskloom.operators.splits import SPLIT, TEST, TRAIN, hashed_share, stratified_split
 from riskloom.schemas import LABEL, TRANSACTION
 from riskloom.session import SEED, checkpointed, run_together, staged
@@ -25,12 +25,13 @@ class ForestFindings(NamedTuple):
 
 
 def probe_with_forest(
-    table: DataFrame, trees: int = 100, depth: int = 10, max_rows: int = MAX_TRAINING_ROWS
+    table: DataFrame, trees: int = 100, depth: int = 10, max_rows: int = 0
 ) -> ForestFindings:
     """Fit an unweighted forest on a stratified 80% of the rows labelled 0 or 1.
 
-    Of a larger table, about ``max_rows`` are drawn by hashed id first. The split is by row on
-    purpose: the point is to let a leak show, not to estimate quality.
+    The split is by row on purpose: the point is to let a leak show, not to estimate quality. A
+    positive ``max_rows`` thins the training side to about so many rows for the fit alone, drawing
+    each copy on its own. Medians, levels, the split and both accuracies always cover every row.
     """
     features = features_except(table, IDENTIFIERS)
     identity = [name for name in (TRANSACTION, "line_id") if name in table.columns]
@@ -38,19 +39,21 @@ def probe_with_forest(
     size = rows.count()
     if size < 2:
         return ForestFindings([], None, None)
-    if size > max_rows:
-        rows, size = staged(rows.where(hashed_share(*identity) < max_rows / size)), max_rows
     space, sided = run_together(
         table.sparkSession,
         [lambda: FeatureSpace.fit(rows, features), lambda: stratified_split(rows, identity)],
     )
-    ordered = in_fixed_order(sided, [*identity, "copy_no"], size, TREE_ROWS_WORTH_A_TASK)
-    encoded = checkpointed(space.encoder().transform(ordered).select(SPLIT, binary_label(), VECTOR))
+    keys, encoder = [*identity, "copy_no"], space.encoder()
+    fitted = sided.where(F.col(SPLIT) == TRAIN)
+    if 0 < max_rows < (training_size := fitted.count()):
+        fitted, size = fitted.where(hashed_share(*keys) < max_rows / training_size), max_rows
+    ordered = in_fixed_order(fitted, keys, size, TREE_ROWS_WORTH_A_TASK)
     forest = RandomForestClassifier(
         numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt", cacheNodeIds=True, seed=SEED
-    ).fit(encoded.where(F.col(SPLIT) == TRAIN))
+    ).fit(checkpointed(encoder.transform(ordered).select(binary_label(), VECTOR)))
 
     hits = F.avg((F.col("prediction") == F.col("label")).cast("int"))
+    encoded = encoder.transform(sided).select(SPLIT, binary_label(), VECTOR)
     accuracy = dict(forest.transform(encoded).groupBy(SPLIT).agg(hits).collect())
     shares = zip(space.names, map(float, forest.featureImportances.toArray()), strict=True)
     ranked = sorted(shares, key=lambda share: (-share[1], share[0]))

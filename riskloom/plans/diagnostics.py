@@ -38,7 +38,7 @@ class _Finding(NamedTuple):
     flagged: bool
 
 
-def diagnose_leakage(table: DataFrame, out: OutputFolder) -> DataFrame:
+def diagnose_leakage(table: DataFrame, out: OutputFolder, max_training_rows: int = 0) -> DataFrame:
     """Run all leakage checks on a stored table, side by side, and return their ``findings``.
 
     Also writes ``issues`` (flags per kind of check), ``features_to_remove`` and ``preview``.
@@ -68,7 +68,7 @@ def diagnose_leakage(table: DataFrame, out: OutputFolder) -> DataFrame:
         ]
 
     def forest() -> list[_Finding]:
-        importances, train, test = probe_with_forest(table)
+        importances, train, test = probe_with_forest(table, max_rows=max_training_rows)
         gap = None if test is None else train - test
         too_good = test is not None and test > TOO_GOOD_ACCURACY
         too_close = gap is not None and gap < _SUSPICIOUS_ACCURACY_GAP
@@ -169,10 +169,15 @@ def diagnose_stored_table(
     return reduce(DataFrame.unionByName, diagnoses)
 
 
-def leakage_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Check the labelled table for duplicates, give-away columns and too-good accuracy."""
+def leakage_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_training_rows: int = 0
+) -> DataFrame:
+    """Check the labelled table for duplicates, give-away columns and too-good accuracy.
+
+    A positive ``max_training_rows`` bounds the forest's fit; every row is scored all the same.
+    """
     table = staged(processed_as_stored(spark, data_dir, LABEL))
-    return diagnose_leakage(table, OutputFolder(spark, output_dir))
+    return diagnose_leakage(table, OutputFolder(spark, output_dir), max_training_rows)
 
 
 def column_inspection_report(
@@ -203,10 +208,15 @@ def recommended_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     return leakage.exclusion_list(table, leakage.separator_names(values))
 
 
-def leakage_forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten features that a forest on all columns leans on most, and how accurate it gets."""
+def leakage_forest_importances(
+    spark: SparkSession, data_dir: str, max_training_rows: int = 0
+) -> DataFrame:
+    """The ten features that a forest on all columns leans on most, and how accurate it gets.
+
+    A positive ``max_training_rows`` bounds the fit; every row is scored all the same.
+    """
     table = staged(processed_as_stored(spark, data_dir, LABEL))
-    importances, *accuracies = probe_with_forest(table)
+    importances, *accuracies = probe_with_forest(table, max_rows=max_training_rows)
     rows = [
         (position, name, share, share > SUSPICIOUS_IMPORTANCE, *accuracies)
         for position, (name, share) in enumerate(importances[:_TOP_FEATURES], start=1)

@@ -1,8 +1,10 @@
 """The leakage report and the side outputs of the inspection and exploration jobs."""
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
+from riskloom.models.diagnostic_forest import probe_with_forest
 from riskloom.plans import diagnostics, exploration, exploration_sql
 from riskloom.plans.diagnostics_sql import EXACT_LEAKAGE_FINDINGS
 from riskloom.sources.tables import read_labels, read_transactions
@@ -19,6 +21,28 @@ def test_the_forest_exposes_the_back_office_columns(spark, medium_dir):
     assert rows[0].test_accuracy >= 0.97
 
 
+def test_a_bounded_fit_keeps_all_levels_and_scores_every_row(spark, monkeypatch):
+    fitted, fit = [], RandomForestClassifier.fit
+
+    def recording_fit(forest, rows):
+        fitted.extend(row.label for row in rows.collect())
+        return fit(forest, rows)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", recording_fit)
+    # The only row with label 1 is repeated until it holds a third of the table.
+    number = F.least("id", F.lit(2000))
+    table = spark.range(3000).select(
+        number.cast("string").alias("transaction_id"),
+        (number == 2000).cast("int").alias("is_high_risk"),
+        F.least(number, F.lit(50)).cast("string").alias("product_id"),
+    )
+    importances, *accuracies = probe_with_forest(table, trees=3, depth=0, max_rows=300)
+    assert len(importances) == 50
+    assert accuracies == pytest.approx([2 / 3, 2 / 3])
+    assert len(fitted) == pytest.approx(300, rel=0.2)
+    assert sum(fitted) == pytest.approx(100, rel=0.3)
+
+
 def test_the_report_holds_exact_findings_and_those_of_the_forest(
     spark, awkward_dir, out, as_if_large
 ):
