@@ -51,7 +51,9 @@ class OverlapRule:
     Consistent windows of ``window_tokens`` must cover ``min_covered_tokens`` of the item, or all of
     a shorter one. An item under ``min_item_tokens`` is an everyday phrase and matches nothing.
     Among an alignment's pairs of slot values, at most ``max_conflict_share`` may give a value a
-    second partner, which allows for numbers that are equal by chance.
+    second partner, which allows for numbers that are equal by chance. Slots alone say nothing, so a
+    copy with other values needs wording too: literal words for half a window anywhere in it, or
+    the whole template of an item that has fewer.
     ``max_broadcast_windows`` bounds each broadcast; a larger benchmark takes more scans.
     """
 
@@ -87,7 +89,7 @@ def find_overlaps(
     holders = staged(_digest_evidence(hits))
     examples = holders.groupBy("evidence").agg(F.min(F.struct(KEY, "origin")).alias("example"))
     windows = hits.join(examples.select("evidence", "example.*"), KEY).select(
-        "evidence", (F.col("start") - F.col("origin")).alias("start"), "words", "signature"
+        "evidence", (F.col("start") - F.col("origin")).alias("start"), "words", "shape", "signature"
     )
     return Overlaps(holders, _align(windows.distinct(), items, rule))
 
@@ -147,42 +149,86 @@ def _digest_evidence(hits: DataFrame) -> DataFrame:
     )
 
 
+def _pair_windows(windows: DataFrame, items: DataFrame) -> DataFrame:
+    """Item windows with the ``words`` that an ``evidence`` has for them, ``offset`` tokens on.
+
+    A bare window, one of slots alone, would fit every table of numbers. So with other values it is
+    sought only at the offsets that equal signatures propose.
+    """
+    offset = (F.col("start") - F.col("item_start")).alias("offset")
+    columns = ["evidence", "item", "item_tokens", offset, "item_start", "template", "item_words"]
+    proposing = windows.join(items, "signature").select(*columns, "words")
+    bare = (
+        proposing.select("evidence", "item", "offset")
+        .distinct()
+        .join(items.where(_literals() == 0), "item")
+        .withColumn("start", F.col("item_start") + F.col("offset"))
+        .join(windows, ["evidence", "start", "shape"])
+    )
+    return proposing.unionByName(bare.select(*columns, "words"))
+
+
 def _align(windows: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
-    """The items of which the consistent alignments of an ``evidence`` cover enough."""
+    """The items of which the consistent alignments of an ``evidence`` cover enough.
+
+    A window is telling if it is verbatim or at least half literal. Such windows count on their own
+    where the others at their offset have conflicting slots or lack wording.
+    """
+
+    def slots(tokens: Column) -> Column:
+        return F.array_distinct(F.filter(tokens, lambda t: t["kind"].isin(*_PLACEHOLDERS))["pair"])
+
+    def if_consistent(tokens: Column) -> Column:
+        def is_consistent(pairs: Column) -> Column:
+            asked, found = (F.size(F.array_distinct(pairs[side])) for side in ("asked", "found"))
+            return 2 * F.size(pairs) - asked - found <= rule.max_conflict_share * F.size(pairs)
+
+        return F.when(let(slots(tokens), is_consistent), tokens)
+
+    def tokens_where(condition: Column) -> Column:
+        return F.size(F.collect_set(F.when(condition, F.col("at"))))
+
     pairs = F.arrays_zip(F.col("item_words").alias("asked"), F.col("words").alias("found"))
-    tokens = F.arrays_zip(F.col("template").alias("kind"), pairs.alias("pair"))
-    slot = F.when(F.col("col.kind").isin(*_PLACEHOLDERS), F.col("col.pair"))
+    zipped = F.arrays_zip(F.col("template").alias("kind"), pairs.alias("pair"))
+    is_telling = (2 * _literals() >= F.size("template")) | (F.col("words") == F.col("item_words"))
+    token = F.struct((F.col("item_start") + F.col("pos")).alias("at"), "col.*", "is_telling")
     match = ["evidence", "item", "item_tokens"]
     alignments = (
-        windows.join(items, "signature")
-        .select(*match, "item_start", "start", F.posexplode(tokens))
-        .groupBy(*match, F.col("start") - F.col("item_start"))
-        .agg(
-            F.min("start").alias("start"),
-            F.collect_set(F.col("item_start") + F.col("pos")).alias("covered"),
-            F.collect_set(slot).alias("slots"),
-        )
+        _pair_windows(windows, items)
+        .withColumn("is_telling", is_telling)
+        .select(*match, "offset", "item_start", "is_telling", F.posexplode(zipped))
+        .groupBy(*match, "offset")
+        .agg(F.collect_set(token).alias("tokens"))
     )
 
-    asked, found = (F.size(F.array_distinct(f"slots.{side}")) for side in ("asked", "found"))
-    conflicts = 2 * F.size("slots") - asked - found
-    is_consistent = conflicts <= rule.max_conflict_share * F.size("slots")
-    changed = F.size(F.filter("slots", lambda values: values["asked"] != values["found"]))
+    telling = F.filter("tokens", lambda t: t["is_telling"])
+    counted = F.coalesce(if_consistent(F.col("tokens")), if_consistent(telling))
+    changed = F.size(F.filter(slots(F.col("tokens")), lambda pair: pair["asked"] != pair["found"]))
+    # Wording that repeats also lines up with itself shifted, so a whole alignment takes precedence.
+    is_whole = F.size(F.array_distinct("tokens.at")) == F.col("item_tokens")
+    # Names and common words alone are the template of any headline.
+    is_specific = (F.col("kind") != _NAME) & ~F.col("pair.asked").isin(COMMON_WORDS)
+    is_whole_template = (F.col("covered") == F.col("item_tokens")) & F.col("is_specific")
+    least_literals = F.when(is_whole_template, 1).otherwise(ceil(rule.window_tokens / 2))
+    proven = F.when(F.col("literals") >= least_literals, F.col("covered")).otherwise(F.col("told"))
     return (
-        alignments.where(is_consistent)
-        .select(*match, "start", changed.alias("changed"), "covered")
-        .withColumn("covered", F.explode("covered"))
+        alignments.withColumn("tokens", counted)
+        .withColumn("changes", F.struct(is_whole, changed.alias("slots")))
+        .select(*match, "offset", "changes", F.inline("tokens"))
         .groupBy(match)
         .agg(
-            F.size(F.collect_set("covered")).alias("covered"),
-            F.min("start").alias("start"),
-            F.max("changed").alias("changed_slots"),
+            F.size(F.collect_set("at")).alias("covered"),
+            tokens_where(F.col("is_telling")).alias("told"),
+            tokens_where(~F.col("kind").isin(*_PLACEHOLDERS)).alias("literals"),
+            F.bool_or(is_specific).alias("is_specific"),
+            F.min(F.col("offset") + F.col("at")).alias("start"),
+            F.max("changes")["slots"].alias("changed_slots"),
         )
-        .where(F.col("covered") >= F.least("item_tokens", F.lit(rule.min_covered_tokens)))
+        .where(proven >= F.least("item_tokens", F.lit(rule.min_covered_tokens)))
         .select(
             "evidence",
             F.col("item")[ITEM_ID].alias(ITEM_ID),
-            (F.col("covered") / F.col("item_tokens")).alias("coverage"),
+            (proven / F.col("item_tokens")).alias("coverage"),
             "start",
             "changed_slots",
         )
@@ -216,7 +262,7 @@ def _document_windows(docs: DataFrame, items: DataFrame, rule: OverlapRule) -> D
     blocks = [items.where(F.pmod("shape", F.lit(scans)) == scan) for scan in range(scans)]
     hits = [_windows(read, KEY).join(F.broadcast(b), "shape", "left_semi") for b in blocks]
     return reduce(DataFrame.unionByName, hits).select(
-        KEY, "start", "words", _signature().alias("signature")
+        KEY, "start", "words", "shape", _signature().alias("signature")
     )
 
 
@@ -273,8 +319,11 @@ def _windows(read: DataFrame, *kept: str) -> DataFrame:
     )
 
 
+def _literals() -> Column:
+    """How many tokens of a window's template are no slots."""
+    return F.size(reduce(F.array_remove, _PLACEHOLDERS, F.col("template")))
+
+
 def _signature() -> Column:
-    """A window's join key. One that is mostly slots says too little, and must match verbatim."""
-    literals = reduce(F.array_remove, _PLACEHOLDERS, F.col("template"))
-    is_telling = 2 * F.size(literals) >= F.size("template")
-    return F.when(is_telling, F.col("shape")).otherwise(F.xxhash64("words"))
+    """The key by which a window proposes alignments: its shape, or its words if all are slots."""
+    return F.when(_literals() > 0, F.col("shape")).otherwise(F.xxhash64("words"))

@@ -84,6 +84,43 @@ def test_items_in_a_script_without_spaces_are_found(spark):
     assert pairs(report, "doc_id", "coverage", "changed_slots") == [(0, 1.0, 1), (1, 0.0, 0)]
 
 
+def test_wording_that_is_mostly_slots_is_found_with_other_values(spark):
+    buying = "{} buys {} kg for {} dollars and {} buys {} kg for {} dollars."
+    running = "{} runs {} km in {} minutes, {} {} km in {} minutes."
+    sorting = "Put these numbers into ascending order: {}"
+    digits = "3 1 4 1 5 9 2 6 5 3 5 8 9 7"
+    items = [
+        buying.format("Tom", 3, 12, "Ann", 5, 20) + " Who pays more?",
+        running.format("Tom", 3, 12, "Ann", 5, 20),
+        sorting.format(list(range(40, 20, -1))),
+        "Who Painted Blue Horses",
+        f"{digits} 9 3 2 3 8 4 6 2",
+    ]
+    copy = buying.format("Joe", 4, 16, "Sue", 7, 35)
+    texts = [
+        f"{copy} Who pays more?",
+        copy,
+        copy.replace("and", "and later") + " Who pays more?",
+        running.format("Joe", 4, 16, "Sue", 7, 35),
+        sorting.format(list(range(90, 70, -1))),
+        digits + " 0" * 8,
+        buying.format("Joe", 4, 4, "Joe", 4, 4) + " Who pays more?",
+        "Joe runs 4 km in 16 minutes, Sue does not.",
+        "Nobody knew who Mara Lind Olsen was.",
+    ]
+    docs, items = corpus(spark, enumerate(texts)), benchmark(spark, enumerate(items))
+    found = contamination_report(docs, items).where("contaminated")
+    assert pairs(found, "doc_id", "item_id", "coverage", "changed_slots") == [
+        (0, 0, 1.0, 6),
+        (1, 0, 15 / 18, 6),
+        (2, 0, 1.0, 3),
+        (3, 1, 1.0, 6),
+        (4, 2, 1.0, 20),
+        (5, 4, 14 / 22, 0),
+    ]
+    assert pairs(drop_contaminated(docs, items), "doc_id") == [(6,), (7,), (8,)]
+
+
 def test_a_passage_in_many_documents_and_items_is_lined_up_once(spark):
     docs = corpus(spark, [(n, f"{prose(n, n)} {QUESTION}") for n in range(300)])
     items = benchmark(spark, [(n, f"{QUESTION} (part {n})") for n in range(40)])
