@@ -20,10 +20,8 @@ RESTARTS = 16
 
 _MAX_ITERATIONS = 300
 
-# A run ends once an iteration lowers its cost by less than this share, or once this many more
-# iterations like the last would not catch up with the best run of its size.
+# A run ends once an iteration lowers its cost by less than this share.
 _TOLERANCE = 2e-5
-_PATIENCE = 100
 
 
 def rfm_scalings(customers: DataFrame) -> dict[str, Scaling]:
@@ -103,7 +101,7 @@ def _converge(points: DataFrame, starts: list[np.ndarray]) -> list[tuple[float,
     names = points.columns
     coordinates = ", ".join(f"{name} double" for name in names)
     schema = f"run long, cluster long, size long, cost double, {coordinates}"
-    moving, fits, best = dict(enumerate(starts)), {}, {}
+    moving, fits = dict(enumerate(starts)), {}
     for _ in range(_MAX_ITERATIONS):
         sums = points.mapInArrow(partial(sum_clusters, runs=moving, names=names), schema)
         filled = sums.groupBy("run", "cluster").sum("size", "cost", *names).where("`sum(size)` > 0")
@@ -113,8 +111,7 @@ def _converge(points: DataFrame, starts: list[np.ndarray]) -> list[tuple[float,
             means = np.column_stack(totals) / size[:, None]
             gain = size @ ((means - centers[cluster.astype(int)]) ** 2).sum(axis=1)
             fits[run] = cost.sum() - gain, sorted(means.tolist())
-            least = best[len(centers)] = min(best.get(len(centers), np.inf), fits[run][0])
-            if gain > _TOLERANCE * cost.sum() > 0 and cost.sum() - _PATIENCE * gain < least:
+            if gain > _TOLERANCE * cost.sum() > 0:
                 moving[run] = means
         if not moving:
             break

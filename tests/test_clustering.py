@@ -3,11 +3,13 @@
 import numpy as np
 import pytest
 
+from riskloom.models.clustering import _converge
 from riskloom.operators.rfm import MEASURES
 from riskloom.operators.segments import Segmentation
 from riskloom.plans import labelling
 from riskloom.plans.features import customer_rfm
 from riskloom.plans.features_sql import CUSTOMER_RFM
+from riskloom.session import small_table
 from tests import brute_force
 from tests.made_up import transaction
 from tests.support import assert_same_rows, run_sql, write_tables
@@ -85,6 +87,12 @@ def test_the_sweep_reports_tight_clusters_for_every_size(spark, small_dir):
         assert costs.sum() <= 1.15 * brute_force.best_kmeans_cost(points, k)
 
 
+def test_a_restart_that_trails_on_a_plateau_can_still_win(spark):
+    points = small_table(spark, [(3.0,), (10.0,), (14.0,), (20.0,), (31.0,)], "x double")
+    fits = _converge(points, [np.array([[11.8], [30.8]]), np.array([[6.3], [21.5]])])
+    assert [cost for cost, _ in fits] == pytest.approx([152.75, 122.5])
+
+
 def test_there_are_no_more_clusters_than_distinct_customers(spark, tmp_path):
     rows = [transaction(n, f"c{n}", 10.0 if n else 99.0) for n in range(12)]
     data_dir = write_tables(tmp_path, txns=rows)
