@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from riskloom.models.features import IDENTIFIERS, VECTOR, FeatureSpace, features_except
 from riskloom.models.layout import TREE_ROWS_WORTH_A_TASK, in_fixed_order
+from riskloom.models.summaries import without_summary
 from riskloom.models.training_data import binary_label
 from riskloom.operators.splits import SPLIT, TEST, TRAIN, hashed_share, stratified_split
 from riskloom.schemas import LABEL, TRANSACTION
@@ -51,6 +52,7 @@ def probe_with_forest(
     forest = RandomForestClassifier(
         numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt", cacheNodeIds=True, seed=SEED
     ).fit(checkpointed(encoder.transform(ordered).select(binary_label(), VECTOR)))
+    forest = without_summary(table.sparkSession, forest)
 
     hits = F.avg((F.col("prediction") == F.col("label")).cast("int"))
     encoded = encoder.transform(sided).select(SPLIT, binary_label(), VECTOR)

@@ -8,7 +8,7 @@ from riskloom.models.families import LOGISTIC_REGRESSION
 from riskloom.models.features import FeatureSpace
 from riskloom.models.training_data import Examples
 from riskloom.models.tuning import fit_model, predict
-from riskloom.plans import chains
+from riskloom.plans import chains, diagnostics
 from tests.made_up import label, transaction
 from tests.support import write_tables
 
@@ -43,3 +43,8 @@ def test_a_fresh_logistic_model_scores(rows):
 
 def test_the_model_chain_scores_every_row(spark, data_dir):
     assert chains.transactions_to_risk_model(spark, data_dir).dropna().count() == 90
+
+
+def test_the_leakage_report_judges_its_forest(spark, data_dir):
+    report = diagnostics.leakage_report(spark, data_dir)
+    assert report.where(F.col("check_name") == "test_accuracy").first().flagged
