@@ -48,3 +48,7 @@ def test_the_model_chain_scores_every_row(spark, data_dir):
 def test_the_leakage_report_judges_its_forest(spark, data_dir):
     report = diagnostics.leakage_report(spark, data_dir)
     assert report.where(F.col("check_name") == "test_accuracy").first().flagged
+
+
+def test_the_diagnostic_forest_scores(spark, data_dir):
+    assert diagnostics.leakage_forest_importances(spark, data_dir).first().test_accuracy == 1
