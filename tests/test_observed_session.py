@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from riskloom.models.families import LOGISTIC_REGRESSION
 from riskloom.models.features import FeatureSpace
-from riskloom.models.training_data import Examples
+from riskloom.models.training_data import Examples, TrainingSet
 from riskloom.models.tuning import fit_model, predict
-from riskloom.plans import chains, diagnostics
+from riskloom.plans import chains, diagnostics, training
 from tests.made_up import label, transaction
 from tests.support import write_tables
 
@@ -52,3 +52,8 @@ def test_the_leakage_report_judges_its_forest(spark, data_dir):
 
 def test_the_diagnostic_forest_scores(spark, data_dir):
     assert diagnostics.leakage_forest_importances(spark, data_dir).first().test_accuracy == 1
+
+
+def test_selection_judges_the_logistic_model(rows, out):
+    data = TrainingSet.prepare(rows.withColumn("customer_id", F.col("transaction_id")))
+    assert training.select_model(data, out, [LOGISTIC_REGRESSION]).first().roc_auc == 1
