@@ -57,3 +57,7 @@ def test_the_diagnostic_forest_scores(spark, data_dir):
 def test_selection_judges_the_logistic_model(rows, out):
     data = TrainingSet.prepare(rows.withColumn("customer_id", F.col("transaction_id")))
     assert training.select_model(data, out, [LOGISTIC_REGRESSION]).first().roc_auc == 1
+
+
+def test_the_penalty_is_tuned(spark, data_dir):
+    assert training.tune_logistic_regression(spark, data_dir).first().cv_auc == 1
