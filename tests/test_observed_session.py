@@ -61,3 +61,8 @@ def test_selection_judges_the_logistic_model(rows, out):
 
 def test_the_penalty_is_tuned(spark, data_dir):
     assert training.tune_logistic_regression(spark, data_dir).first().cv_auc == 1
+
+
+def test_coefficients_are_fitted(spark, data_dir):
+    terms = training.fit_logistic_coefficients(spark, data_dir)
+    assert terms.where(F.col("term") == "amount").first().coefficient > 0
