@@ -66,3 +66,8 @@ def test_the_penalty_is_tuned(spark, data_dir):
 def test_coefficients_are_fitted(spark, data_dir):
     terms = training.fit_logistic_coefficients(spark, data_dir)
     assert terms.where(F.col("term") == "amount").first().coefficient > 0
+
+
+def test_the_grid_is_cross_validated(spark, data_dir):
+    report = training.cross_validate_logistic_grid(spark, data_dir).collect()
+    assert [row.roc_auc for row in report] == [1] * 12
