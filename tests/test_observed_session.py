@@ -8,7 +8,7 @@ from riskloom.models.families import LOGISTIC_REGRESSION
 from riskloom.models.features import FeatureSpace
 from riskloom.models.training_data import Examples, TrainingSet
 from riskloom.models.tuning import fit_model, predict
-from riskloom.plans import chains, diagnostics, training
+from riskloom.plans import chains, diagnostics, publishing, training
 from tests.made_up import label, transaction
 from tests.support import write_tables
 
@@ -71,3 +71,8 @@ def test_coefficients_are_fitted(spark, data_dir):
 def test_the_grid_is_cross_validated(spark, data_dir):
     report = training.cross_validate_logistic_grid(spark, data_dir).collect()
     assert [row.roc_auc for row in report] == [1] * 12
+
+
+def test_the_linear_model_is_published(spark, data_dir):
+    weights = publishing.publish_linear_model(spark, data_dir)
+    assert weights.where(F.col("feature") == "avg_transaction_amount").first().weight > 0
