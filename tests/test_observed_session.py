@@ -76,3 +76,8 @@ def test_the_grid_is_cross_validated(spark, data_dir):
 def test_the_linear_model_is_published(spark, data_dir):
     weights = publishing.publish_linear_model(spark, data_dir)
     assert weights.where(F.col("feature") == "avg_transaction_amount").first().weight > 0
+
+
+def test_scorecard_points_are_published(spark, data_dir):
+    points = [row.points for row in publishing.publish_scorecard_points(spark, data_dir).collect()]
+    assert min(points) < 0 < max(points)
