@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 
 from riskloom.models.features import IDENTIFIERS, VECTOR, FeatureSpace, features_except
 from riskloom.models.layout import TREE_ROWS_WORTH_A_TASK, in_fixed_order
+from riskloom.models.level_trees import grow_by_levels
 from riskloom.models.summaries import without_summary
 from riskloom.models.training_data import binary_label
 from riskloom.operators.splits import SPLIT, TEST, TRAIN, hashed_share, stratified_split
 from riskloom.schemas import LABEL, TRANSACTION
-from riskloom.session import SEED, checkpointed, run_together, staged
+from riskloom.session import SEED, checkpointed, run_together
 
 SUSPICIOUS_IMPORTANCE = 0.5
 
+# For 100 trees, Spark ML caches about 2 KB a row.
+_MAX_CACHED_ROWS = 500_000
+
 
 class ForestFindings(NamedTuple):
     """Every feature's share of the impurity reduction, largest first, and both accuracies."""
@@ -26,13 +30,18 @@ class ForestFindings(NamedTuple):
 
 
 def probe_with_forest(
-    table: DataFrame, trees: int = 100, depth: int = 10, max_rows: int = 0
+    table: DataFrame,
+    trees: int = 100,
+    depth: int = 10,
+    max_rows: int = 0,
+    max_cached_rows: int = _MAX_CACHED_ROWS,
 ) -> ForestFindings:
     """Fit an unweighted forest on a stratified 80% of the rows labelled 0 or 1.
 
     The split is by row on purpose: the point is to let a leak show, not to estimate quality. A
     positive ``max_rows`` thins the training side to about so many rows for the fit alone, drawing
     each copy on its own. Medians, levels, the split and both accuracies always cover every row.
+    A table above ``max_cached_rows`` is fitted, just as whole, by a learner that caches nothing.
     """
     features = features_except(table, IDENTIFIERS)
     identity = [name for name in (TRANSACTION, "line_id") if name in table.columns]
@@ -44,19 +53,25 @@ def probe_with_forest(
         table.sparkSession,
         [lambda: FeatureSpace.fit(rows, features), lambda: stratified_split(rows, identity)],
     )
-    keys, encoder = [*identity, "copy_no"], space.encoder()
+    keys = [*identity, "copy_no"]
     fitted = sided.where(F.col(SPLIT) == TRAIN)
     if 0 < max_rows < (training_size := fitted.count()):
         fitted, size = fitted.where(hashed_share(*keys) < max_rows / training_size), max_rows
-    ordered = in_fixed_order(fitted, keys, size, TREE_ROWS_WORTH_A_TASK)
-    forest = RandomForestClassifier(
-        numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt", cacheNodeIds=True, seed=SEED
-    ).fit(checkpointed(encoder.transform(ordered).select(binary_label(), VECTOR)))
-    forest = without_summary(table.sparkSession, forest)
-
-    hits = F.avg((F.col("prediction") == F.col("label")).cast("int"))
-    encoded = encoder.transform(sided).select(SPLIT, binary_label(), VECTOR)
+    if size > max_cached_rows:
+        space = space.binned(rows)
+        encoded = space.encoder().transform(fitted).select("*", binary_label())
+        forest, importances = grow_by_levels(encoded, space, depth, trees, keys)
+    else:
+        ordered = in_fixed_order(fitted, keys, size, TREE_ROWS_WORTH_A_TASK)
+        learner = RandomForestClassifier(featureSubsetStrategy="sqrt", cacheNodeIds=True, seed=SEED)
+        learner.setParams(numTrees=trees, maxDepth=depth)
+        encoded = checkpointed(space.encoder().transform(ordered).select(binary_label(), VECTOR))
+        forest = without_summary(table.sparkSession, learner.fit(encoded))
+        importances = forest.featureImportances.toArray()
+
+    hits = F.avg(((F.col("prediction") > 0.5) == (F.col(LABEL) == 1)).cast("int"))
+    encoded = space.encoder().transform(sided).drop(*features.columns)
     accuracy = dict(forest.transform(encoded).groupBy(SPLIT).agg(hits).collect())
-    shares = zip(space.names, map(float, forest.featureImportances.toArray()), strict=True)
+    shares = zip(space.names, map(float, importances), strict=True)
     ranked = sorted(shares, key=lambda share: (-share[1], share[0]))
     return ForestFindings(ranked, accuracy[TRAIN], accuracy[TEST])
