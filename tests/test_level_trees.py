@@ -30,3 +30,8 @@ def test_a_forest_too_large_to_cache_finds_what_a_cached_one_does(table, monkeyp
     assert sum(share for _, share in found.importances) == pytest.approx(1)
     assert found[1:] == pytest.approx(expected[1:])
     assert 0.8 * found.train_accuracy + 0.2 * found.test_accuracy == pytest.approx(0.95)
+
+
+def test_a_forest_too_large_to_cache_ignores_partitions(table):
+    options = {"trees": 5, "depth": 2, "max_cached_rows": 100}
+    assert probe_with_forest(table, **options) == probe_with_forest(table.repartition(7), **options)
