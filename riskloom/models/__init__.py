@@ -2,8 +2,15 @@
 
 from pyspark import cloudpickle
 
-from riskloom.models import forest_arrays, isotonic, kmeans_passes, level_passes, task_trees
+from riskloom.models import (
+    forest_arrays,
+    isotonic,
+    kmeans_passes,
+    level_passes,
+    logistic_passes,
+    task_trees,
+)
 
 # The array code travels with the tasks, so executors need not have this package installed.
-for module in (forest_arrays, isotonic, kmeans_passes, level_passes, task_trees):
+for module in (forest_arrays, isotonic, kmeans_passes, level_passes, logistic_passes, task_trees):
     cloudpickle.register_pickle_by_value(module)
