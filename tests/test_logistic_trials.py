@@ -57,3 +57,9 @@ def test_trials_with_too_many_features_are_fitted_separately(spark, monkeypatch)
     monkeypatch.setattr(families, "trial_scores", None)
     family = replace(LOGISTIC_REGRESSION, grid={"C": (1,)})
     assert_at_the_minima(family, encode(spark, {}, LEVELS), [1], 1e-3)
+
+
+@pytest.mark.parametrize("features", [(NUMBERS, {}), ({}, LEVELS)], ids=["numbers", "levels"])
+def test_trials_share_passes_with_one_kind_of_feature(spark, monkeypatch, features):
+    monkeypatch.setattr(LogisticRegression, "fit", None)
+    assert_at_the_minima(LOGISTIC_REGRESSION, encode(spark, *features), [2], 1e-4)
