@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import DenseVector
 from pyspark.sql import functions as F
 
 from riskloom.models.families import (
@@ -103,6 +104,23 @@ def test_shared_trials_predict_what_each_refit_does(family, grid, data):
         np.testing.assert_allclose(found, np.sort(refitted.to_numpy().ravel()), atol=1e-6)
 
 
+def test_boosted_trees_score_dense_vectors_as_they_do_sparse_ones(data, monkeypatch):
+    settings = {"n_estimators": 3, "max_depth": 3, "learning_rate": 0.1, "subsample": 1.0}
+    model = fit_model(BOOSTED_TREES, settings, data.tree_sample)
+    trees = model.stages[-1]
+    sparse = model.transform(data.rows).select("transaction_id", positive_probability(trees))
+    seen, transform = set(), trees.transform
+
+    def recording_transform(rows):
+        seen.update(type(row.features) for row in rows.collect())
+        return transform(rows)
+
+    monkeypatch.setattr(trees, "transform", recording_transform)
+    dense = predict(model, data.rows).select("transaction_id", "risk_probability")
+    assert seen == {DenseVector}
+    assert sorted(dense.collect()) == sorted(sparse.collect())
+
+
 def test_the_ten_forests_of_the_search_all_differ(data):
     assert len({tuple(aucs) for _, aucs in cross_validate(RANDOM_FOREST, data.tree_sample)}) == 10
 
