@@ -8,7 +8,8 @@ from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.models.ensembles import export_trees
+from riskloom.models.bagging import BaggedForest
+from riskloom.models.ensembles import export_only_tree, export_trees
 from riskloom.models.features import FeatureSpace
 from riskloom.models.forest_arrays import LEAF, ForestArrays
 from riskloom.models.training_data import TrainingSet
@@ -35,10 +36,11 @@ def tree_rules(model: PipelineModel, data: TrainingSet) -> DataFrame:
     training classes equally. A model that had one class to learn from has no rules.
     """
     spark, tree = data.rows.sparkSession, model.stages[-1]
-    if not isinstance(tree, DecisionTreeRegressionModel):
+    if not isinstance(tree, DecisionTreeRegressionModel | BaggedForest):
         return small_table(spark, [], _RULES)
     space = data.binned_space
-    nodes = _in_own_units(export_trees(spark, tree), space)
+    arrays = export_only_tree(tree) if isinstance(tree, BaggedForest) else export_trees(spark, tree)
+    nodes = _in_own_units(arrays, space)
 
     def leaf_below(number: int) -> Column:
         feature, threshold, _ = nodes[number]

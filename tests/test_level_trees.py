@@ -1,10 +1,17 @@
 """Trees that are grown level by level from rows that stay partitioned."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from riskloom.models.diagnostic_forest import probe_with_forest
+from riskloom.models.families import DECISION_TREE
+from riskloom.models.rules import tree_rules
+from riskloom.models.training_data import TrainingSet
+from riskloom.models.tuning import fit_model, predict
 
 
 @pytest.fixture(scope="module")
@@ -35,3 +42,19 @@ def test_a_forest_too_large_to_cache_finds_what_a_cached_one_does(table, monkeyp
 def test_a_forest_too_large_to_cache_ignores_partitions(table):
     options = {"trees": 5, "depth": 2, "max_cached_rows": 100}
     assert probe_with_forest(table, **options) == probe_with_forest(table.repartition(7), **options)
+
+
+def test_a_tree_on_many_rows_is_the_one_that_spark_ml_grows(table, out, monkeypatch):
+    def fitted(data):
+        settings = {"max_depth": 3, "min_samples_leaf": 50}
+        model = fit_model(DECISION_TREE, settings, DECISION_TREE.final_examples(data))
+        out["model"].save_model(model)
+        scored = predict(out["model"].load_model(), data.rows)
+        scores = dict(scored.select("transaction_id", "risk_probability").collect())
+        return tree_rules(model, data).collect(), scores
+
+    data = TrainingSet.prepare(table.union(table.where(F.col("noise") < 2)))
+    rules, scores = fitted(data)
+    assert {"amount", "channel_id=2"} <= {node.feature for node in rules}
+    monkeypatch.setattr(DecisionTreeRegressor, "fit", None)
+    assert fitted(replace(data, max_training_rows=100)) == (rules, pytest.approx(scores))
