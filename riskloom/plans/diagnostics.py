@@ -16,7 +16,7 @@ from riskloom.operators.labels import label_distribution
 from riskloom.operators.runs import TOO_GOOD_ACCURACY
 from riskloom.plans.inputs import processed_as_stored
 from riskloom.schemas import CUSTOMER, LABEL, TIME, TRANSACTION, columns_of_kind
-from riskloom.session import checkpointed, run_together, small_table, staged
+from riskloom.session import checkpointed, run_together, small_table, small_tasks, staged
 from riskloom.sources.outputs import OutputFolder
 from riskloom.sources.tables import locate_table, read_labels, read_transactions
 
@@ -196,7 +196,9 @@ def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def perfect_separators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find columns with one value per class, and tell true separators from mere constants."""
     transactions, labels = read_transactions(spark, data_dir), read_labels(spark, data_dir)
-    return leakage.separation_profile(join_lookup(transactions, labels, [CUSTOMER], "inner"))
+    with small_tasks(transactions, labels):
+        labelled = join_lookup(transactions, labels, [CUSTOMER], "inner")
+        return checkpointed(leakage.separation_profile(labelled))
 
 
 def recommended_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
