@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml.linalg import DenseVector
 from pyspark.sql import functions as F
 
+from riskloom.models import training_data
 from riskloom.models.families import (
     BOOSTED_TREES,
     DECISION_TREE,
@@ -21,7 +22,7 @@ from riskloom.operators.features import enrich_transactions
 from riskloom.operators.ranking import unfold_copies
 from riskloom.plans.inputs import labelled_transactions
 from riskloom.schemas import CALENDAR_COLUMNS, CATEGORY_COLUMNS
-from riskloom.session import session_settings
+from riskloom.session import session_settings, staged
 from riskloom.sources.tables import read_transactions
 
 
@@ -82,6 +83,17 @@ def test_the_row_bound_thins_out_copies_and_spares_the_single_tree(separable):
     assert DECISION_TREE.final_examples(data).counts.total == 16_000
 
 
+def test_drawn_rows_are_stored_once_for_the_steps_that_follow(separable, monkeypatch):
+    data, stored = TrainingSet.prepare(separable, max_training_rows=1_000), []
+
+    def recording_staged(rows):
+        stored.append(rows.agg(F.sum("copies")).first()[0])
+        return staged(rows)
+
+    monkeypatch.setattr(training_data, "staged", recording_staged)
+    assert [data.tree_sample.rows.count()] == stored
+
+
 @pytest.mark.parametrize(
     ("family", "grid"),
     [
