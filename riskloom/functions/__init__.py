@@ -1 +1,8 @@
 """Column expressions. Nothing here starts a Spark job or leaves the JVM."""
+
+from pyspark import cloudpickle
+
+from riskloom.functions import batches
+
+# The array code travels with the tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(batches)

@@ -9,8 +9,17 @@ from riskloom.models import (
     level_passes,
     logistic_passes,
     task_trees,
+    vote_passes,
 )
 
 # The array code travels with the tasks, so executors need not have this package installed.
-for module in (forest_arrays, isotonic, kmeans_passes, level_passes, logistic_passes, task_trees):
+for module in (
+    forest_arrays,
+    isotonic,
+    kmeans_passes,
+    level_passes,
+    logistic_passes,
+    task_trees,
+    vote_passes,
+):
     cloudpickle.register_pickle_by_value(module)

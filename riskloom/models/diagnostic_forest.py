@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from riskloom.models.features import IDENTIFIERS, VECTOR, FeatureSpace, features_except
 from riskloom.models.layout import TREE_ROWS_WORTH_A_TASK, in_fixed_order
-from riskloom.models.level_trees import grow_by_levels
+from riskloom.models.level_trees import accuracy_on, coded_blocks, grow_by_levels
 from riskloom.models.summaries import without_summary
 from riskloom.models.training_data import binary_label
 from riskloom.operators.splits import SPLIT, TEST, TRAIN, hashed_share, stratified_split
 from riskloom.schemas import LABEL, TRANSACTION
-from riskloom.session import SEED, checkpointed, run_together
+from riskloom.session import SEED, checkpointed
 
 SUSPICIOUS_IMPORTANCE = 0.5
 
@@ -42,36 +42,42 @@ def probe_with_forest(
     positive ``max_rows`` thins the training side to about so many rows for the fit alone, drawing
     each copy on its own. Medians, levels, the split and both accuracies always cover every row.
     A table above ``max_cached_rows`` is fitted, just as whole, by a learner that caches nothing.
+    ``table`` is read once: every later step reads the rows that the split has stored.
     """
     features = features_except(table, IDENTIFIERS)
     identity = [name for name in (TRANSACTION, "line_id") if name in table.columns]
     rows = table.where(F.col(LABEL).isin(0, 1)).select(*identity, LABEL, *features.columns)
-    size = rows.count()
+    sided = stratified_split(rows, identity)
+    size = sided.count()
     if size < 2:
         return ForestFindings([], None, None)
-    space, sided = run_together(
-        table.sparkSession,
-        [lambda: FeatureSpace.fit(rows, features), lambda: stratified_split(rows, identity)],
-    )
     keys = [*identity, "copy_no"]
-    fitted = sided.where(F.col(SPLIT) == TRAIN)
+    sides = {side: sided.where(F.col(SPLIT) == side) for side in (TRAIN, TEST)}
+    fitted = sides[TRAIN]
     if 0 < max_rows < (training_size := fitted.count()):
         fitted, size = fitted.where(hashed_share(*keys) < max_rows / training_size), max_rows
     if size > max_cached_rows:
-        space = space.binned(rows)
-        encoded = space.encoder().transform(fitted).select("*", binary_label())
-        forest, importances = grow_by_levels(encoded, space, depth, trees, keys)
+        space = FeatureSpace.fit_binned(sided, features)
+
+        def pack(side: DataFrame) -> DataFrame:
+            return coded_blocks(side.select("*", binary_label()), space, keys)
+
+        blocks = {name: pack(side) for name, side in sides.items()}
+        learnt_from = blocks[TRAIN] if fitted is sides[TRAIN] else pack(fitted)
+        forest, importances = grow_by_levels(learnt_from, space, depth, trees, bagged=True)
+        accuracy = {name: accuracy_on(side, forest) for name, side in blocks.items()}
     else:
+        space = FeatureSpace.fit(sided, features)
         ordered = in_fixed_order(fitted, keys, size, TREE_ROWS_WORTH_A_TASK)
         learner = RandomForestClassifier(featureSubsetStrategy="sqrt", cacheNodeIds=True, seed=SEED)
         learner.setParams(numTrees=trees, maxDepth=depth)
         encoded = checkpointed(space.encoder().transform(ordered).select(binary_label(), VECTOR))
         forest = without_summary(table.sparkSession, learner.fit(encoded))
         importances = forest.featureImportances.toArray()
+        hits = F.avg(((F.col("prediction") > 0.5) == (F.col(LABEL) == 1)).cast("int"))
+        encoded = space.encoder().transform(sided).drop(*features.columns)
+        accuracy = dict(forest.transform(encoded).groupBy(SPLIT).agg(hits).collect())
 
-    hits = F.avg(((F.col("prediction") > 0.5) == (F.col(LABEL) == 1)).cast("int"))
-    encoded = space.encoder().transform(sided).drop(*features.columns)
-    accuracy = dict(forest.transform(encoded).groupBy(SPLIT).agg(hits).collect())
     shares = zip(space.names, map(float, importances), strict=True)
     ranked = sorted(shares, key=lambda share: (-share[1], share[0]))
     return ForestFindings(ranked, accuracy[TRAIN], accuracy[TEST])

@@ -1 +1,8 @@
 """Transformations from DataFrames to DataFrames. They know nothing about storage locations."""
+
+from pyspark import cloudpickle
+
+from riskloom.operators import bucket_passes
+
+# The array code travels with the tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(bucket_passes)

@@ -217,7 +217,7 @@ def leakage_forest_importances(
 
     A positive ``max_training_rows`` bounds the fit; every row is scored all the same.
     """
-    table = staged(processed_as_stored(spark, data_dir, LABEL))
+    table = processed_as_stored(spark, data_dir, LABEL)
     importances, *accuracies = probe_with_forest(table, max_rows=max_training_rows)
     rows = [
         (position, name, share, share > SUSPICIOUS_IMPORTANCE, *accuracies)

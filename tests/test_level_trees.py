@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.regression import DecisionTreeRegressor
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 
 from riskloom.models.diagnostic_forest import probe_with_forest
 from riskloom.models.families import DECISION_TREE
+from riskloom.models.features import Features, FeatureSpace, vector_parts
 from riskloom.models.rules import tree_rules
+from riskloom.models.task_trees import code_rows
 from riskloom.models.training_data import TrainingSet
 from riskloom.models.tuning import fit_model, predict
 
@@ -58,3 +61,30 @@ def test_a_tree_on_many_rows_is_the_one_that_spark_ml_grows(table, out, monkeypa
     assert {"amount", "channel_id=2"} <= {node.feature for node in rules}
     monkeypatch.setattr(DecisionTreeRegressor, "fit", None)
     assert fitted(replace(data, max_training_rows=100)) == (rules, pytest.approx(scores))
+
+
+def test_a_large_forest_reads_its_table_once_and_builds_no_vectors(spark, table, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(FeatureSpace, "encoder", None)
+    found = probe_with_forest(table.mapInArrow(counting, table.schema), 40, 4, max_cached_rows=100)
+    assert 0.8 * found.train_accuracy + 0.2 * found.test_accuracy == pytest.approx(0.95)
+    assert read.value == 3000
+
+
+def test_plain_columns_give_the_codes_of_the_encoder(table):
+    space = FeatureSpace.fit(table, Features(["amount", "noise"], ["channel_id"])).binned(table)
+    odd = table.selectExpr(
+        "CASE noise WHEN 0 THEN NULL WHEN 1 THEN double('NaN') ELSE amount * 1.5 - 2 END AS amount",
+        "if(amount = 3, double('-Infinity'), noise) AS noise",
+        "CASE amount WHEN 0 THEN NULL WHEN 1 THEN 'unseen' ELSE channel_id END AS channel_id",
+    )
+    values, code = space.coder()
+    encoded = space.encoder().transform(odd).select(*vector_parts(*space.shape)).toArrow()
+    expected = code_rows(*encoded.columns, space.shape[1])
+    np.testing.assert_array_equal(code(odd.select(*values).toArrow()), expected)

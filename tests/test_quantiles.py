@@ -7,7 +7,8 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from riskloom.operators.quantiles import exact_quantiles, medians, quantile_edges
+from riskloom.operators import quantiles
+from riskloom.operators.quantiles import exact_quantiles, medians, medians_and_edges, quantile_edges
 from riskloom.session import small_table
 
 PROBABILITIES = [0, 0.01, 0.25, 0.5, 0.75, 0.99, 1]
@@ -49,3 +50,25 @@ def test_bad_numbers_are_skipped_and_empty_columns_have_no_median(spark):
 def test_a_row_counts_as_often_as_its_copies(spark):
     frame = small_table(spark, [(1.0, 1), (2.0, 1), (9.0, 3)], "x double, copies bigint")
     assert medians(frame, ["x"]) == {"x": 9.0}
+
+
+def test_many_columns_get_medians_and_filled_edges_without_being_stacked(spark, monkeypatch):
+    rng, size = np.random.default_rng(2), 20_000
+    columns = {name.replace(" ", "_"): values for name, values in SHAPES.items()}
+    columns["extremes"] = rng.choice([5e-324, -5e-324, 0.0, -0.0, 1.7e308, -1.7e308], size)
+    for name, share in (("few_gaps", 0.01), ("many_gaps", 0.6), ("empty", 1)):
+        gaps = rng.choice([nan, inf, -inf], size)
+        columns[name] = np.where(rng.random(size) < share, gaps, rng.normal(size=size))
+    copies = rng.integers(1, 4, size)
+    schema = ", ".join([*[f"{name} double" for name in columns], "nulls int", "copies long"])
+    rows = zip(*columns.values(), [None] * size, copies, strict=True)
+    frame = small_table(spark, rows, schema).repartition(3)
+
+    monkeypatch.setattr(quantiles, "stack_columns", None)
+    found = medians_and_edges(frame, [*columns, "nulls"], 32)
+    assert list(found) == list(columns)[:-1]
+    for name, (median, edges) in found.items():
+        values = np.repeat(columns[name], copies)
+        assert median == pytest.approx(np.median(values[np.isfinite(values)]), rel=1e-15, abs=0)
+        filled = np.sort(np.where(np.isfinite(values), values, median))
+        assert edges == sorted({filled[k * (len(filled) - 1) // 32] for k in range(1, 32)})
