@@ -2,7 +2,8 @@
 
 from pyspark import cloudpickle
 
-from riskloom.operators import bucket_passes
+from riskloom.operators import bucket_passes, pair_passes
 
 # The array code travels with the tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(bucket_passes)
+for module in (bucket_passes, pair_passes):
+    cloudpickle.register_pickle_by_value(module)

@@ -8,9 +8,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from riskloom.models import families
-from riskloom.models.families import LOGISTIC_REGRESSION
+from riskloom.models.families import LOGISTIC_REGRESSION, positive_probability
 from riskloom.models.features import FeatureSpace
-from riskloom.models.training_data import Examples
+from riskloom.models.training_data import Examples, TrainingSet
+from riskloom.models.tuning import predict, tune
+from riskloom.operators import metrics
 from tests import brute_force
 
 NUMBERS = {"amount": 0.0, "year": 0.0}
@@ -63,3 +65,54 @@ def test_trials_with_too_many_features_are_fitted_separately(spark, monkeypatch)
 def test_trials_share_passes_with_one_kind_of_feature(spark, monkeypatch, features):
     monkeypatch.setattr(LogisticRegression, "fit", None)
     assert_at_the_minima(LOGISTIC_REGRESSION, encode(spark, *features), [2], 1e-4)
+
+
+@pytest.fixture(scope="module")
+def labelled(spark):
+    """Repeated rows with gaps in a number and in a text column."""
+    row = F.col("id") % 400
+    amount, channel, luck = (F.pmod(F.xxhash64(row, F.lit(n)), n) for n in (90, 4, 150))
+    return spark.range(0, 600, 1, 2).select(
+        row.cast("string").alias("transaction_id"),
+        row.cast("string").alias("customer_id"),
+        (amount + 20 * channel > luck + 40).cast("int").alias("is_high_risk"),
+        F.when(row % 17 > 0, amount**3 / 7).alias("amount"),
+        F.lit(2024).alias("year"),
+        F.when(row % 13 > 0, channel.cast("string")).alias("channel"),
+    )
+
+
+@pytest.mark.parametrize("absent", [(), ("amount", "year"), ("channel",)], ids=str)
+def test_a_long_table_is_tuned_and_refitted_without_vectors(labelled, absent, out, monkeypatch):
+    data = TrainingSet.prepare(labelled.drop(*absent))
+    family = replace(LOGISTIC_REGRESSION, grid={"C": (0.1,)})
+    rows = data.examples.rows.toPandas()
+    rows = rows.loc[rows.index.repeat(rows.copies)]
+    vectors, labels = np.array([v.toArray() for v in rows.features]), rows.label.to_numpy(int)
+    design = np.column_stack([np.ones(len(rows)), vectors - vectors.mean(axis=0)])
+    exact = (1 + np.tanh(design @ brute_force.logistic_minimum(design, labels, 0.1) / 2)) / 2
+
+    monkeypatch.setattr(families, "_MAX_CACHED_ROWS", 100)
+    monkeypatch.setattr(LogisticRegression, "fit", None)
+    tuned = tune(family, data)
+    assert data.packed_examples.tally == data.examples.tally and tuned.fitted_rows == len(rows)
+    out["model"].save_model(tuned.model)
+    loaded = out["model"].load_model()
+    scored = predict(loaded, data.training).toPandas()
+    found = scored.risk_probability.repeat(scored.copies)
+    np.testing.assert_allclose(np.sort(found), np.sort(exact), atol=1e-4)
+    by_vectors = loaded.transform(data.training).select(positive_probability(loaded.stages[-1]))
+    np.testing.assert_allclose(scored.risk_probability, np.ravel(by_vectors.collect()), rtol=1e-12)
+
+
+def test_scores_in_arrays_are_judged_exactly_as_scores_in_rows(spark, monkeypatch):
+    scores = spark.range(0, 5000, 1, 3).selectExpr(
+        "string(id % 3) AS model",
+        "pmod(xxhash64(id), 300) / 299 AS risk_probability",
+        "int(id % 3 > 0 AND pmod(xxhash64(id), 300) > id % 400) AS is_high_risk",
+        "if(id % 3 = 2, 1000000000, 1) * (1 + id % 4) AS copies",
+    )
+    expected = sorted(metrics.roc_auc(scores, ["model"]).collect())
+    monkeypatch.setattr(metrics, "_SCORES_WORTH_PACKING", 100)
+    monkeypatch.setattr(metrics, "in_range_blocks", None)
+    assert sorted(metrics.roc_auc(scores, ["model"], 5000).collect()) == expected
