@@ -149,3 +149,11 @@ def test_levels_beyond_what_a_model_holds_share_indicators(spark, separable):
     assert (data.space.hashed, data.space.shape) == ({"shop": 10}, (0, [9, 1]))
     model = fit_model(LOGISTIC_REGRESSION, {"C": 1}, data.examples)
     assert evaluate(predict(model, data.rows))["accuracy"] == 1
+
+
+def test_a_training_set_caches_no_rows_and_its_medians_count_repeats(separable, monkeypatch):
+    rows = separable.union(separable.where(F.col("transaction_id") == 1))
+    monkeypatch.setattr(type(rows), "persist", None)
+    data = TrainingSet.prepare(rows)
+    assert data.space.fills == {"amount": 10.0}
+    assert tuple(data.rows.agg(F.count("*"), F.sum("copies")).first()) == (100, 20_200)
