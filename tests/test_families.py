@@ -157,3 +157,19 @@ def test_a_training_set_caches_no_rows_and_its_medians_count_repeats(separable,
     data = TrainingSet.prepare(rows)
     assert data.space.fills == {"amount": 10.0}
     assert tuple(data.rows.agg(F.count("*"), F.sum("copies")).first()) == (100, 20_200)
+
+
+def test_the_votes_of_tree_trials_are_shuffled_as_arrays(separable, monkeypatch):
+    examples, made = TrainingSet.prepare(separable).tree_sample, []
+    grid = {"n_estimators": (30,), "max_depth": (1, 2), "min_samples_leaf": (1,)}
+    map_in_arrow = type(separable).mapInArrow
+
+    def recording_map(*arguments):
+        made.append(map_in_arrow(*arguments))
+        return made[-1]
+
+    monkeypatch.setattr(type(separable), "mapInArrow", recording_map)
+    scores = replace(RANDOM_FOREST, grid=grid).held_out_scores(examples, [1]).toPandas()
+    assert len(scores) == 2 * examples.hold_out(1)[1].counts.total
+    np.testing.assert_allclose(scores.risk_probability, scores.is_high_risk, atol=1e-12)
+    assert [votes.count() for votes in made] == [4]

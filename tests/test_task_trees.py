@@ -4,7 +4,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from riskloom.models.task_trees import CodedRows, code_rows, single_tree_votes
+from riskloom.models.task_trees import (
+    CodedRows,
+    bagged_tree,
+    code_rows,
+    single_tree_votes,
+    tree_vote,
+)
+from riskloom.models.vote_passes import mean_vote, prepare
 
 
 @pytest.mark.parametrize(("levels", "code_bytes"), [(3, 1), (255, 1), (300, 2)])
@@ -18,3 +25,14 @@ def test_narrow_codes_tell_every_bin_and_level_apart(levels, code_bytes):
     deep, root = single_tree_votes(CodedRows(codes, 1, labels, folds), 1.0 * folds, 2, [5, 0])
     np.testing.assert_array_equal(deep, labels[folds == 0])
     np.testing.assert_allclose(root, labels[folds == 1].mean())
+
+
+@pytest.mark.parametrize("depths", [[0], [1, 4], [0, 3, 10, 11, 30]], ids=str)
+def test_a_forest_votes_by_bitmaps_as_its_trees_do_row_by_row(depths):
+    rng, size = np.random.default_rng(0), 20_001
+    codes = rng.integers([[32], [32], [5], [9]], size=(4, size)).astype(np.uint8)
+    labels = (codes[0] + 9 * (codes[2] == 3) > rng.integers(45, size=size)).astype(np.int8)
+    rows = CodedRows(codes, 2, labels, np.zeros(size))
+    trees = [bagged_tree(rows, np.ones(size), 1, d, [n]) for d in depths for n in range(3)]
+    expected = sum(tree_vote(tree, codes, 2) for tree in trees) / len(trees)
+    np.testing.assert_array_equal(mean_vote(prepare(trees), codes, 2), expected)
